@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, series
+from cellcast.operators import cleaning, profile, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
+from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
@@ -141,3 +142,51 @@ def sample_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_random(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.sample_random(_wide(spark, data_dir), 100, 42)
+
+
+# --- profiling --------------------------------------------------------------------------------
+
+
+def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.missing_report(_wide(spark, data_dir))
+
+
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_features(_wide(spark, data_dir))
+
+
+def range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.range_report(_wide(spark, data_dir))
+
+
+def distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.distance_correlation(_wide(spark, data_dir))
+
+
+def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.feature_density(_wide(spark, data_dir), 200)
+
+
+def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.pca_scores(_wide(spark, data_dir), 0.95)
+
+
+def feature_component_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.feature_component_dependence(_wide(spark, data_dir), 0.95)
+
+
+def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.pacf(_wide(spark, data_dir), 15)
+
+
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.variance_inflation(_wide(spark, data_dir))
+
+
+def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_quantiles(_wide(spark, data_dir))
+
+
+def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "cell_readings")
+    return _readings_quality_report(raw)
