@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, profile, series
+from cellcast.operators import cleaning, evaluate, profile, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
@@ -190,3 +190,42 @@ def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "cell_readings")
     return _readings_quality_report(raw)
+
+
+# --- forecast evaluation ----------------------------------------------------------------------
+
+
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_forecasts")
+
+
+def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.align_forecast(_forecasts(spark, data_dir), _wide(spark, data_dir))
+
+
+def align_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _aligned(spark, data_dir)
+
+
+def widen_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.widen_forecast(_forecasts(spark, data_dir))
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.regression_metrics(_aligned(spark, data_dir))
+
+
+def forecast_accuracy_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.forecast_accuracy_by_day(_aligned(spark, data_dir))
+
+
+def forecast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.forecast_samples(_aligned(spark, data_dir), 3)
+
+
+def log_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.prediction_log(_forecasts(spark, data_dir), _wide(spark, data_dir))
+
+
+def to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.to_responses(_forecasts(spark, data_dir))

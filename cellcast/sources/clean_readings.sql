@@ -5,17 +5,17 @@ WITH landed AS (
         district,
         source_file,
         ingested_at AT TIME ZONE 'UTC' AS ingested_at,
-        CASE WHEN isnan(down) THEN NULL ELSE down END AS down,
-        CASE WHEN isnan(up) THEN NULL ELSE up END AS up,
-        CASE WHEN isnan(rnti_count) THEN NULL ELSE rnti_count END AS rnti_count,
-        CASE WHEN isnan(mcs_down) THEN NULL ELSE mcs_down END AS mcs_down,
-        CASE WHEN isnan(mcs_down_var) THEN NULL ELSE mcs_down_var END AS mcs_down_var,
-        CASE WHEN isnan(mcs_up) THEN NULL ELSE mcs_up END AS mcs_up,
-        CASE WHEN isnan(mcs_up_var) THEN NULL ELSE mcs_up_var END AS mcs_up_var,
-        CASE WHEN isnan(rb_down) THEN NULL ELSE rb_down END AS rb_down,
-        CASE WHEN isnan(rb_down_var) THEN NULL ELSE rb_down_var END AS rb_down_var,
-        CASE WHEN isnan(rb_up) THEN NULL ELSE rb_up END AS rb_up,
-        CASE WHEN isnan(rb_up_var) THEN NULL ELSE rb_up_var END AS rb_up_var
+        CASE WHEN (lower(CAST(down AS VARCHAR)) LIKE '%nan') THEN NULL ELSE down END AS down,
+        CASE WHEN (lower(CAST(up AS VARCHAR)) LIKE '%nan') THEN NULL ELSE up END AS up,
+        CASE WHEN (lower(CAST(rnti_count AS VARCHAR)) LIKE '%nan') THEN NULL ELSE rnti_count END AS rnti_count,
+        CASE WHEN (lower(CAST(mcs_down AS VARCHAR)) LIKE '%nan') THEN NULL ELSE mcs_down END AS mcs_down,
+        CASE WHEN (lower(CAST(mcs_down_var AS VARCHAR)) LIKE '%nan') THEN NULL ELSE mcs_down_var END AS mcs_down_var,
+        CASE WHEN (lower(CAST(mcs_up AS VARCHAR)) LIKE '%nan') THEN NULL ELSE mcs_up END AS mcs_up,
+        CASE WHEN (lower(CAST(mcs_up_var AS VARCHAR)) LIKE '%nan') THEN NULL ELSE mcs_up_var END AS mcs_up_var,
+        CASE WHEN (lower(CAST(rb_down AS VARCHAR)) LIKE '%nan') THEN NULL ELSE rb_down END AS rb_down,
+        CASE WHEN (lower(CAST(rb_down_var AS VARCHAR)) LIKE '%nan') THEN NULL ELSE rb_down_var END AS rb_down_var,
+        CASE WHEN (lower(CAST(rb_up AS VARCHAR)) LIKE '%nan') THEN NULL ELSE rb_up END AS rb_up,
+        CASE WHEN (lower(CAST(rb_up_var AS VARCHAR)) LIKE '%nan') THEN NULL ELSE rb_up_var END AS rb_up_var
     FROM cell_readings
 ),
 ranked AS (

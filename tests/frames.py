@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -44,6 +45,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is not None else v
     if isinstance(v, dict):
