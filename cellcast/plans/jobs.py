@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, evaluate, profile, series
+from cellcast.operators import cleaning, evaluate, profile, registry, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
+from cellcast.sources import bus, promotions
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
 
@@ -229,3 +230,77 @@ def log_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.to_responses(_forecasts(spark, data_dir))
+
+
+# --- run registry and promotions --------------------------------------------------------------
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_runs")
+
+
+def eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.eligible_runs(_runs(spark, data_dir), 50)
+
+
+def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.leaderboard(_runs(spark, data_dir), 50)
+
+
+def missing_model_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.missing_model_types(_runs(spark, data_dir))
+
+
+def classify_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.classify_runs(_runs(spark, data_dir))
+
+
+def find_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.find_run(_runs(spark, data_dir))
+
+
+def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.best_epoch(read_table(spark, data_dir, "epoch_metrics"), 10, 0.0)
+
+
+def promote_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.promote_champions(_runs(spark, data_dir))
+
+
+def read_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.read_promotions(read_table(spark, data_dir, "promotion_files"))
+
+
+def current_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.current_promotions(read_promotions(spark, data_dir))
+
+
+def resolve_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.resolve_model(current_promotions(spark, data_dir), _runs(spark, data_dir))
+
+
+# --- message bus ------------------------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bus_messages")
+
+
+def decode_bus_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bus.decode_bus_events(_messages(spark, data_dir))
+
+
+def drop_expired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages still due when processed at the latest broker time in the table."""
+    messages = _messages(spark, data_dir)
+    now = messages.agg(F.max("published_at")).first()[0]
+    return bus.drop_expired(messages, F.lit(now))
+
+
+def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bus.route_dead_letters(_messages(spark, data_dir))[0]
+
+
+def pending_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    claims = bus.training_claims(bus.decode_bus_events(_messages(spark, data_dir)))
+    return registry.pending_training(claims, _runs(spark, data_dir))
