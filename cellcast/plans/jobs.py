@@ -14,7 +14,7 @@ from cellcast.operators import cleaning, evaluate, profile, registry, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
-from cellcast.sources import bus, promotions
+from cellcast.sources import bus, promotions, requests
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
 
@@ -304,3 +304,30 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_training(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = bus.training_claims(bus.decode_bus_events(_messages(spark, data_dir)))
     return registry.pending_training(claims, _runs(spark, data_dir))
+
+
+# --- forecast requests ------------------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_requests")
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.read_requests(_requests(spark, data_dir))
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_requests(_requests(spark, data_dir))
+
+
+def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.normalize_timestamps(_requests(spark, data_dir))
+
+
+def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.resolve_target(_requests(spark, data_dir))
+
+
+def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.future_frame(_requests(spark, data_dir))
