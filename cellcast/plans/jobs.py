@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, evaluate, profile, registry, series
+from cellcast.operators import cleaning, evaluate, monitor, profile, registry, regressors, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
-from cellcast.sources import bus, promotions, requests
+from cellcast.sources import bus, promotions, requests, sinks
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
 
@@ -331,3 +331,37 @@ def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.future_frame(_requests(spark, data_dir))
+
+
+# --- monitoring -------------------------------------------------------------------------------
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_calls")
+
+
+def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.latency_quantiles(_calls(spark, data_dir))
+
+
+def outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.outcome_rates(_calls(spark, data_dir))
+
+
+def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.request_summary(_calls(spark, data_dir))
+
+
+def rolling_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.rolling_gauges(read_table(spark, data_dir, "pool_gauges"))
+
+
+# --- rollup and regressors --------------------------------------------------------------------
+
+
+def rollup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.rollup(read_table(spark, data_dir, "cell_readings"), "minute")
+
+
+def add_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regressors.add_regressors(_clean_readings(spark, data_dir), read_table(spark, data_dir, "holidays"))
