@@ -6,6 +6,9 @@ what a scheduler or notebook calls; the operators they compose take DataFrames a
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,12 @@ from cellcast.operators import cleaning, evaluate, monitor, profile, registry, r
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
+from cellcast.session import state_path
 from cellcast.sources import bus, promotions, requests, sinks
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
+from cellcast.streaming import pipelines
+from cellcast.streaming.sources import stream_table
 
 WIDE = ["site_id", "ts", *FEATURES]
 
@@ -365,3 +371,43 @@ def rollup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressors.add_regressors(_clean_readings(spark, data_dir), read_table(spark, data_dir, "holidays"))
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = state_path(spark, name, uuid.uuid4().hex)
+    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+def merge_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed readings into the upserted series table and return the merged table."""
+    table, ckpt = _stream_dirs(spark, "merge_readings")
+    pipelines.merge_readings(stream_table(spark, data_dir, "cell_readings"), table, ckpt)
+    return pipelines.read_merged(spark, table)
+
+
+def stream_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the request log into per-window outcome counts and return the rates table."""
+    table, ckpt = _stream_dirs(spark, "outcome_rates")
+    pipelines.outcome_rates_stream(stream_table(spark, data_dir, "api_calls"), table, ckpt)
+    return pipelines.read_outcome_rates(spark, table)
+
+
+def track_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "track_failures")
+    pipelines.track_failures(stream_table(spark, data_dir, "bus_messages"), table, ckpt, 3)
+    return pipelines.read_failures(spark, table)
+
+
+def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "dedupe_predictions")
+    pipelines.dedupe_predictions(stream_table(spark, data_dir, "bus_messages"), table, ckpt)
+    return pipelines.read_deduped(spark, table)
+
+
+def promote_on_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "promote_on_training_events")
+    pipelines.promote_on_training_events(stream_table(spark, data_dir, "bus_messages"), table, ckpt)
+    return pipelines.read_promotion_triggers(spark, table, _runs(spark, data_dir))
