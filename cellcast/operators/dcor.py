@@ -55,7 +55,7 @@ def _cross_sum(x: np.ndarray, y: np.ndarray) -> float:
         base = np.repeat(run[:, starts], np.diff(np.r_[starts, n]), axis=1)
         contrib = run - base
         is_right = right[o]
-        np.add.at(less, (slice(None), o[is_right]), contrib[:, is_right])
+        less[:, o[is_right]] += contrib[:, is_right]
         size *= 2
     prefix = np.cumsum(weights, axis=1) - weights  # all earlier points in x order
     greater = prefix - less
@@ -79,8 +79,12 @@ def dcov2(x: np.ndarray, y: np.ndarray) -> float:
     """Squared sample distance covariance (V-statistic)."""
     n = len(x)
     a = _row_sums(x)
-    b = _row_sums(y)
-    mean_ab = _cross_sum(x, y) / (n * n)
+    b = a if y is x else _row_sums(y)
+    if y is x:
+        # sum_ij (x_i - x_j)^2 = 2n sum x^2 - 2 (sum x)^2
+        mean_ab = (2.0 * n * float(np.dot(x, x)) - 2.0 * float(x.sum()) ** 2) / (n * n)
+    else:
+        mean_ab = _cross_sum(x, y) / (n * n)
     mean_a = a.sum() / (n * n)
     mean_b = b.sum() / (n * n)
     cross_rows = float(np.dot(a, b)) / (n**3)
