@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.calendar import add_time_features as _add_time_features
 from cellcast.operators import cleaning, evaluate, monitor, profile, registry, regressors, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
+from cellcast.plans import eda, preprocess
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
 from cellcast.session import state_path
@@ -411,3 +412,18 @@ def promote_on_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _stream_dirs(spark, "promote_on_training_events")
     pipelines.promote_on_training_events(stream_table(spark, data_dir, "bus_messages"), table, ckpt)
     return pipelines.read_promotion_triggers(spark, table, _runs(spark, data_dir))
+
+
+# --- preprocessing and profiling reports ------------------------------------------------------
+
+
+def preprocess_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed train and test rows for the earliest valid stored recipe."""
+    recipes = read_table(spark, data_dir, "recipes")
+    _hash, recipe = preprocess.first_valid_recipe(recipes)
+    return preprocess.apply_recipe(_clean_readings(spark, data_dir), recipe)[0]
+
+
+def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiling report as one long table of (site_id, section, feature, metric, value)."""
+    return eda.eda_profile(_wide(spark, data_dir))
