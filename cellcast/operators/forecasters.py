@@ -1,0 +1,484 @@
+"""Statistical forecasters fitted to one resampled series at a time.
+
+Each forecaster follows its published method with bounded, vectorised searches in NumPy (no
+solver libraries): a piecewise-linear trend with Fourier seasonality and Gaussian priors
+(Taylor and Letham 2018), exponential smoothing chosen by AICc (Hyndman et al. 2002), the Theta
+method (Assimakopoulos and Nikolopoulos 2000), an autoregressive subset of seasonal ARIMA chosen
+by AICc (Hyndman and Khandakar 2008), a boosted median/Fourier/linear/smoothing decomposition
+tuned on a holdout, and a Box-Cox trigonometric-seasonal model with AR(1) errors (De Livera et
+al. 2011). Results are not meant to match any particular library's numbers.
+
+A forecaster maps (t seconds, y, season length) to a JSON-able state, and a state plus future
+times to point forecasts and optional bounds. Series reach these functions already resampled to a
+fixed bin, so their length is bounded by the time span, not by the raw data rate.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+Z80 = 1.2815515655446004  # two-sided 80% normal quantile
+DAY = 86_400.0
+
+
+def _aicc(sse: float, n: int, k: int) -> float:
+    if n - k - 1 <= 0 or sse <= 0:
+        return math.inf if sse > 0 or n - k - 1 <= 0 else -math.inf
+    return n * math.log(sse / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+
+
+def _bounds(yhat: np.ndarray, sd: float, level: float | None):
+    if level is None or not np.isfinite(sd):
+        return None, None
+    z = Z80 if abs(level - 0.8) < 1e-9 else float(np.sqrt(2) * _erfinv(level))
+    return yhat - z * sd, yhat + z * sd
+
+
+def _erfinv(p: float) -> float:
+    # Winitzki's approximation; only used for interval levels other than 80%.
+    a = 0.147
+    ln = math.log(1 - p * p)
+    first = 2 / (math.pi * a) + ln / 2
+    return math.copysign(math.sqrt(math.sqrt(first * first - ln / a) - first), p)
+
+
+# ---------------------------------------------------------------------------------------------
+# Piecewise-linear trend with Fourier seasonality
+
+
+def _fourier(t: np.ndarray, period: float, order: int) -> np.ndarray:
+    cols = []
+    for k in range(1, order + 1):
+        ang = 2 * np.pi * k * t / period
+        cols += [np.sin(ang), np.cos(ang)]
+    return np.column_stack(cols) if cols else np.zeros((len(t), 0))
+
+
+class TrendSeasonal:
+    """Piecewise-linear trend, Fourier seasonalities and holiday/extra regressors; additive or multiplicative."""
+
+    name = "PROPHET"
+
+    def __init__(
+        self,
+        n_changepoints: int = 25,
+        changepoint_range: float = 0.8,
+        changepoint_prior_scale: float = 0.05,
+        seasonality_prior_scale: float = 10.0,
+        mode: str = "additive",
+        seasonalities: dict[str, tuple[float, int]] | None = None,
+    ):
+        self.n_changepoints = n_changepoints
+        self.changepoint_range = changepoint_range
+        self.cps = changepoint_prior_scale
+        self.sps = seasonality_prior_scale
+        self.mode = mode
+        self.seasonalities = seasonalities
+
+    def _seasons(self, span: float, step: float) -> dict[str, tuple[float, int]]:
+        if self.seasonalities is not None:
+            return self.seasonalities
+        out = {}
+        if span >= 2 * 365.25 * DAY:
+            out["yearly"] = (365.25 * DAY, 10)
+        if span >= 14 * DAY:
+            out["weekly"] = (7 * DAY, 3)
+        if span >= 2 * DAY and step < DAY:
+            out["daily"] = (DAY, 4)
+        return out
+
+    def _design(self, t: np.ndarray, st: dict) -> np.ndarray:
+        ts = (t - st["t0"]) / st["tscale"]
+        cps = np.array(st["changepoints"])
+        trend = [np.ones_like(ts), ts] + [np.maximum(ts - c, 0.0) for c in cps]
+        seas = [_fourier(t, p, o) for p, o in st["seasons"].values()]
+        return np.column_stack(trend + seas) if seas else np.column_stack(trend)
+
+    def fit(self, t: np.ndarray, y: np.ndarray, season_length: int | None = None) -> dict:
+        if len(y) < 3:
+            raise ValueError("need at least 3 observations")
+        multiplicative = self.mode == "multiplicative"
+        if multiplicative and np.any(y <= 0):
+            raise ValueError("multiplicative mode needs positive values")
+        z = np.log(y) if multiplicative else y
+        scale = float(np.max(np.abs(z))) or 1.0
+        zs = z / scale
+        step = float(np.median(np.diff(t))) if len(t) > 1 else DAY
+        st = {"t0": float(t[0]), "tscale": float(max(t[-1] - t[0], 1.0)), "scale": scale, "mode": self.mode}
+        n_cp = min(self.n_changepoints, max(len(t) - 2, 0))
+        hist = (t - t[0]) / st["tscale"]
+        cut = hist[hist <= self.changepoint_range]
+        st["changepoints"] = [float(c) for c in (np.quantile(cut, np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp and len(cut) > 1 else [])]
+        st["seasons"] = self._seasons(t[-1] - t[0], step)
+        X = self._design(t, st)
+        n_cp_cols = len(st["changepoints"])
+        prior = np.concatenate(
+            [np.zeros(2), np.full(n_cp_cols, 1.0 / self.cps**2), np.full(X.shape[1] - 2 - n_cp_cols, 1.0 / self.sps**2)]
+        )
+        # Noise scale from an unpenalised fit, then the penalised (MAP) solve with Gaussian priors.
+        b0, *_ = np.linalg.lstsq(X, zs, rcond=None)
+        sigma2 = max(float(np.mean((zs - X @ b0) ** 2)), 1e-12)
+        A = X.T @ X + sigma2 * np.diag(prior)
+        beta = np.linalg.solve(A + 1e-12 * np.eye(len(A)), X.T @ zs)
+        resid = zs - X @ beta
+        st["beta"] = beta.tolist()
+        st["sd"] = float(np.std(resid) * scale)
+        return st
+
+    def predict(self, st: dict, t: np.ndarray, level: float | None = 0.8, h: np.ndarray | None = None):
+        z = self._design(t, st) @ np.array(st["beta"]) * st["scale"]
+        lo, hi = _bounds(z, st["sd"], level)
+        if st["mode"] == "multiplicative":
+            return np.exp(z), (None if lo is None else np.exp(lo)), (None if hi is None else np.exp(hi))
+        return z, lo, hi
+
+
+# ---------------------------------------------------------------------------------------------
+# Exponential smoothing
+
+
+def _ets_run(y: np.ndarray, m: int, alpha, beta, gamma, phi, trend: bool, season: bool):
+    """Vectorised additive-error recursions over a grid of parameters; returns SSE and final states."""
+    g = alpha.shape[0]
+    n = len(y)
+    level = np.full(g, y[0])
+    slope = np.full(g, (y[min(m, n - 1)] - y[0]) / max(min(m, n - 1), 1) if trend else 0.0)
+    if season and m > 1 and n >= 2 * m:
+        base = y[:m] - y[:m].mean()
+        seas = np.tile(base, (g, 1))
+    else:
+        seas = np.zeros((g, max(m, 1)))
+    sse = np.zeros(g)
+    for i in range(n):
+        s_idx = i % seas.shape[1]
+        s = seas[:, s_idx] if season else 0.0
+        fc = level + (phi * slope if trend else 0.0) + s
+        e = y[i] - fc
+        sse += e * e
+        new_level = level + (phi * slope if trend else 0.0) + alpha * e
+        if trend:
+            slope = phi * slope + alpha * beta * e
+        if season:
+            seas[:, s_idx] = s + gamma * e
+        level = new_level
+    return sse, level, slope, seas
+
+
+class ETS:
+    """Additive-error exponential smoothing; form (trend, damping, season) and parameters chosen by AICc."""
+
+    name = "AUTOETS"
+    ALPHAS = np.linspace(0.05, 0.95, 10)
+    BETAS = np.array([0.01, 0.05, 0.1, 0.2])
+    GAMMAS = np.array([0.01, 0.05, 0.1, 0.2])
+    PHIS = np.array([0.9, 0.98, 1.0])
+
+    def fit(self, t: np.ndarray, y: np.ndarray, season_length: int | None = None) -> dict:
+        n = len(y)
+        if n < 4:
+            raise ValueError("need at least 4 observations")
+        m = int(season_length or 1)
+        best = None
+        forms = [(False, False), (True, False)] + ([(False, True), (True, True)] if m > 1 and n >= 2 * m + 2 else [])
+        for trend, season in forms:
+            grid = np.array(
+                np.meshgrid(self.ALPHAS, self.BETAS if trend else [0.0], self.GAMMAS if season else [0.0], self.PHIS if trend else [1.0])
+            ).reshape(4, -1)
+            a, b, gm, ph = grid
+            sse, level, slope, seas = _ets_run(y, m, a, b, gm, ph, trend, season)
+            k = 1 + (2 if trend else 0) + (1 + (m - 1) if season else 0) + 1
+            for j in np.argsort(sse)[:1]:
+                score = _aicc(float(sse[j]), n, k)
+                if best is None or score < best[0]:
+                    best = (
+                        score,
+                        {
+                            "trend": trend,
+                            "season": season,
+                            "m": m,
+                            "alpha": float(a[j]),
+                            "beta": float(b[j]),
+                            "gamma": float(gm[j]),
+                            "phi": float(ph[j]),
+                            "level": float(level[j]),
+                            "slope": float(slope[j]) if trend else 0.0,
+                            "seas": seas[j].tolist(),
+                            "n": n,
+                            "sd": float(np.sqrt(sse[j] / n)),
+                            "aicc": score,
+                        },
+                    )
+        return best[1]
+
+    def predict(self, st: dict, t: np.ndarray, level: float | None = 0.8, h: np.ndarray | None = None):
+        steps = h if h is not None else np.arange(1, len(t) + 1)
+        phi = st["phi"]
+        damp = np.array([sum(phi**i for i in range(1, int(k) + 1)) for k in steps]) if st["trend"] else 0.0
+        yhat = st["level"] + damp * st["slope"]
+        if st["season"]:
+            seas = np.array(st["seas"])
+            yhat = yhat + seas[(st["n"] + steps - 1) % len(seas)]
+        sd = st["sd"] * np.sqrt(1 + (np.asarray(steps) - 1) * st["alpha"] ** 2)
+        lo, hi = _bounds(yhat, 1.0, level) if level is not None else (None, None)
+        if lo is not None:
+            lo, hi = yhat - (hi - yhat) * sd, yhat + (hi - yhat) * sd
+        return np.asarray(yhat, dtype=float), lo, hi
+
+
+# ---------------------------------------------------------------------------------------------
+# Seasonal adjustment shared by Theta
+
+
+def _seasonal_indices(y: np.ndarray, m: int) -> np.ndarray | None:
+    """Classical additive seasonal indices when lag-m autocorrelation is significant, else None."""
+    n = len(y)
+    if m <= 1 or n < 2 * m + 1:
+        return None
+    x = y - y.mean()
+    denom = float(np.dot(x, x))
+    if denom == 0:
+        return None
+    r = np.array([np.dot(x[k:], x[:-k]) / denom for k in range(1, m + 1)])
+    limit = 1.645 * math.sqrt((1 + 2 * float(np.sum(r[:-1] ** 2))) / n)
+    if abs(r[-1]) <= limit:
+        return None
+    kernel = np.ones(m) / m
+    trend = np.convolve(y, kernel, mode="same")
+    detr = y - trend
+    idx = np.array([np.nanmean(detr[i::m]) for i in range(m)])
+    return idx - idx.mean()
+
+
+class Theta:
+    """Theta method: seasonal adjustment, SES on the adjusted series plus half the linear drift."""
+
+    name = "AUTOTHETA"
+    ALPHAS = np.linspace(0.02, 0.98, 49)
+
+    def fit(self, t: np.ndarray, y: np.ndarray, season_length: int | None = None) -> dict:
+        n = len(y)
+        if n < 3:
+            raise ValueError("need at least 3 observations")
+        m = int(season_length or 1)
+        idx = _seasonal_indices(y, m)
+        adj = y - idx[np.arange(n) % m] if idx is not None else y
+        a = self.ALPHAS
+        sse, level, _, _ = _ets_run(adj, 1, a, np.zeros_like(a), np.zeros_like(a), np.ones_like(a), False, False)
+        j = int(np.argmin(sse))
+        slope = float(np.polyfit(np.arange(n), adj, 1)[0])
+        return {
+            "alpha": float(a[j]),
+            "level": float(level[j]),
+            "b0": slope / 2.0,
+            "n": n,
+            "m": m,
+            "seas": None if idx is None else idx.tolist(),
+            "sd": float(np.sqrt(sse[j] / n)),
+        }
+
+    def predict(self, st: dict, t: np.ndarray, level: float | None = 0.8, h: np.ndarray | None = None):
+        steps = np.asarray(h if h is not None else np.arange(1, len(t) + 1), dtype=float)
+        a, n = st["alpha"], st["n"]
+        yhat = st["level"] + st["b0"] * (steps - 1 + 1 / a - ((1 - a) ** n) / a)
+        if st["seas"] is not None:
+            seas = np.array(st["seas"])
+            yhat = yhat + seas[(n + steps.astype(int) - 1) % len(seas)]
+        lo, hi = _bounds(yhat, st["sd"], level)
+        return yhat, lo, hi
+
+
+# ---------------------------------------------------------------------------------------------
+# Autoregressive subset of seasonal ARIMA
+
+
+class ARIMA:
+    """ARIMA(p, d, 0)(P, 0, 0)m with p <= 3, d in {0, 1}, P in {0, 1}; orders chosen by AICc, fitted by least squares."""
+
+    name = "AUTOARIMA"
+
+    def fit(self, t: np.ndarray, y: np.ndarray, season_length: int | None = None) -> dict:
+        n = len(y)
+        if n < 6:
+            raise ValueError("need at least 6 observations")
+        m = int(season_length or 1)
+        x = y - y.mean()
+        r1 = float(np.dot(x[1:], x[:-1]) / max(np.dot(x, x), 1e-300))
+        d = 1 if r1 > 0.9 else 0
+        z = np.diff(y) if d else y.astype(float)
+        best = None
+        for P in ([0, 1] if m > 1 and len(z) > 3 * m else [0]):
+            for p in range(0, 4):
+                lags = list(range(1, p + 1)) + ([m] if P else [])
+                start = max(lags) if lags else 0
+                if len(z) - start < len(lags) + 3:
+                    continue
+                X = np.column_stack([np.ones(len(z) - start)] + [z[start - L : len(z) - L] for L in lags])
+                target = z[start:]
+                coef, *_ = np.linalg.lstsq(X, target, rcond=None)
+                sse = float(np.sum((target - X @ coef) ** 2))
+                score = _aicc(sse, len(target), len(coef) + 1)
+                if best is None or score < best[0]:
+                    best = (score, {"p": p, "d": d, "P": P, "m": m, "lags": lags, "coef": coef.tolist(), "sd": math.sqrt(sse / len(target)), "aicc": score})
+        if best is None:
+            raise ValueError("series too short for any order")
+        st = best[1]
+        hist = max(st["lags"] or [1]) + 1
+        st["tail"] = z[-hist:].tolist()
+        st["last_y"] = float(y[-1])
+        return st
+
+    def predict(self, st: dict, t: np.ndarray, level: float | None = 0.8, h: np.ndarray | None = None):
+        H = int(len(t) if h is None else max(h))
+        z = list(st["tail"])
+        coef = np.array(st["coef"])
+        out = []
+        for _ in range(H):
+            feats = [1.0] + [z[-L] for L in st["lags"]]
+            nxt = float(np.dot(coef, feats))
+            z.append(nxt)
+            out.append(nxt)
+        path = np.array(out)
+        if st["d"]:
+            path = st["last_y"] + np.cumsum(path)
+        steps = np.arange(1, H + 1) if h is None else np.asarray(h)
+        yhat = path[np.asarray(steps) - 1]
+        sd = st["sd"] * np.sqrt(np.asarray(steps, dtype=float) if st["d"] else np.ones(len(steps)))
+        z80 = _bounds(np.zeros(1), 1.0, level)
+        if z80[0] is None:
+            return yhat, None, None
+        return yhat, yhat + z80[0][0] * sd, yhat + z80[1][0] * sd
+
+
+# ---------------------------------------------------------------------------------------------
+# Boosted median / Fourier / linear / smoothing decomposition
+
+
+class MFLES:
+    """Boosted decomposition: median, then rounds of Fourier seasonality, linear trend and smoothing on residuals."""
+
+    name = "AUTOMFLES"
+
+    def __init__(self, max_rounds: int = 6, test_size: int = 1, learning_rate: float = 0.9, order: int = 3):
+        self.max_rounds = max_rounds
+        self.test_size = test_size
+        self.lr = learning_rate
+        self.order = order
+
+    def _boost(self, t, y, periods, rounds):
+        comps = {"median": float(np.median(y)), "rounds": []}
+        resid = y - comps["median"]
+        for _ in range(rounds):
+            cols = [np.ones_like(t), t] + [_fourier(t, p, self.order) for p in periods]
+            X = np.column_stack(cols)
+            coef, *_ = np.linalg.lstsq(X, resid, rcond=None)
+            coef = coef * self.lr
+            resid = resid - X @ coef
+            level = resid[0]
+            for v in resid:
+                level = 0.9 * level + 0.1 * v
+            resid = resid - 0.1 * level
+            comps["rounds"].append({"coef": coef.tolist(), "level": float(0.1 * level)})
+        return comps, resid
+
+    def _apply(self, comps, t, periods):
+        out = np.full(len(t), comps["median"])
+        for rd in comps["rounds"]:
+            X = np.column_stack([np.ones_like(t), t] + [_fourier(t, p, self.order) for p in periods])
+            out = out + X @ np.array(rd["coef"]) + rd["level"]
+        return out
+
+    def fit(self, t: np.ndarray, y: np.ndarray, season_length: int | None = None) -> dict:
+        n = len(y)
+        if n < 4:
+            raise ValueError("need at least 4 observations")
+        step = float(np.median(np.diff(t)))
+        m = int(season_length or 1)
+        periods = [m * step] if m > 1 else []
+        tt = (t - t[0]) / max(t[-1] - t[0], 1.0)
+        span = max(t[-1] - t[0], 1.0)
+        per_scaled = [p / span for p in periods]
+        hold = min(self.test_size, n // 4) or 1
+        best_r, best_err = 1, math.inf
+        for r in range(1, self.max_rounds + 1):
+            comps, _ = self._boost(tt[:-hold], y[:-hold], per_scaled, r)
+            err = float(np.mean((self._apply(comps, tt[-hold:], per_scaled) - y[-hold:]) ** 2))
+            if err < best_err:
+                best_r, best_err = r, err
+        comps, resid = self._boost(tt, y, per_scaled, best_r)
+        return {"comps": comps, "t0": float(t[0]), "span": span, "periods": per_scaled, "rounds": best_r, "sd": float(np.std(resid))}
+
+    def predict(self, st: dict, t: np.ndarray, level: float | None = 0.8, h: np.ndarray | None = None):
+        tt = (t - st["t0"]) / st["span"]
+        yhat = self._apply(st["comps"], tt, st["periods"])
+        lo, hi = _bounds(yhat, st["sd"], level)
+        return yhat, lo, hi
+
+
+# ---------------------------------------------------------------------------------------------
+# Box-Cox, trigonometric seasons, trend and AR(1) errors
+
+
+class TBATS:
+    """Box-Cox transform (chosen by likelihood), linear trend, trigonometric seasons and AR(1) errors."""
+
+    name = "AUTOTBATS"
+    LAMBDAS = [0.0, 0.25, 0.5, 0.75, 1.0]
+
+    def __init__(self, harmonics: int = 2):
+        self.harmonics = harmonics
+
+    @staticmethod
+    def _boxcox(y, lam):
+        return np.log(y) if lam == 0 else (np.power(y, lam) - 1) / lam
+
+    @staticmethod
+    def _inv(z, lam):
+        return np.exp(z) if lam == 0 else np.power(np.maximum(lam * z + 1, 1e-12), 1 / lam)
+
+    def _design(self, t, st):
+        tt = (t - st["t0"]) / st["span"]
+        cols = [np.ones_like(tt), tt] + [_fourier(t, p, self.harmonics) for p in st["periods"]]
+        return np.column_stack(cols)
+
+    def fit(self, t: np.ndarray, y: np.ndarray, season_length: int | None = None) -> dict:
+        n = len(y)
+        if n < 6:
+            raise ValueError("need at least 6 observations")
+        step = float(np.median(np.diff(t)))
+        m = int(season_length or 1)
+        span = float(t[-1] - t[0])
+        periods = [p for p in ([m * step, 7 * m * step] if m > 1 else []) if p < span]
+        st = {"t0": float(t[0]), "span": max(span, 1.0), "periods": periods}
+        X = self._design(t, st)
+        lams = self.LAMBDAS if np.all(y > 0) else [1.0]
+        best = None
+        for lam in lams:
+            z = self._boxcox(y, lam)
+            coef, *_ = np.linalg.lstsq(X, z, rcond=None)
+            e = z - X @ coef
+            phi = float(np.dot(e[1:], e[:-1]) / max(np.dot(e[:-1], e[:-1]), 1e-300)) if n > 2 else 0.0
+            phi = float(np.clip(phi, -0.99, 0.99))
+            innov = e[1:] - phi * e[:-1]
+            s2 = max(float(np.mean(innov**2)), 1e-300)
+            loglik = -0.5 * n * math.log(s2) + (lam - 1) * float(np.sum(np.log(y))) if np.all(y > 0) else -0.5 * n * math.log(s2)
+            if best is None or loglik > best[0]:
+                best = (loglik, lam, coef, phi, float(e[-1]), math.sqrt(s2))
+        _, lam, coef, phi, last_e, sd = best
+        st.update({"lambda": lam, "coef": coef.tolist(), "phi": phi, "last_e": last_e, "sd": sd})
+        return st
+
+    def predict(self, st: dict, t: np.ndarray, level: float | None = 0.8, h: np.ndarray | None = None):
+        steps = np.asarray(h if h is not None else np.arange(1, len(t) + 1), dtype=float)
+        z = self._design(t, st) @ np.array(st["coef"]) + st["last_e"] * st["phi"] ** steps
+        lo, hi = _bounds(z, st["sd"], level)
+        inv = self._inv
+        return inv(z, st["lambda"]), (None if lo is None else inv(lo, st["lambda"])), (None if hi is None else inv(hi, st["lambda"]))
+
+
+FORECASTERS = {f.name: f for f in (TrendSeasonal, ETS, Theta, ARIMA, MFLES, TBATS)}
+
+
+def make_forecaster(model_type: str, **params):
+    return FORECASTERS[model_type.upper()](**params)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, evaluate, monitor, profile, registry, regressors, series
+from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
-from cellcast.plans import eda, preprocess
+from cellcast.plans import eda, preprocess, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
 from cellcast.session import state_path
@@ -427,3 +427,70 @@ def preprocess_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling report as one long table of (site_id, section, feature, metric, value)."""
     return eda.eda_profile(_wide(spark, data_dir))
+
+
+# --- statistical forecasting ------------------------------------------------------------------
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.series_panel(_wide(spark, data_dir))
+
+
+def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential smoothing per station and feature on hourly bins (any forecaster plugs in)."""
+    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOETS")
+
+
+def fit_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_per_series(_panel(spark, data_dir), "PROPHET")
+
+
+def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOARIMA")
+
+
+def fit_ets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOETS")
+
+
+def fit_theta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOTHETA")
+
+
+def fit_mfles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOMFLES")
+
+
+def fit_tbats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOTBATS")
+
+
+def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts with 80% bounds from trend-seasonal models, covering each accepted request's horizon.
+
+    A request's horizon is its length times its own sampling step; hourly models step
+    ceil(span / 1 hour) times to cover it.
+    """
+    models = forecast.fit_per_series(_panel(spark, data_dir), "PROPHET")
+    frames = requests.future_frame(_requests(spark, data_dir))
+    spans = frames.groupBy("request_id").agg(
+        (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))).alias("__span"), F.count(F.lit(1)).alias("__k")
+    )
+    reqs = _requests(spark, data_dir).select("request_id", "site_id").join(spans, "request_id")
+    reqs = reqs.withColumn("horizon_us", F.col("__span") + F.col("__span") / F.greatest(F.col("__k") - 1, F.lit(1)))
+    per_site = reqs.groupBy("site_id").agg(F.max("horizon_us").alias("horizon_us"))
+    fc = forecast.forecast(models.join(per_site, "site_id"), horizon=24, level=0.8, per_row_horizon=True)
+    return fc
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.backtest(_panel(spark, data_dir), "AUTOETS")
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.grid_search(_panel(spark, data_dir), "PROPHET", forecast.DEFAULT_GRIDS["PROPHET"])
+
+
+def fit_statistical_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    claims = bus.training_claims(bus.decode_bus_events(_messages(spark, data_dir)))
+    return statistical.fit_statistical_models(_clean_readings(spark, data_dir), claims)
