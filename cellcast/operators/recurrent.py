@@ -1,0 +1,230 @@
+"""Small GRU and LSTM sequence networks with exact gradients, in NumPy.
+
+A network maps windows ``[batch, input_len, features]`` to ``[batch, output_len * targets]``:
+stacked recurrent layers with zero initial state and a linear head on the last step. Parameters
+live in one flat vector so data-parallel training can average them across tasks. Gradients come
+from back-propagation through time and are checked against finite differences in the tests.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+
+
+@dataclass(frozen=True)
+class NetSpec:
+    cell: str  # "GRU" or "LSTM"
+    n_features: int
+    hidden: int = 16
+    layers: int = 1
+    output_len: int = 1
+    n_targets: int = 1
+
+    @property
+    def gates(self) -> int:
+        return 3 if self.cell == "GRU" else 4
+
+    def shapes(self) -> list[tuple[str, tuple[int, ...]]]:
+        out = []
+        for layer in range(self.layers):
+            fin = self.n_features if layer == 0 else self.hidden
+            g = self.gates * self.hidden
+            out += [(f"W{layer}", (fin, g)), (f"U{layer}", (self.hidden, g)), (f"b{layer}", (g,))]
+            if self.cell == "GRU":
+                out.append((f"bh{layer}", (self.hidden,)))
+        out += [("Wo", (self.hidden, self.output_len * self.n_targets)), ("bo", (self.output_len * self.n_targets,))]
+        return out
+
+    def size(self) -> int:
+        return int(sum(np.prod(s) for _, s in self.shapes()))
+
+    def unpack(self, theta: np.ndarray) -> dict[str, np.ndarray]:
+        params, i = {}, 0
+        for name, shape in self.shapes():
+            k = int(np.prod(shape))
+            params[name] = theta[i : i + k].reshape(shape)
+            i += k
+        return params
+
+    def init(self, seed: int = 0) -> np.ndarray:
+        rng = np.random.default_rng(seed)
+        bound = 1.0 / np.sqrt(self.hidden)
+        return rng.uniform(-bound, bound, self.size())
+
+
+def _layer_forward(spec: NetSpec, p: dict, layer: int, xs: np.ndarray):
+    B, T, _ = xs.shape
+    H = spec.hidden
+    W, U, b = p[f"W{layer}"], p[f"U{layer}"], p[f"b{layer}"]
+    h = np.zeros((B, H))
+    c = np.zeros((B, H))
+    hs, cache = [], []
+    for t in range(T):
+        x = xs[:, t, :]
+        if spec.cell == "LSTM":
+            z = x @ W + h @ U + b
+            i, f, g, o = _sigmoid(z[:, :H]), _sigmoid(z[:, H : 2 * H]), np.tanh(z[:, 2 * H : 3 * H]), _sigmoid(z[:, 3 * H :])
+            c_new = f * c + i * g
+            tc = np.tanh(c_new)
+            h_new = o * tc
+            cache.append((x, h, c, i, f, g, o, tc))
+            c = c_new
+        else:
+            xz = x @ W + b
+            a = h @ U
+            r = _sigmoid(xz[:, :H] + a[:, :H])
+            u = _sigmoid(xz[:, H : 2 * H] + a[:, H : 2 * H])
+            an = a[:, 2 * H :] + p[f"bh{layer}"]
+            n = np.tanh(xz[:, 2 * H :] + r * an)
+            h_new = (1 - u) * n + u * h
+            cache.append((x, h, r, u, n, an))
+        h = h_new
+        hs.append(h)
+    return np.stack(hs, axis=1), cache
+
+
+def forward(spec: NetSpec, theta: np.ndarray, X: np.ndarray):
+    p = spec.unpack(theta)
+    seq = X
+    caches = []
+    for layer in range(spec.layers):
+        seq, cache = _layer_forward(spec, p, layer, seq)
+        caches.append(cache)
+    out = seq[:, -1, :] @ p["Wo"] + p["bo"]
+    return out, (seq, caches)
+
+
+def predict(spec: NetSpec, theta: np.ndarray, X: np.ndarray) -> np.ndarray:
+    return forward(spec, theta, X)[0]
+
+
+def _layer_backward(spec: NetSpec, p: dict, layer: int, cache, dhs: np.ndarray, grads: dict) -> np.ndarray:
+    H = spec.hidden
+    W, U = p[f"W{layer}"], p[f"U{layer}"]
+    T = len(cache)
+    B = dhs.shape[0]
+    dxs = np.zeros((B, T, W.shape[0]))
+    dh_next = np.zeros((B, H))
+    dc_next = np.zeros((B, H))
+    for t in reversed(range(T)):
+        dh = dhs[:, t, :] + dh_next
+        if spec.cell == "LSTM":
+            x, h_prev, c_prev, i, f, g, o, tc = cache[t]
+            do = dh * tc
+            dc = dc_next + dh * o * (1 - tc**2)
+            di, dg, df = dc * g, dc * i, dc * c_prev
+            dc_next = dc * f
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g**2), do * o * (1 - o)], axis=1)
+            grads[f"W{layer}"] += x.T @ dz
+            grads[f"U{layer}"] += h_prev.T @ dz
+            grads[f"b{layer}"] += dz.sum(0)
+            dh_next = dz @ U.T
+            dxs[:, t, :] = dz @ W.T
+        else:
+            x, h_prev, r, u, n, an = cache[t]
+            dn = dh * (1 - u)
+            du = dh * (h_prev - n)
+            dprev = dh * u
+            dn_pre = dn * (1 - n**2)
+            dr = dn_pre * an
+            dan = dn_pre * r
+            dr_pre = dr * r * (1 - r)
+            du_pre = du * u * (1 - u)
+            dxz = np.concatenate([dr_pre, du_pre, dn_pre], axis=1)
+            da = np.concatenate([dr_pre, du_pre, dan], axis=1)
+            grads[f"W{layer}"] += x.T @ dxz
+            grads[f"b{layer}"] += dxz.sum(0)
+            grads[f"U{layer}"] += h_prev.T @ da
+            grads[f"bh{layer}"] += dan.sum(0)
+            dh_next = dprev + da @ U.T
+            dxs[:, t, :] = dxz @ W.T
+    return dxs
+
+
+def backward(spec: NetSpec, theta: np.ndarray, state, dout: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of sum(dout * output) with respect to the parameters and the inputs."""
+    p = spec.unpack(theta)
+    seq, caches = state
+    grads = {name: np.zeros(shape) for name, shape in spec.shapes()}
+    grads["Wo"] += seq[:, -1, :].T @ dout
+    grads["bo"] += dout.sum(0)
+    dhs = np.zeros_like(seq)
+    dhs[:, -1, :] = dout @ p["Wo"].T
+    for layer in reversed(range(spec.layers)):
+        dhs = _layer_backward(spec, p, layer, caches[layer], dhs, grads)
+    flat = np.concatenate([grads[name].ravel() for name, _ in spec.shapes()])
+    return flat, dhs
+
+
+def loss_and_grad(spec: NetSpec, theta: np.ndarray, X: np.ndarray, Y: np.ndarray, loss: str = "mse") -> tuple[float, np.ndarray]:
+    out, state = forward(spec, theta, X)
+    diff = out - Y
+    if loss == "l1":
+        value = float(np.mean(np.abs(diff)))
+        dout = np.sign(diff) / diff.size
+    else:
+        value = float(np.mean(diff**2))
+        dout = 2 * diff / diff.size
+    grad, _ = backward(spec, theta, state, dout)
+    return value, grad
+
+
+def input_gradients(spec: NetSpec, theta: np.ndarray, X: np.ndarray, output_index: int) -> np.ndarray:
+    """d output[:, output_index] / d X for every window: shape [batch, input_len, features]."""
+    out, state = forward(spec, theta, X)
+    dout = np.zeros_like(out)
+    dout[:, output_index] = 1.0
+    return backward(spec, theta, state, dout)[1]
+
+
+class Adam:
+    """Adam (or AdamW with decoupled weight decay) over a flat parameter vector."""
+
+    def __init__(self, size: int, lr: float = 1e-3, betas=(0.9, 0.999), eps: float = 1e-8, weight_decay: float = 0.0):
+        self.lr, self.b1, self.b2, self.eps, self.wd = lr, betas[0], betas[1], eps, weight_decay
+        self.m = np.zeros(size)
+        self.v = np.zeros(size)
+        self.t = 0
+
+    def step(self, theta: np.ndarray, grad: np.ndarray, lr: float | None = None) -> np.ndarray:
+        lr = self.lr if lr is None else lr
+        self.t += 1
+        self.m = self.b1 * self.m + (1 - self.b1) * grad
+        self.v = self.b2 * self.v + (1 - self.b2) * grad**2
+        mh = self.m / (1 - self.b1**self.t)
+        vh = self.v / (1 - self.b2**self.t)
+        theta = theta - lr * mh / (np.sqrt(vh) + self.eps)
+        if self.wd:
+            theta = theta - lr * self.wd * theta
+        return theta
+
+
+class SGD:
+    def __init__(self, size: int, lr: float = 1e-2, weight_decay: float = 0.0):
+        self.lr, self.wd = lr, weight_decay
+
+    def step(self, theta: np.ndarray, grad: np.ndarray, lr: float | None = None) -> np.ndarray:
+        lr = self.lr if lr is None else lr
+        return theta - lr * (grad + self.wd * theta)
+
+
+def make_optimizer(name: str, size: int, lr: float):
+    name = name.lower()
+    if name == "adam":
+        return Adam(size, lr)
+    if name == "adamw":
+        return Adam(size, lr, weight_decay=1e-4)
+    if name == "sgd":
+        return SGD(size, lr)
+    raise ValueError(f"unknown optimizer {name!r}")
+
+
+def clip_norm(grad: np.ndarray, max_norm: float = 1.0) -> np.ndarray:
+    norm = float(np.linalg.norm(grad))
+    return grad * (max_norm / norm) if norm > max_norm else grad

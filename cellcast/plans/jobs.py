@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, series
+from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
-from cellcast.plans import eda, preprocess, statistical
+from cellcast.plans import eda, neural, preprocess, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
 from cellcast.session import state_path
@@ -494,3 +494,51 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_statistical_models(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = bus.training_claims(bus.decode_bus_events(_messages(spark, data_dir)))
     return statistical.fit_statistical_models(_clean_readings(spark, data_dir), claims)
+
+
+# --- sequence models --------------------------------------------------------------------------
+
+
+def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    windows, _scaler = sequence.training_windows(_clean_readings(spark, data_dir), 10, 1, neural.TARGETS)
+    return windows.checkpoint()
+
+
+def train_window_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss history of a GRU trained data-parallel on every station's windows (best epoch flagged)."""
+    windows = _windows(spark, data_dir)
+    spec, theta, hist = sequence.train_window_model(windows, "GRU", epochs=3)
+    best = int(hist.loc[hist["val_loss"].fillna(hist["train_loss"]).idxmin(), "epoch"])
+    return neural.history_frame(spark, "GRU", hist, best)
+
+
+def train_sequence_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs with test metrics for GRU and LSTM trained on all stations with early stopping."""
+    runs, _history, _nets = neural.train_sequence_models(spark, _windows(spark, data_dir), epochs=3)
+    return runs
+
+
+def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    windows = _windows(spark, data_dir)
+    spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=2)
+    return sequence.score_windows(windows, spec, theta)
+
+
+def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24 hourly steps past each station's last bin from a GRU, fed back on its own predictions."""
+    clean = _clean_readings(spark, data_dir)
+    windows, _scaler = sequence.training_windows(clean, 10, 1, neural.TARGETS)
+    windows = windows.checkpoint()
+    spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=2)
+    panel, _ = sequence.scaled_panel(clean)
+    return sequence.forecast_recursive(panel, spec, theta, 24, 10, neural.TARGETS)
+
+
+def attribute_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    windows = _windows(spark, data_dir)
+    spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=1)
+    return sequence.attribute_inputs(windows.where(F.col("split") == "test"), spec, theta, neural.TARGETS, 10, 50)
+
+
+def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.attribution_summary(attribute_inputs(spark, data_dir))

@@ -1,0 +1,43 @@
+"""Sequence-model jobs: train GRU and LSTM forecasters on all stations, score, recurse, explain."""
+
+from __future__ import annotations
+
+import hashlib
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellcast.functions.runs import weighted_score
+from cellcast.operators import sequence
+
+TARGETS = ["down"]
+
+
+def history_frame(spark: SparkSession, cell: str, history: pd.DataFrame, best_epoch: int) -> DataFrame:
+    rows = [(cell, int(r.epoch), float(r.train_loss), None if r.val_loss is None else float(r.val_loss), int(r.epoch) == best_epoch) for r in history.itertuples()]
+    return spark.createDataFrame(rows, "model_type string, epoch int, train_loss double, val_loss double, best boolean")
+
+
+def train_sequence_models(
+    spark: SparkSession, windows: DataFrame, cells: tuple[str, ...] = ("GRU", "LSTM"), epochs: int = 5, **train_args
+) -> tuple[DataFrame, DataFrame, dict]:
+    """Train each cell type with early stopping; returns (runs, loss history, fitted networks)."""
+    runs, histories, nets = [], [], {}
+    for cell in cells:
+        spec, theta, hist = sequence.train_window_model(windows, cell, epochs=epochs, **train_args)
+        best_epoch = int(hist.loc[hist["val_loss"].fillna(hist["train_loss"]).idxmin(), "epoch"]) if len(hist) else -1
+        test = sequence.evaluate(windows.where(F.col("split") == "test"), spec, theta)
+        run_id = hashlib.sha256(f"{cell}|{spec}|{best_epoch}".encode()).hexdigest()[:32]
+        runs.append((run_id, "seq-models", f"{cell.lower()}-all-stations", cell, "FINISHED", test["rmse"], test["mae"], test["mse"], best_epoch, len(hist)))
+        histories.append(history_frame(spark, cell, hist, best_epoch))
+        nets[cell] = (spec, theta)
+    runs_df = spark.createDataFrame(
+        runs,
+        "run_id string, experiment string, run_name string, model_type string, status string, "
+        "test_rmse double, test_mae double, test_mse double, best_epoch int, epochs_run int",
+    ).withColumn("score", weighted_score(F.col("test_rmse"), F.col("test_mae"), F.col("test_mse")))
+    history = histories[0]
+    for h in histories[1:]:
+        history = history.unionByName(h)
+    return runs_df, history, nets
