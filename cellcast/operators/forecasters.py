@@ -216,7 +216,7 @@ class ETS:
         steps = h if h is not None else np.arange(1, len(t) + 1)
         phi = st["phi"]
         damp = np.array([sum(phi**i for i in range(1, int(k) + 1)) for k in steps]) if st["trend"] else 0.0
-        yhat = st["level"] + damp * st["slope"]
+        yhat = st["level"] + damp * st["slope"] + np.zeros(len(steps))
         if st["season"]:
             seas = np.array(st["seas"])
             yhat = yhat + seas[(st["n"] + steps - 1) % len(seas)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.calendar import add_time_features as _add_time_features
 from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
-from cellcast.plans import eda, neural, preprocess, statistical
+from cellcast.plans import eda, neural, preprocess, serve, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
 from cellcast.session import state_path
@@ -542,3 +542,13 @@ def attribute_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.attribution_summary(attribute_inputs(spark, data_dir))
+
+
+# --- serving ----------------------------------------------------------------------------------
+
+
+def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A JSON forecast for every accepted request from its station's champion model type."""
+    return serve.serve_forecast_requests(
+        _requests(spark, data_dir), _wide(spark, data_dir), current_promotions(spark, data_dir), _runs(spark, data_dir)
+    )
