@@ -1,0 +1,75 @@
+"""Forecasters on planted signal, network gradients, and the grouped fitting jobs on built rows."""
+
+from datetime import datetime, timedelta
+
+import numpy as np
+import pytest
+
+from cellcast.operators import forecast, recurrent
+from cellcast.operators.forecasters import FORECASTERS
+from cellcast.operators.recurrent import NetSpec
+
+
+def planted(n_days=40, seed=0):
+    """Hourly series with a known trend and daily sine, plus noise (made up for the test)."""
+    rng = np.random.default_rng(seed)
+    t = np.arange(24 * n_days) * 3600.0
+    y = 30 + 0.001 * t / 3600 + 3 * np.sin(2 * np.pi * t / 86400) + rng.normal(0, 0.5, len(t))
+    return t, y
+
+
+@pytest.mark.parametrize("name", sorted(FORECASTERS))
+def test_forecasters_beat_naive_on_planted_signal(name):
+    t, y = planted()
+    cut = 24 * 34
+    f = FORECASTERS[name]()
+    st = f.fit(t[:cut], y[:cut], 24)
+    h = np.arange(1, len(t) - cut + 1)
+    yhat, lo, hi = f.predict(st, t[cut:], 0.8, h)
+    naive = np.mean((y[cut:] - y[cut - 1]) ** 2)
+    assert np.mean((yhat - y[cut:]) ** 2) < naive
+    assert lo is not None and np.all(lo <= hi)
+
+
+@pytest.mark.parametrize("cell", ["GRU", "LSTM"])
+def test_network_gradients_match_finite_differences(cell):
+    rng = np.random.default_rng(1)
+    spec = NetSpec(cell, n_features=3, hidden=4, layers=2, output_len=2, n_targets=1)
+    theta = spec.init(2)
+    X, Y = rng.normal(size=(3, 5, 3)), rng.normal(size=(3, 2))
+    _, grad = recurrent.loss_and_grad(spec, theta, X, Y)
+    eps = 1e-6
+    for k in rng.choice(len(theta), 25, replace=False):
+        e = np.zeros_like(theta)
+        e[k] = eps
+        num = (recurrent.loss_and_grad(spec, theta + e, X, Y)[0] - recurrent.loss_and_grad(spec, theta - e, X, Y)[0]) / (2 * eps)
+        assert grad[k] == pytest.approx(num, abs=1e-7)
+
+
+def test_training_lowers_loss():
+    rng = np.random.default_rng(3)
+    spec = NetSpec("GRU", n_features=2, hidden=8)
+    X = rng.normal(size=(256, 6, 2))
+    Y = X[:, -1, :1] * 0.5 + X[:, -2, 1:] * 0.3
+    theta = spec.init(0)
+    opt = recurrent.make_optimizer("adam", len(theta), 1e-2)
+    first = recurrent.loss_and_grad(spec, theta, X, Y)[0]
+    for _ in range(150):
+        _, g = recurrent.loss_and_grad(spec, theta, X, Y)
+        theta = opt.step(theta, recurrent.clip_norm(g, 1.0))
+    assert recurrent.loss_and_grad(spec, theta, X, Y)[0] < 0.3 * first
+
+
+def test_fit_and_forecast_jobs(spark):
+    t, y = planted(20)
+    t0 = datetime(2025, 3, 3)
+    rows = [("s1", "down", t0 + timedelta(seconds=float(ti)), float(v)) for ti, v in zip(t, y)]
+    rows += [("s2", "down", t0, 1.0)]  # a one-point series: its fit fails and is recorded as such
+    panel = spark.createDataFrame(rows, "site_id string, feature string, ts timestamp, y double")
+    models = forecast.fit_per_series(panel, "AUTOETS").toPandas().set_index("site_id")
+    assert models.loc["s1", "status"] == "ok" and models.loc["s2", "status"] == "failed"
+    fc = forecast.forecast(forecast.fit_per_series(panel, "PROPHET"), horizon=6).toPandas()
+    assert len(fc) == 6 and (fc.yhat_lower <= fc.yhat_upper).all()
+    assert fc.ts.min() == t0 + timedelta(seconds=float(t[-1])) + timedelta(hours=1)
+    folds = forecast.backtest(panel, "AUTOTHETA").toPandas()
+    assert set(folds.fold) == {0, 1} and folds[folds.site_id == "s1"].error.isna().all()
