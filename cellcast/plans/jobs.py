@@ -22,6 +22,7 @@ from cellcast.session import state_path
 from cellcast.sources import bus, promotions, requests, sinks
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
+from cellcast.streaming import claims as claims_stream
 from cellcast.streaming import pipelines
 from cellcast.streaming.sources import stream_table
 
@@ -552,3 +553,27 @@ def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.serve_forecast_requests(
         _requests(spark, data_dir), _wide(spark, data_dir), current_promotions(spark, data_dir), _runs(spark, data_dir)
     )
+
+
+def train_on_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream training claims; train the statistical models still owed for each claimed dataset."""
+    base, ckpt = _stream_dirs(spark, "train_on_claims")
+    claims_stream.train_on_claims(stream_table(spark, data_dir, "bus_messages"), _wide(spark, data_dir), _runs(spark, data_dir), base, ckpt)
+    return claims_stream.read_trained_runs(spark, base)
+
+
+def score_on_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream test-data claims and promotions; score each claim with its station's champion and log it."""
+    base, ckpt = _stream_dirs(spark, "score_on_claims")
+    claims_stream.score_on_claims(
+        stream_table(spark, data_dir, "bus_messages"),
+        _wide(spark, data_dir),
+        read_table(spark, data_dir, "promotion_files"),
+        _runs(spark, data_dir),
+        base,
+        ckpt,
+    )
+    log = claims_stream.read_prediction_log(spark, base)
+    if log is None:
+        return spark.createDataFrame([], "batch_id bigint, run_id string, site_id string, identifier string, prediction_hash string")
+    return log

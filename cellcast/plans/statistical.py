@@ -106,3 +106,53 @@ def fit_statistical_models(clean: DataFrame, claims: DataFrame, model_types: lis
         F.create_map(F.lit("model_type"), F.col("model_type")).alias("params"),
         "error",
     )
+
+
+FORECAST_ROWS = T.StructType(
+    [
+        T.StructField("site_id", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("model_type", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("yhat", T.DoubleType()),
+    ]
+)
+
+
+def _holdout_forecast(train_share: float, fallback: str):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        site, feature = pdf["site_id"].iloc[0], pdf["feature"].iloc[0]
+        run_id, kind = pdf["run_id"].iloc[0], pdf["model_type"].iloc[0]
+        t, y, step = _series(pdf)
+        n = len(y)
+        cut = int(math.floor(n * train_share))
+        if cut < 3 or cut >= n:
+            return pd.DataFrame([], columns=[f.name for f in FORECAST_ROWS.fields])
+        kind_used = kind if kind in STATISTICAL_MODEL_TYPES else fallback
+        season = season_for_step(step * 1e6)
+        for attempt in (kind_used, fallback):
+            try:
+                f = make_forecaster(attempt)
+                st = f.fit(t[:cut], y[:cut], season)
+                yhat, _, _ = f.predict(st, t[cut:], None, np.arange(1, n - cut + 1))
+                break
+            except Exception:
+                yhat = np.full(n - cut, y[cut - 1])
+        ts = pd.to_datetime((t[cut:] * 1e6).astype("int64"), unit="us")
+        return pd.DataFrame(
+            {"site_id": site, "feature": feature, "run_id": run_id, "model_type": kind, "ts": ts, "step": np.arange(n - cut), "yhat": yhat}
+        )
+
+    return run
+
+
+def holdout_forecasts(panel: DataFrame, serving: DataFrame, train_share: float = 0.8, fallback: str = "AUTOETS") -> DataFrame:
+    """Forecast each station's last 20% of bins with its serving model type (neural types fall back to ``fallback``).
+
+    ``serving`` holds (site_id, run_id, model_type); the result is shaped like stored forecasts
+    without batch and issue columns.
+    """
+    groups = panel.join(serving.select("site_id", "run_id", "model_type"), "site_id")
+    return groups.groupBy(*KEYS).applyInPandas(_holdout_forecast(train_share, fallback), FORECAST_ROWS)
