@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.operators.quantiles import exact_quantiles_wide
 from cellcast.schema import FEATURES
 
 SCALERS = ("standard", "minmax", "robust", "maxabs")
@@ -41,11 +42,32 @@ def _clamp(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, lo), hi))
 
 
+# Largest group whose values may sit in one aggregation buffer; bigger groups use selection.
+QUANTILE_BUFFER_LIMIT = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest group (one small aggregate; a scalar reaches the driver)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
 def fit_quantiles(
-    df: DataFrame, probs: list[float], keys: list[str] = ["site_id"], features: list[str] | None = None
+    df: DataFrame,
+    probs: list[float],
+    keys: list[str] = ["site_id"],
+    features: list[str] | None = None,
+    buffer_limit: int = QUANTILE_BUFFER_LIMIT,
 ) -> DataFrame:
-    """Per station, the linear-interpolated quantiles of each feature (position q*(n-1))."""
+    """Per station, the linear-interpolated quantiles of each feature (position q*(n-1)).
+
+    Columns ``__q_<f>`` hold arrays in the order of ``probs``. When the largest group is within
+    ``buffer_limit`` rows, Spark's ``percentile`` aggregates each group in one buffer; beyond it the
+    exact order statistics are found by distributed selection, so no group is held whole.
+    """
     feats = _features(df, features)
+    if largest_group(df, keys) > buffer_limit:
+        return exact_quantiles_wide(df, keys, feats, probs)
     return df.groupBy(*keys).agg(
         *[F.percentile(F.col(f), F.array(*[F.lit(p) for p in probs])).alias(f"__q_{f}") for f in feats]
     )
@@ -94,8 +116,8 @@ def _scale_stats(method: str, f: str) -> list[Column]:
     if method == "minmax":
         return [F.min(x).alias(f"__c_{f}"), (F.max(x) - F.min(x)).alias(f"__s_{f}")]
     if method == "robust":
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        return [q[1].alias(f"__c_{f}"), (q[2] - q[0]).alias(f"__s_{f}")]
+        q = F.col(f"__q_{f}")
+        return [F.first(q[1]).alias(f"__c_{f}"), F.first(q[2] - q[0]).alias(f"__s_{f}")]
     if method == "maxabs":
         return [F.lit(0.0).alias(f"__c_{f}"), F.max(F.abs(x)).alias(f"__s_{f}")]
     raise ValueError(f"unknown scaling method {method!r}; expected one of {SCALERS}")
@@ -109,6 +131,9 @@ def fit_scaler(
     A scale of 0 or null becomes 1, so constant features pass through shifted only.
     """
     feats = _features(df, features)
+    if method == "robust":
+        # Quantiles come from fit_quantiles (size-aware), then one row per station is reduced.
+        df = fit_quantiles(df, [0.25, 0.5, 0.75], keys, feats)
     wide = df.groupBy(*keys).agg(*[c for f in feats for c in _scale_stats(method, f)])
     entries = F.array(
         *[

@@ -153,3 +153,21 @@ def test_approx_quantiles_rank_error(spark):
         target = math.ceil(r.q * n)
         ranks = np.flatnonzero(vals == r.value) + 1
         assert len(ranks) and np.min(np.abs(ranks - target)) <= max(1, 0.001 * n)
+
+
+def test_selection_quantiles_equal_buffered(spark):
+    from cellcast.operators.cleaning import fit_quantiles
+
+    df = wide_rows(spark, 120, sites=("a", "b", "c"))
+    # Repeated values and a constant feature stress the rank arithmetic (made-up rows).
+    df = df.withColumn("mcs_up", F.round("mcs_up", 0)).withColumn("rb_down", F.lit(2.0))
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    exact = fit_quantiles(df, probs, buffer_limit=0).toPandas().set_index("site_id")
+    buffered = fit_quantiles(df, probs).toPandas().set_index("site_id")
+    for site in buffered.index:
+        for f in FEATURES:
+            a, b = exact.loc[site, f"__q_{f}"], buffered.loc[site, f"__q_{f}"]
+            if b is None:
+                assert a is None
+            else:
+                assert np.allclose(np.array(a, dtype=float), np.array(b, dtype=float), rtol=1e-12, atol=1e-12)
