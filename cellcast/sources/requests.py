@@ -187,12 +187,17 @@ def split_requests(requests: DataFrame, required: list[str] = FEATURES) -> tuple
 
 
 def normalize_timestamps(requests: DataFrame) -> DataFrame:
-    """Time values of every request with a chosen time column, parsed to UTC (null when unparseable)."""
+    """Every row position of requests that have a time column, with that column's cell parsed to UTC.
+
+    Positions come from ``read_requests`` (the longest array), so a shorter time column gives null
+    raw values at the missing positions; unparseable text gives a null ``ts``.
+    """
     p = parsed_requests(requests).where(F.col("b.ok"))
     tcol = time_column(F.col("b"))
-    values = _column_of(F.col("b"), tcol)
-    rows = p.select("request_id", F.posexplode(values).alias("position", "raw"))
-    return rows.select("request_id", F.col("position").cast("int"), "raw", parse_time(F.col("raw")).alias("ts"))
+    with_time = p.where(F.array_contains(F.col("b.keys"), tcol)).select("request_id", tcol.alias("__tcol"))
+    rows = read_requests(requests).join(with_time, "request_id")
+    raw = F.col("cells")[F.col("__tcol")]
+    return rows.select("request_id", "position", raw.alias("raw"), parse_time(raw).alias("ts"))
 
 
 def resolve_target(requests: DataFrame, required: list[str] = FEATURES) -> DataFrame:
