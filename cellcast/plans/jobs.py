@@ -23,7 +23,7 @@ from cellcast.sources import bus, promotions, requests, sinks
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
 from cellcast.streaming import claims as claims_stream
-from cellcast.streaming import pipelines
+from cellcast.streaming import pipelines, tables
 from cellcast.streaming.sources import stream_table
 
 WIDE = ["site_id", "ts", *FEATURES]
@@ -295,7 +295,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_bus_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bus.decode_bus_events(_messages(spark, data_dir))
+    """Bus messages read as a stream from the earliest offset and decoded into typed events."""
+    table, ckpt = _stream_dirs(spark, "decode_bus_events")
+    pipelines.decode_stream(stream_table(spark, data_dir, "bus_messages"), table, ckpt)
+    decoded = tables.read_batches(spark, table)
+    return decoded if decoded is not None else bus.decode_bus_events(_messages(spark, data_dir)).limit(0)
 
 
 def drop_expired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +310,12 @@ def drop_expired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bus.route_dead_letters(_messages(spark, data_dir))[0]
+    """Dead letters of the bus, routed per micro-batch as messages stream in (good ones pass on)."""
+    base, ckpt = _stream_dirs(spark, "route_dead_letters")
+    dead, good = os.path.join(base, "dead"), os.path.join(base, "good")
+    pipelines.route_stream(stream_table(spark, data_dir, "bus_messages"), dead, good, ckpt)
+    routed = tables.read_batches(spark, dead)
+    return routed if routed is not None else bus.route_dead_letters(_messages(spark, data_dir))[0].limit(0)
 
 
 def pending_training(spark: SparkSession, data_dir: str) -> DataFrame:
