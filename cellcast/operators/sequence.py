@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from cellcast.functions.calendar import CALENDAR_COLUMNS, calendar_columns
 from cellcast.operators import recurrent
+from cellcast.operators.blocks import with_positions
 from cellcast.operators.cleaning import fit_scaler, transform_scaler
 from cellcast.operators.recurrent import NetSpec
 from cellcast.operators.series import make_windows, resample, temporal_split
@@ -268,10 +269,11 @@ def forecast_recursive(
     """Forecast past each station's last bin, feeding predictions back as inputs.
 
     Non-predicted features hold their last value and calendar columns are recomputed for each new
-    step. Only the last ``input_len`` rows of each station leave their partition (a top-n per key).
+    step. Rows are numbered per station with bounded time-block tasks, and only the last
+    ``input_len`` of each station go on to the per-station array.
     """
-    w = Window.partitionBy("site_id").orderBy(F.col("ts").desc())
-    last = scaled_panel.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= input_len)
+    numbered = with_positions(scaled_panel, ["site_id"], "ts", position="__pos", with_count="__n")
+    last = numbered.where(F.col("__pos") > F.col("__n") - F.lit(input_len))
     per_site = last.groupBy("site_id").agg(
         F.max("ts").alias("last_ts"),
         F.transform(F.array_sort(F.collect_list(F.struct("ts", F.array(*[F.col(c) for c in INPUTS]).alias("v")))), lambda s: s["v"]).alias("x"),

@@ -73,3 +73,29 @@ def test_fit_and_forecast_jobs(spark):
     assert fc.ts.min() == t0 + timedelta(seconds=float(t[-1])) + timedelta(hours=1)
     folds = forecast.backtest(panel, "AUTOTHETA").toPandas()
     assert set(folds.fold) == {0, 1} and folds[folds.site_id == "s1"].error.isna().all()
+
+
+def test_recursive_forecast_starts_from_each_stations_last_rows(spark):
+    from cellcast.operators.sequence import INPUTS, forecast_recursive
+
+    rng = np.random.default_rng(5)
+    t0 = datetime(2024, 3, 1)
+    rows = []
+    # Made-up scaled panel: station a has 30 hourly rows with a gap, station b too few to start.
+    hours_a = [h for h in range(32) if h not in (7, 8)]
+    for h in hours_a:
+        rows.append(("a", t0 + timedelta(hours=h), *rng.normal(size=len(INPUTS)).tolist()))
+    for h in range(3):
+        rows.append(("b", t0 + timedelta(hours=h), *rng.normal(size=len(INPUTS)).tolist()))
+    df = spark.createDataFrame(rows, ["site_id", "ts", *INPUTS])
+    spec = NetSpec("GRU", n_features=len(INPUTS), hidden=4, layers=1, output_len=2, n_targets=1)
+    theta = spec.init(0)
+    got = forecast_recursive(df, spec, theta, horizon=3, input_len=5, targets=["down"]).orderBy("step").toPandas()
+    assert set(got.site_id) == {"a"}
+    assert got.step.tolist() == [0, 1, 2]
+    last = np.array([r[2:] for r in rows if r[0] == "a"][-5:], dtype=float)
+    first = recurrent.predict(spec, theta, last[None, :, :])[0].reshape(2, 1)
+    assert got.yhat[0][0] == pytest.approx(first[0, 0], abs=1e-12)
+    assert got.yhat[1][0] == pytest.approx(first[1, 0], abs=1e-12)
+    last_ts = t0 + timedelta(hours=hours_a[-1])
+    assert [ts.to_pydatetime() for ts in got.ts] == [last_ts + timedelta(hours=k + 1) for k in range(3)]
