@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions.runs import weighted_score
+from cellcast.session import materialize
 
 
 def daily_means(clean: DataFrame, feature: str = "down") -> DataFrame:
@@ -42,7 +43,9 @@ def daily_champion_slice(clean: DataFrame, feature: str = "down") -> DataFrame:
     calendar day is also a train day; test forecasts recurse from the last train value. A
     candidate with fewer than 2 points or a constant regressor is skipped. Ties go to 'ar1'.
     """
-    rows = _split_days(daily_means(clean, feature))
+    # The daily table is small (stations x days) and every branch below reads it: write it once
+    # rather than repeat the clean-up shuffle of the raw readings per branch.
+    rows = materialize(_split_days(daily_means(clean, feature)), "daily-means")
     w = Window.partitionBy("site_id").orderBy("day")
     rows = rows.withColumn("prev_y", F.lag("y").over(w)).withColumn("prev_day", F.lag("day").over(w))
     train = rows.where("is_train")

@@ -18,7 +18,7 @@ from cellcast.plans.daily_champion import daily_champion_slice as _daily_champio
 from cellcast.plans import eda, neural, preprocess, serve, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
-from cellcast.session import state_path
+from cellcast.session import materialize, state_path
 from cellcast.sources import bus, promotions, requests, sinks
 from cellcast.sources.readings import clean_readings as _clean
 from cellcast.sources.tables import read_table
@@ -37,6 +37,14 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_readings(spark, data_dir).select(*WIDE)
 
 
+def _wide_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean wide readings written once, for jobs whose plan branches over them several times.
+
+    Without it every branch would repeat the de-duplicating shuffle of the landed table.
+    """
+    return materialize(_wide(spark, data_dir), "clean-readings")
+
+
 # --- readings ---------------------------------------------------------------------------------
 
 
@@ -161,7 +169,7 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.describe_features(_wide(spark, data_dir))
+    return profile.describe_features(_wide_once(spark, data_dir))
 
 
 def range_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,23 +177,23 @@ def range_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.distance_correlation(_wide(spark, data_dir))
+    return profile.distance_correlation(_wide_once(spark, data_dir))
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.feature_density(_wide(spark, data_dir), 200)
+    return profile.feature_density(_wide_once(spark, data_dir), 200)
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.pca_scores(_wide(spark, data_dir), 0.95)
+    return profile.pca_scores(_wide_once(spark, data_dir), 0.95)
 
 
 def feature_component_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.feature_component_dependence(_wide(spark, data_dir), 0.95)
+    return profile.feature_component_dependence(_wide_once(spark, data_dir), 0.95)
 
 
 def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.pacf(_wide(spark, data_dir), 15)
+    return profile.pacf(_wide_once(spark, data_dir), 15)
 
 
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +241,7 @@ def forecast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.prediction_log(_forecasts(spark, data_dir), _wide(spark, data_dir))
+    return evaluate.prediction_log(_forecasts(spark, data_dir), _wide_once(spark, data_dir))
 
 
 def to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +444,7 @@ def preprocess_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling report as one long table of (site_id, section, feature, metric, value)."""
-    return eda.eda_profile(_wide(spark, data_dir))
+    return eda.eda_profile(_wide_once(spark, data_dir))
 
 
 # --- statistical forecasting ------------------------------------------------------------------

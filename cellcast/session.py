@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew splitting,
 # Arrow for the few pandas steps.
@@ -49,3 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path under the session's checkpoint folder for streaming state or written tables."""
     return os.path.join(ensure_checkpoint_dir(spark), *parts)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Jobs that branch over the same expensive input (a de-duplicating shuffle, say) would
+    otherwise recompute it once per branch. The written table cuts the lineage, survives the loss
+    of executors, and every branch scans only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = state_path(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
