@@ -46,9 +46,11 @@ def test_fast_dcor_matches_pairs(n):
     assert distance_correlation(np.ones(n), y) == 0.0
 
 
-def test_distance_correlation_job(spark):
+@pytest.mark.parametrize("max_rows", [1_000_000, 7])
+def test_distance_correlation_job(spark, max_rows):
+    # max_rows=7 sends every station through the bucketed path for large stations.
     df = wide_rows(spark, 40)
-    got = profile.distance_correlation(df).toPandas()
+    got = profile.distance_correlation(df, max_rows=max_rows).toPandas()
     pdf = df.toPandas()
     for site, part in pdf.groupby("site_id"):
         comp, present = complete_numpy(part)
