@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import decontaminate, neighbours, packing, secrets, simhash, warc
+from cellcast.llm import decontaminate, licences, neighbours, packing, quality, secrets, simhash, toxicity, warc, wrappers
 from cellcast.session import state_path
 
 
@@ -72,3 +72,41 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = neighbours.usable_vectors(table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
     index = neighbours.build_index(vectors, k=6)
     return neighbours.search_index(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def fold(parts: int) -> Column:
+    """Which of ``parts`` folds a document is in, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def known_labels(spark: SparkSession, sf_dir: str, name: str, parts: int, held_out: int) -> DataFrame:
+    """(doc_id, label) of the labelled documents outside the held-out fold."""
+    labels = table(spark, sf_dir, "labels").where(fold(parts) != held_out)
+    return labels.select("doc_id", F.col(name).cast("int").alias("label")).where("label is not null")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, learned without the fold that is held out for measuring it."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(documents, known_labels(spark, sf_dir, "quality", 3, 1))
+    scored = documents.select("doc_id", (fold(3) == 1).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the fold that is held out for measuring it."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, known_labels(spark, sf_dir, "toxic", 4, 2))
+    scored = documents.select("doc_id", (fold(4) == 2).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that are a known licence, and the licence notices among the lines of all documents."""
+    return licences.find_licences(table(spark, sf_dir, "documents"), licences.known_licences(spark))
