@@ -7,9 +7,11 @@ driver, and a task never holds more than ``ITEMS_PER_TASK`` items, however many
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,8 @@ from cellcast.session import materialize
 ITEMS_PER_TASK = 50_000
 #: A sequence with at most this share of its capacity free takes no part in further rounds.
 NEARLY_FULL = 0.002
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Distinct runs of letters whose ids a process remembers before it starts anew.
+REMEMBERED_RUNS = 1_000_000
 
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 #: A piece inside a sequence row: members are kept as these records, back to back.
@@ -35,29 +37,73 @@ MEMBER_ROWS = (
 )
 
 
+#: How the word-level vocabulary cuts lower-case Latin-1 text: contractions, letters, single digits, other marks.
+LATIN_RUNS = re.compile(
+    r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿªµº]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0a-zß-öø-ÿªµº0-9²³¹¼½¾]+"
+)
+#: Byte-level vocabularies write a printable byte as its Latin-1 character and the others, in order, from 256 on.
+UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(UNPRINTABLE)}
+#: Text on which a vocabulary shows whether it cuts text that way.
+SAMPLE = "Don't STOP: the 42nd café's naïve x_1 = [½ñ]!!\tOk\n\n  end... 's 'Tis ÀÉ\xa0ß"
+
+
+class RunIds(dict):
+    """Ids of runs of letters or marks, as 32-bit bytes, by the vocabulary's merges; filled on demand."""
+
+    def __init__(self, tokenizer):
+        self.merge = tokenizer.model.tokenize
+
+    def __missing__(self, run: str) -> bytes:
+        tokens = self.merge(run.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        ids = self[run] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
+
+
 class WordEncoder:
-    """Token ids of a text as little-endian 32-bit bytes, for tokenizers in which no token spans white space.
+    """Token ids of a text as little-endian 32-bit bytes, the same as the tokenizer's own.
 
-    Texts repeat most of their words, so each distinct word is tokenised once and then looked up.
+    Texts repeat most of their words, so under a vocabulary that cuts Latin text as ``LATIN_RUNS`` does,
+    each distinct run is merged once and then looked up. Words with other characters, and all texts
+    under other vocabularies, go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}
+        self.ids = RunIds(self.tokenizer)
+        self.by_runs = self.run_ids(SAMPLE) == self.whole_ids(SAMPLE)
+
+    def whole_ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def run_ids(self, text: str) -> bytes:
+        return b"".join(map(self.ids.__getitem__, LATIN_RUNS.findall(text.lower())))
 
     def encode(self, text: str) -> bytes:
+        if not self.by_runs or "<|" in text:  # the names of special tokens are written so
+            return self.whole_ids(text)
+        if len(self.ids) > REMEMBERED_RUNS:
+            self.ids.clear()
+        if is_latin(text):
+            return self.run_ids(text)
         words = text.replace("\n", " ").split(" ")
-        missing = list(set(words).difference(self.ids))
-        if missing:
-            if len(self.ids) > REMEMBERED_WORDS:
-                self.ids.clear()
-                missing = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, encoded, strict=True))
-        return b"".join(map(self.ids.__getitem__, words))
+        return b"".join(self.run_ids(w) if is_latin(w) else self.whole_ids(w) for w in words)
+
+
+def is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps its words from one task to the next."""
+    return WordEncoder(path)
 
 
 def token_pieces(tokenizer: str, capacity: int, end_id: int):
@@ -66,7 +112,7 @@ def token_pieces(tokenizer: str, capacity: int, end_id: int):
 
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for texts in batches:
             rows = []
             for text in texts:
