@@ -57,6 +57,8 @@ ENDS_AT = {
     "th": {"td", "th", "tr", "tbody", "tfoot"},
     "option": {"option"},
 }
+#: Elements that mean nothing by themselves: one that holds blocks is another kind than one that holds only text.
+GENERIC = {"div", "section", "span"}
 SITE_TAGS = set("nav footer aside form button menu dialog head audio video canvas".split())
 #: Words in an element's class, id or role that mark parts of the site rather than of the article.
 SITE_WORDS = set(
@@ -107,6 +109,12 @@ class Block:
     content: list[str | Block] = field(default_factory=list)
     linked: int = 0
 
+    @property
+    def kind(self) -> str:
+        """The key by which templates know the element."""
+        holds_blocks = self.key.partition(" ")[0] in GENERIC and any(isinstance(c, Block) for c in self.content)
+        return f"{self.key} #" if holds_blocks else self.key
+
 
 @lru_cache(maxsize=50_000)
 def element_key(tag: str, attributes: str) -> str:
@@ -165,7 +173,7 @@ def as_template(block: Block) -> Part:
     """The template that fits this one page."""
     text = " ".join("".join(c for c in block.content if isinstance(c, str)).split())
     parts = fold_repeats([as_template(c) for c in block.content if isinstance(c, Block)])
-    return Part(block.key, parts, text=text if len(text) <= 200 else None, size=len(text), linked=block.linked)
+    return Part(block.kind, parts, text=text if len(text) <= 200 else None, size=len(text), linked=block.linked)
 
 
 def merge_parts(a: Part, b: Part, same_page: bool = False) -> Part:
@@ -313,8 +321,9 @@ def read_article(block: Block, rules: list, inside: bool, out: list[str]) -> Non
             if inside:
                 out.append(part)
             continue
-        ahead = next((i for i in (*range(at, len(inner)), *range(at)) if inner[i][0] == part.key), None)
-        found = inner[ahead] if ahead is not None else [part.key, None, []]
+        kind = part.kind
+        ahead = next((i for i in (*range(at, len(inner)), *range(at)) if inner[i][0] == kind), None)
+        found = inner[ahead] if ahead is not None else [kind, None, []]
         at = at if ahead is None else ahead
         out.append("\n")
         read_article(part, found, inside if found[1] is None else bool(found[1]), out)

@@ -62,7 +62,7 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     """Many fingerprints around one centre share every bucket; parts of a bucket must still meet."""
     monkeypatch.setattr(simhash, "PART", 16)
     rng = random.Random(3)
-    prints = sorted({0x0123456789ABCDEF ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4, 7))) for _ in range(120)})
+    prints = sorted({0x0123456789ABCDEF ^ sum(1 << b for b in rng.sample(range(63), rng.randrange(4, 7))) for _ in range(120)})
     links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), 4)
     roots = {r["node"]: r["root"] for r in components.connected_components(links).collect()}
     expected = brute_components(dict(zip(prints, prints, strict=True)), lambda a, b: (a ^ b).bit_count() <= 4)
