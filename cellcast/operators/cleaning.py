@@ -217,12 +217,12 @@ def inverse_scale_long(
 ) -> DataFrame:
     """Return long-format values (one feature per row) to original units: x*scale + center.
 
-    Rows whose (keys, feature) has no scaler pass through unchanged; NaN stays NaN.
+    Rows whose (keys, feature) has no scaler, or one fitted on no value, pass through unchanged; NaN stays NaN.
     """
     s = scaler.select(*keys, F.col("feature").alias(feature), F.col("center").alias("__c"), F.col("scale").alias("__s"))
     joined = df.join(s, on=[*keys, feature], how="left")
     exprs = {
-        c: F.when(F.col("__s").isNull(), F.col(c)).otherwise(F.col(c) * F.col("__s") + F.col("__c")) for c in value_cols
+        c: F.when(F.col("__c").isNull(), F.col(c)).otherwise(F.col(c) * F.col("__s") + F.col("__c")) for c in value_cols
     }
     return joined.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
 

@@ -296,7 +296,7 @@ def sample_random(
     score = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col(ts))
     salt = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(ts)), F.lit(SALT_BUCKETS))
     picked = top_n_per_key(df.withColumn("__score", score), keys, [F.col("__score"), F.col(ts)], n, salt)
-    return picked.drop("__score")
+    return picked.drop("__score").orderBy(*keys, ts)
 
 
 def filter_min_history(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series
+from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series, upkeep
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans import eda, neural, preprocess, serve, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
@@ -436,10 +436,42 @@ def promote_on_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed train and test rows for the earliest valid stored recipe."""
+    """Train and test rows by the newest stored recipe, as read back from the dataset written for it."""
     recipes = read_table(spark, data_dir, "recipes")
-    _hash, recipe = preprocess.first_valid_recipe(recipes)
-    return preprocess.apply_recipe(_clean_readings(spark, data_dir), recipe)[0]
+    recipe, folder = preprocess.newest_recipe(recipes), state_path(spark, "datasets", uuid.uuid4().hex)
+    clean = materialize(_clean_readings(spark, data_dir), "clean-readings")
+    preprocess.run_preprocess(spark, clean, recipes, recipe, folder, ["cell_readings"])
+    train, test = (
+        preprocess.read_dataset(spark, folder, recipe, split)[0].withColumn("split", F.lit(split)) for split in ("train", "test")
+    )
+    rows = train.unionByName(test)
+    return rows.select("site_id", "ts", "split", *[c for c in rows.columns if c not in ("site_id", "ts", "split")])
+
+
+def champion_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's live error beside the error that it was promoted on."""
+    return upkeep.champion_health(_messages(spark, data_dir))
+
+
+def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claimed training datasets that miss readings which arrived after the claim."""
+    claims = bus.training_claims(bus.decode_bus_events(_messages(spark, data_dir)))
+    return upkeep.stale_datasets(claims, _clean_readings(spark, data_dir))
+
+
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of readings inside the forecast bounds, for each run and feature."""
+    return upkeep.interval_coverage(read_table(spark, data_dir, "stored_forecasts"), _clean_readings(spark, data_dir))
+
+
+def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput and calendar columns of one district's stations."""
+    return upkeep.select_series(_clean_readings(spark, data_dir), "Font Clara", ["down", "up"])
+
+
+def backtest_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's backtest cutoffs and the rows of each fold."""
+    return upkeep.backtest_schedule(_clean_readings(spark, data_dir).select("site_id", "ts"))
 
 
 def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:

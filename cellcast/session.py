@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,12 +39,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; a fresh local one only when unset."""
+    """The shared folder named by spark.checkpoint.dir, or else the one the caller gave the context.
+
+    A session in one process may go without: it gets a fresh local folder. On a cluster that is an
+    error, since executors could not read each other's files.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    given = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="cellcast-ckpt-")
+        if given.isDefined():
+            current = given.get()
+        elif re.match(r"local(\[|$)", spark.sparkContext.master):
+            current = tempfile.mkdtemp(prefix="cellcast-ckpt-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not given.isDefined():
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 

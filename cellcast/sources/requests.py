@@ -47,6 +47,11 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+def _text(value: str) -> str:
+    """The string with '?' for half of a surrogate pair, which is no character and can't be stored."""
+    return value.encode("utf-8", "replace").decode("utf-8")
+
+
 def _kind(v) -> tuple[str | None, str]:
     if v is None:
         return None, "null"
@@ -55,7 +60,7 @@ def _kind(v) -> tuple[str | None, str]:
     if isinstance(v, bool):
         return ("true" if v else "false"), "bool"
     if isinstance(v, str):
-        return v, "string"
+        return _text(v), "string"
     return json.dumps(v), "other"
 
 
@@ -70,9 +75,9 @@ def _parse_one(body: str | None) -> dict:
     if not isinstance(doc, dict):
         return out
     idx = doc.get("index_col")
-    out["index_col"] = idx if isinstance(idx, str) and not isinstance(idx, _Number) else None
+    out["index_col"] = _text(idx) if isinstance(idx, str) and not isinstance(idx, _Number) else None
     h = doc.get("inference_length")
-    out["has_horizon"] = h is not None
+    out["has_horizon"] = "inference_length" in doc
     if isinstance(h, _Number) and h.lstrip("-").isdigit():
         value = int(h)
         out["horizon"] = value if -(2**63) <= value < 2**63 else None
@@ -82,7 +87,7 @@ def _parse_one(body: str | None) -> dict:
     keys, cols, kinds = [], [], []
     for k, values in data.items():
         texts, ks = zip(*[_kind(v) for v in values]) if values else ((), ())
-        keys.append(k)
+        keys.append(_text(k))
         cols.append(list(texts))
         kinds.append(list(ks))
     out.update(ok=True, keys=keys, cols=cols, kinds=kinds)
@@ -110,11 +115,9 @@ def read_requests(requests: DataFrame) -> DataFrame:
     """One row per request and row position with a map of column to cell text."""
     p = parsed_requests(requests).where(F.col("b.ok"))
     length = F.array_max(F.transform("b.cols", lambda c: F.size(c)))
-    rows = p.select(
-        "request_id",
-        "b",
-        F.explode(F.sequence(F.lit(0), F.coalesce(length, F.lit(0)) - 1)).alias("position"),
-    ).where(F.col("position") >= 0)
+    # without the guard a length of 0 would count down from 0 to -1
+    positions = F.when(length > 0, F.sequence(F.lit(0), F.greatest(length, F.lit(1)) - 1))
+    rows = p.select("request_id", "b", F.explode(positions).alias("position"))
     entries = F.arrays_zip(F.col("b.keys").alias("k"), F.col("b.cols").alias("c"))
     present = F.filter(entries, lambda e: F.size(e["c"]) > F.col("position"))
     cells = F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], F.get(e["c"], F.col("position")))))
@@ -128,9 +131,9 @@ def read_requests(requests: DataFrame) -> DataFrame:
 
 
 def time_column(b: Column) -> Column:
-    """index_col when given, else the first of ts, timestamp, time, date present in the data."""
+    """index_col if the data has it, else the first of ts, timestamp, time, date present in the data."""
     candidates = F.filter(F.array(*[F.lit(c) for c in TIME_COLUMN_NAMES]), lambda c: F.array_contains(b["keys"], c))
-    return F.coalesce(b["index_col"], F.get(candidates, 0))
+    return F.coalesce(F.when(F.array_contains(b["keys"], b["index_col"]), b["index_col"]), F.get(candidates, 0))
 
 
 def parse_time(raw: Column) -> Column:
