@@ -96,7 +96,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, learned without the fold that is held out for measuring it."""
     documents = table(spark, sf_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(documents, known_labels(spark, sf_dir, "toxic", 4, 2))
+    model = toxicity.fit_toxicity(documents.where(fold(4) != 2), known_labels(spark, sf_dir, "toxic", 4, 2))
     scored = documents.select("doc_id", (fold(4) == 2).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -135,7 +135,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, curve_documents: int =
     labels = labels.where("doc_id is not null and label is not null").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
     texts = documents.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     counted = (
-        texts.join(labels, "doc_id")
+        texts.join(labels.hint("merge"), "doc_id")  # labels grow with the documents, so they are never broadcast
         .select("label", F.col("half").cast("int"), "text")
         .mapInPandas(count_sequences, "label int, half int, place int, count bigint")
         .groupBy("label", "half", "place")
