@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cellcast.operators.quantiles import exact_quantiles_wide
 from cellcast.schema import FEATURES
+from cellcast.session import materialize
 
 SCALERS = ("standard", "minmax", "robust", "maxabs")
 
@@ -43,35 +44,16 @@ def _clamp(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, lo), hi))
 
 
-# Largest group whose values may sit in one aggregation buffer; bigger groups use selection.
-QUANTILE_BUFFER_LIMIT = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest group (one small aggregate; a scalar reaches the driver)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
 def fit_quantiles(
-    df: DataFrame,
-    probs: list[float],
-    keys: list[str] = ["site_id"],
-    features: list[str] | None = None,
-    buffer_limit: int = QUANTILE_BUFFER_LIMIT,
+    df: DataFrame, probs: list[float], keys: list[str] = ["site_id"], features: list[str] | None = None
 ) -> DataFrame:
     """Per station, the linear-interpolated quantiles of each feature (position q*(n-1)).
 
-    Columns ``__q_<f>`` hold arrays in the order of ``probs``. When the largest group is within
-    ``buffer_limit`` rows, Spark's ``percentile`` aggregates each group in one buffer; beyond it the
-    exact order statistics are found by distributed selection, so no group is held whole.
+    Columns ``__q_<f>`` hold arrays in the order of ``probs``. The features are written once, since the
+    selection reads them several times.
     """
     feats = _features(df, features)
-    if largest_group(df, keys) > buffer_limit:
-        return exact_quantiles_wide(df, keys, feats, probs)
-    return df.groupBy(*keys).agg(
-        *[F.percentile(F.col(f), F.array(*[F.lit(p) for p in probs])).alias(f"__q_{f}") for f in feats]
-    )
+    return exact_quantiles_wide(materialize(df.select(*keys, *feats), "quantile-input"), keys, feats, probs)
 
 
 def clip_iqr(
@@ -133,7 +115,7 @@ def fit_scaler(
     """
     feats = _features(df, features)
     if method == "robust":
-        # Quantiles come from fit_quantiles (size-aware), then one row per station is reduced.
+        # Quantiles come from fit_quantiles, then one row per station is reduced.
         df = fit_quantiles(df, [0.25, 0.5, 0.75], keys, feats)
     wide = df.groupBy(*keys).agg(*[c for f in feats for c in _scale_stats(method, f)])
     entries = F.array(

@@ -1,4 +1,4 @@
-"""Exact sums of absolute differences over groups too large for one task.
+"""Exact sums of absolute differences over groups of any size.
 
 Distance correlation needs, per group of rows, the row sums ``a_i = sum_j |x_i - x_j|`` and the
 cross sum ``S = sum_ij |x_i - x_j| |y_i - y_j|``. A group that fits in one task gets both from
@@ -62,7 +62,8 @@ def _level_stats(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__n")]
     for c in cols:
         aggs += [F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}")]
-    return df.groupBy(*keys).agg(*aggs)
+    # Written, so that Spark knows its size and need not shuffle the rows to join it.
+    return materialize(df.groupBy(*keys).agg(*aggs), "level-sizes")
 
 
 def _exact_rows(names: list[str], value: str, out: str):

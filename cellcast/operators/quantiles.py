@@ -1,106 +1,80 @@
 """Exact quantiles per group without holding any group in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, so a
-station holding a third of all rows would hold a third of the values in one task. Here the order
-statistics a quantile needs are found by selection instead:
-
-1. count, min and max per group (a partial aggregate);
-2. a few refinement passes: rows inside each target's current interval are counted per
-   equal-width sub-bucket (``width_bucket``, a partial aggregate); the bucket holding the target
-   rank becomes the new interval, shrunk to the bucket's own min and max;
-3. the rows left in the final interval are counted per distinct value and the target rank is read
-   off the cumulative counts.
-
-Every step is an aggregate keyed by (group, target[, bucket or value]); windows only run over the
-per-target bucket tables. Linear interpolation between the two order statistics around
-``q * (n - 1)`` matches ``percentile`` / pandas ``quantile``.
+Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer. Here the two order
+statistics around ``q * (n - 1)`` are selected instead, in three aggregates whatever the size of a group:
+
+1. a quantile sketch per group proposes a split point just below and just above each wanted quantile;
+2. rows are counted between the split points, which tells exactly where each wanted rank lies;
+3. only the values there, about 4 in ``ACCURACY`` of a group, are counted one by one.
+
+The sketch only balances the work: the counts decide, so the result is exact however coarse the sketch is. The split
+points and wanted ranks are written as small tables, which lets Spark join them without shuffling the values.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
-PASSES = 2
-
-
-def _targets(stats: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """One row per group, probability and needed rank (the two order statistics around q*(n-1))."""
-    rows = stats.select(*keys, "n", "lo", "hi", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
-    pos = F.col("q") * (F.col("n") - 1)
-    rows = rows.withColumn("pos", pos).withColumn("base", F.floor(pos).cast("long"))
-    ranks = rows.select(
-        *keys, "q", "pos", "base", "n", "lo", "hi",
-        F.explode(F.array(F.col("base") + 1, F.least(F.col("base") + 2, F.col("n")))).alias("rank"),
-    ).dropDuplicates([*keys, "q", "rank"])
-    return ranks.select(*keys, "q", "rank", "lo", "hi", F.col("rank").alias("remaining"))
-
-
-def _refine(values: DataFrame, targets: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Narrow each target's [lo, hi] to the sub-bucket that holds its remaining rank."""
-    inside = values.join(targets, keys).where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    width_hi = F.when(F.col("hi") > F.col("lo"), F.col("hi")).otherwise(F.col("lo") + F.lit(1.0))
-    bucket = F.least(F.width_bucket(F.col(value), F.col("lo"), width_hi, F.lit(BUCKETS)), F.lit(BUCKETS))
-    counted = inside.groupBy(*keys, "q", "rank", "remaining", bucket.alias("b")).agg(
-        F.count(F.lit(1)).alias("c"), F.min(value).alias("blo"), F.max(value).alias("bhi")
-    )
-    w = Window.partitionBy(*keys, "q", "rank").orderBy("b")
-    cum = counted.withColumn("upto", F.sum("c").over(w)).withColumn("before", F.col("upto") - F.col("c"))
-    chosen = cum.where((F.col("before") < F.col("remaining")) & (F.col("remaining") <= F.col("upto")))
-    return chosen.select(
-        *keys, "q", "rank", F.col("blo").alias("lo"), F.col("bhi").alias("hi"), (F.col("remaining") - F.col("before")).alias("remaining")
-    )
-
+from cellcast.session import materialize
 
-def _finish(values: DataFrame, targets: DataFrame, keys: list[str], value: str) -> DataFrame:
-    inside = values.join(targets, keys).where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    counted = inside.groupBy(*keys, "q", "rank", "remaining", F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys, "q", "rank").orderBy("v")
-    cum = counted.withColumn("upto", F.sum("c").over(w)).withColumn("before", F.col("upto") - F.col("c"))
-    return cum.where((F.col("before") < F.col("remaining")) & (F.col("remaining") <= F.col("upto"))).select(*keys, "q", "rank", "v")
+ACCURACY = 10_000
 
 
 def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per group: rows (keys, q, quantile, n).
 
-    Nulls are ignored; groups without values give no rows.
+    Nulls and NaN are ignored; groups without values give no rows. ``values`` is read three times, so
+    callers write it first when it is costly to compute.
     """
-    # The values are scanned once per pass; materialise them once so each pass reads stored
-    # rows instead of recomputing the upstream plan.
-    vals = values.select(*keys, value).where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).checkpoint()
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
-    targets = _targets(stats, keys, probs)
-    meta = targets.select(*keys, "q", "rank")
-    for _ in range(PASSES):
-        targets = _refine(vals, targets.select(*keys, "q", "rank", "lo", "hi", "remaining"), keys, value)
-    picked = _finish(vals, targets, keys, value)
-    order = stats.select(*keys, "n").join(meta, keys).join(picked, [*keys, "q", "rank"])
-    agg = order.groupBy(*keys, "q").agg(
-        F.first("n").alias("n"),
-        F.min(F.struct("rank", "v")).alias("lo_stat"),
-        F.max(F.struct("rank", "v")).alias("hi_stat"),
+    x = F.col(value).cast("double")
+    vals = values.select(*keys, x.alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
+    near = sorted({min(1.0, max(0.0, p + side * 2.0 / ACCURACY)) for p in probs for side in (-1, 1)})
+    splits = vals.groupBy(*keys).agg(F.percentile_approx("__x", near, ACCURACY).alias("__splits"))
+    splits = materialize(splits, "quantile-splits")
+    passed = [(F.col("__x") > F.col("__splits")[i]).cast("int") for i in range(len(near))]
+    placed = vals.join(splits, keys).select(*keys, "__x", reduce(add, passed).alias("__part"))
+
+    upto = Window.partitionBy(*keys).orderBy("__part")
+    parts = placed.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__c"))
+    parts = parts.select(
+        *keys, "__part", (F.sum("__c").over(upto) - F.col("__c")).alias("__before"), F.sum("__c").over(upto).alias("__upto"),
+        F.sum("__c").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    position = F.col("q") * (F.col("n") - 1)
+    wanted = parts.select("*", F.explode(F.array(*[F.lit(float(p)) for p in sorted(set(probs))])).alias("q"))
+    wanted = wanted.select("*", F.explode(F.array_distinct(F.array(F.floor(position), F.ceil(position)))).alias("__rank"))
+    wanted = wanted.where((F.col("__before") <= F.col("__rank")) & (F.col("__rank") < F.col("__upto")))
+    wanted = materialize(wanted, "quantile-ranks")
+
+    inside = placed.join(wanted.select(*keys, "__part").distinct(), [*keys, "__part"], "left_semi")
+    counts = inside.groupBy(*keys, "__part", "__x").agg(F.count(F.lit(1)).alias("__c"))
+    upto = Window.partitionBy(*keys, "__part").orderBy("__x")
+    counts = counts.select(*keys, "__part", "__x", "__c", F.sum("__c").over(upto).alias("__last"))
+    offset = F.col("__rank") - F.col("__before")
+    found = wanted.join(counts, [*keys, "__part"]).where(
+        (offset < F.col("__last")) & (offset >= F.col("__last") - F.col("__c"))
     )
-    frac = F.col("q") * (F.col("n") - 1) - F.floor(F.col("q") * (F.col("n") - 1))
-    result = F.col("lo_stat.v") + frac * (F.col("hi_stat.v") - F.col("lo_stat.v"))
-    return agg.select(*keys, "q", result.alias("quantile"), F.col("n").cast("long"))
+    low, high = F.min("__x"), F.max("__x")
+    share = F.first(position - F.floor(position))
+    return found.groupBy(*keys, "q").agg((low + share * (high - low)).alias("quantile"), F.first("n").alias("n"))
 
 
 def exact_quantiles_wide(df: DataFrame, keys: list[str], features: list[str], probs: list[float]) -> DataFrame:
     """Quantiles of several columns per group as one row per group with an array column per feature.
 
-    The array holds the quantiles in the order of ``probs`` (null when a feature has no values),
-    the same layout ``percentile(col, array(...))`` gives.
+    Column ``__q_<f>`` holds the quantiles in the order of ``probs`` (null when a feature has no values).
     """
     entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
-    long = df.select(*keys, F.explode(entries).alias("e")).select(*keys, "e.feature", "e.x")
+    long = df.select(*keys, F.inline(entries))
     q = exact_quantiles(long, [*keys, "feature"], "x", probs)
-    pivoted = q.groupBy(*keys).agg(
-        *[
-            F.array(*[F.max(F.when((F.col("feature") == f) & (F.col("q") == float(p)), F.col("quantile"))) for p in probs]).alias(f"__q_{f}")
-            for f in features
-        ]
-    )
-    all_groups = df.select(*keys).distinct()
-    out = all_groups.join(pivoted, keys, "left")
+
+    def of(feature: str, p: float):
+        return F.max(F.when((F.col("feature") == feature) & (F.col("q") == float(p)), F.col("quantile")))
+
+    pivoted = q.groupBy(*keys).agg(*[F.array(*[of(f, p) for p in probs]).alias(f"__q_{f}") for f in features])
+    out = df.select(*keys).distinct().join(pivoted, keys, "left")
     return out.select(*keys, *[F.when(F.col(f"__q_{f}")[0].isNotNull(), F.col(f"__q_{f}")).alias(f"__q_{f}") for f in features])

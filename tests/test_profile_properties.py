@@ -46,11 +46,11 @@ def test_fast_dcor_matches_pairs(n):
     assert distance_correlation(np.ones(n), y) == 0.0
 
 
-@pytest.mark.parametrize("max_rows", [1_000_000, 7])
-def test_distance_correlation_job(spark, max_rows):
-    # max_rows=7 sends every station through the bucketed path for large stations.
+@pytest.mark.parametrize("leaf_rows", [1_000_000, 7])
+def test_distance_correlation_job(spark, leaf_rows):
+    # leaf_rows=7 cuts every station into several levels of buckets.
     df = wide_rows(spark, 40)
-    got = profile.distance_correlation(df, max_rows=max_rows).toPandas()
+    got = profile.distance_correlation(df, leaf_rows=leaf_rows).toPandas()
     pdf = df.toPandas()
     for site, part in pdf.groupby("site_id"):
         comp, present = complete_numpy(part)
@@ -157,19 +157,40 @@ def test_approx_quantiles_rank_error(spark):
         assert len(ranks) and np.min(np.abs(ranks - target)) <= max(1, 0.001 * n)
 
 
-def test_selection_quantiles_equal_buffered(spark):
+@pytest.mark.parametrize("accuracy", [10_000, 20])
+def test_quantiles_by_selection(spark, monkeypatch, accuracy):
+    from cellcast.operators import quantiles
     from cellcast.operators.cleaning import fit_quantiles
 
+    # A coarse sketch leaves many values between the split points; the result must not change.
+    monkeypatch.setattr(quantiles, "ACCURACY", accuracy)
     df = wide_rows(spark, 120, sites=("a", "b", "c"))
-    # Repeated values and a constant feature stress the rank arithmetic (made-up rows).
-    df = df.withColumn("mcs_up", F.round("mcs_up", 0)).withColumn("rb_down", F.lit(2.0))
+    # Repeated values, a constant feature and a heavy tail stress the rank arithmetic (made-up rows).
+    df = df.withColumn("mcs_up", F.round("mcs_up", 0)).withColumn("rb_down", F.lit(2.0)).withColumn("down", F.exp(F.col("down") * 20))
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    exact = fit_quantiles(df, probs, buffer_limit=0).toPandas().set_index("site_id")
-    buffered = fit_quantiles(df, probs).toPandas().set_index("site_id")
-    for site in buffered.index:
+    got = fit_quantiles(df, probs).toPandas().set_index("site_id")
+    want = df.groupBy("site_id").agg(*[F.percentile(f, F.array(*map(F.lit, probs))).alias(f) for f in FEATURES]).toPandas()
+    for site, row in want.set_index("site_id").iterrows():
         for f in FEATURES:
-            a, b = exact.loc[site, f"__q_{f}"], buffered.loc[site, f"__q_{f}"]
+            a, b = got.loc[site, f"__q_{f}"], row[f]
             if b is None:
                 assert a is None
             else:
                 assert np.allclose(np.array(a, dtype=float), np.array(b, dtype=float), rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("leaf_rows", [1_000_000, 7])
+def test_feature_component_dependence(spark, leaf_rows):
+    df = wide_rows(spark, 40).withColumn("rb_down", F.lit(0.1))
+    got = profile.feature_component_dependence(df, leaf_rows=leaf_rows).toPandas()
+    scores = profile.pca_scores(df).toPandas()
+    pdf = df.toPandas()
+    for site, part in pdf.groupby("site_id"):
+        comp, present = complete_numpy(part)
+        own = scores[scores.site_id == site]
+        sub = got[got.site_id == site]
+        assert len(sub) == len(present) * own.component.nunique()
+        for _, r in sub.iterrows():
+            score = own[own.component == r.component].sort_values("ts").score.to_numpy()
+            want = 0.0 if r.feature == "rb_down" else distance_correlation_pairs(comp[r.feature].to_numpy(), score)
+            assert r.dcor == pytest.approx(want, abs=1e-7)
