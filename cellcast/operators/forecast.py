@@ -1,4 +1,4 @@
-"""Fitting, forecasting, backtesting and searching per-series models as grouped Spark jobs.
+"""Fitting, forecasting and backtesting per-series models as grouped Spark jobs.
 
 Readings are first resampled to a fixed bin (an aggregate), so one (station, feature) series holds
 at most span/bin points however fast the raw feed is; each series is then one
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import math
-import traceback
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellcast.functions.calendar import SEASON_CYCLES_US
-from cellcast.operators.forecasters import FORECASTERS, make_forecaster
+from cellcast.operators.forecasters import make_forecaster
 from cellcast.operators.series import resample
 from cellcast.schema import FEATURES
 
@@ -168,7 +167,7 @@ def forecast(
 
 
 # ---------------------------------------------------------------------------------------------
-# Backtests and parameter search
+# Backtests
 
 BACKTEST_SCHEMA = T.StructType(
     [
@@ -236,40 +235,3 @@ def _backtest_rows(model_type: str, grid: list[dict]):
 def backtest(panel: DataFrame, model_type: str = "AUTOETS", params: dict | None = None) -> DataFrame:
     """Refit on each expanding fold of every series; MAE, MSE, RMSE and MAPE per fold, null on failure."""
     return panel.groupBy(*KEYS).applyInPandas(_backtest_rows(model_type, [params or {}]), BACKTEST_SCHEMA)
-
-
-def backtest_summary(folds: DataFrame) -> DataFrame:
-    """Mean fold metrics per (station, feature, model, params); null when any fold failed."""
-    failed = F.max(F.col("error").isNotNull().cast("int")) > 0
-    agg = folds.groupBy(*KEYS, "model_type", "params").agg(
-        failed.alias("__failed"), *[F.avg(m).alias(m) for m in ("mae", "mse", "rmse", "mape")]
-    )
-    return agg.select(
-        *KEYS, "model_type", "params", *[F.when(~F.col("__failed"), F.col(m)).alias(m) for m in ("mae", "mse", "rmse", "mape")]
-    )
-
-
-def grid_search(panel: DataFrame, model_type: str, grid: list[dict]) -> DataFrame:
-    """Backtest every parameter combination per series and keep the one with the lowest mean RMSE."""
-    summary = backtest_summary(panel.groupBy(*KEYS).applyInPandas(_backtest_rows(model_type, grid), BACKTEST_SCHEMA))
-    best = summary.where(F.col("rmse").isNotNull()).groupBy(*KEYS, "model_type").agg(
-        F.min(F.struct("rmse", "params", "mae", "mse", "mape")).alias("b")
-    )
-    return best.select(*KEYS, "model_type", F.col("b.params").alias("params"), "b.rmse", "b.mae", "b.mse", "b.mape")
-
-
-DEFAULT_GRIDS = {
-    "PROPHET": [
-        {"changepoint_prior_scale": c, "seasonality_prior_scale": s} for c in (0.01, 0.05, 0.5) for s in (1.0, 10.0)
-    ],
-    "AUTOMFLES": [{"max_rounds": r, "learning_rate": lr} for r in (3, 6) for lr in (0.5, 0.9)],
-    "AUTOTBATS": [{"harmonics": k} for k in (1, 2, 3)],
-}
-
-
-def available_models() -> list[str]:
-    return sorted(FORECASTERS)
-
-
-def format_error(exc: BaseException) -> str:
-    return "".join(traceback.format_exception_only(type(exc), exc)).strip()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions.calendar import add_time_features as _add_time_features
-from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series, upkeep
+from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series, trend, upkeep
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
 from cellcast.plans import eda, neural, preprocess, serve, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
@@ -491,8 +491,13 @@ def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fit_per_series(_panel(spark, data_dir), "AUTOETS")
 
 
+def _panel_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_panel(spark, data_dir), "series-panel")
+
+
 def fit_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_per_series(_panel(spark, data_dir), "PROPHET")
+    """Trend, changepoints and seasonal waves of every station and feature, fitted from sums."""
+    return trend.fit_trend_seasonal(_panel_once(spark, data_dir))
 
 
 def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,7 +526,7 @@ def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
     A request's horizon is its length times its own sampling step; hourly models step
     ceil(span / 1 hour) times to cover it.
     """
-    models = forecast.fit_per_series(_panel(spark, data_dir), "PROPHET")
+    models = fit_trend_seasonal(spark, data_dir)
     frames = requests.future_frame(_requests(spark, data_dir))
     spans = frames.groupBy("request_id").agg(
         (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))).alias("__span"), F.count(F.lit(1)).alias("__k")
@@ -529,16 +534,18 @@ def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = _requests(spark, data_dir).select("request_id", "site_id").join(spans, "request_id")
     reqs = reqs.withColumn("horizon_us", F.col("__span") + F.col("__span") / F.greatest(F.col("__k") - 1, F.lit(1)))
     per_site = reqs.groupBy("site_id").agg(F.max("horizon_us").alias("horizon_us"))
-    fc = forecast.forecast(models.join(per_site, "site_id"), horizon=24, level=0.8, per_row_horizon=True)
-    return fc
+    return trend.forecast(models.join(per_site, "site_id"), "horizon_us")
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.backtest(_panel(spark, data_dir), "AUTOETS")
+    """Errors of the trend-seasonal model, refitted on each expanding fold of every station and feature."""
+    return trend.backtest(trend.expanding_folds(_panel_once(spark, data_dir)))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.grid_search(_panel(spark, data_dir), "PROPHET", forecast.DEFAULT_GRIDS["PROPHET"])
+    """The prior scales with the least backtest error, for every station and feature."""
+    folds = trend.expanding_folds(_panel_once(spark, data_dir))
+    return trend.best_settings(trend.backtest(folds, trend.PRIOR_GRID))
 
 
 def fit_statistical_models(spark: SparkSession, data_dir: str) -> DataFrame:
