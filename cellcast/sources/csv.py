@@ -1,39 +1,58 @@
-"""Reading landed series from CSV capture files."""
+"""Reading landed capture files in CSV, whatever their encoding and column order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def read_series_csv(
-    spark: SparkSession,
-    path: str,
-    time_col: str = "time",
-    encoding: str = "UTF-8",
-    series_col: str | None = None,
-) -> DataFrame:
-    """Read CSV files with a header into (series_id, ts, <numeric features as double>).
-
-    Every column except the time and series columns is cast to double; columns with no numeric
-    value at all are dropped, as non-numeric features are. The series key is ``series_col`` when
-    given, else the file name, so many capture files load as many series in one scan. An empty
-    input or a missing time column is an error. Latin-1 and other encodings go through the same
-    path (only the reader's ``encoding`` differs).
+
+from cellcast.schema import FEATURES
+
+TEXTS = {"site_id": "site_id", "District": "district"}  # name in the files: name in the result
+
+
+def _refuse(files: DataFrame, reason: str) -> None:
+    named = [r[0] for r in files.select("path").limit(5).collect()]
+    if named:
+        raise ValueError(f"{reason}: {', '.join(named)}")
+
+
+def read_series_csv(spark: SparkSession, folder: str, time_col: str = "time", max_columns: int = 64) -> DataFrame:
+    """One row per record: ``site_id``, ``ts``, ``district`` and the features as doubles.
+
+    A file is in UTF-8 if all its text is valid UTF-8, else in Latin-1. Its first record names its columns, in any
+    order; columns of other names are ignored and absent ones are null. Empty cells and NaN become null. Quoted
+    cells may hold line breaks, so a file is read by one task. An empty file, or one without a column ``time_col``,
+    is an error that names the file.
     """
-    raw = spark.read.option("header", True).option("encoding", encoding).option("inferSchema", False).csv(path)
-    if time_col not in raw.columns:
-        raise ValueError(f"time column {time_col!r} not found in {path}")
-    key = F.col(series_col) if series_col else F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
-    others = [c for c in raw.columns if c not in (time_col, series_col)]
-    typed = raw.select(
-        key.cast("string").alias("series_id"),
-        F.try_to_timestamp(F.col(time_col)).alias("ts"),
-        *[F.col(c).try_cast(T.DoubleType()).alias(c) for c in others],
+    # Latin-1 keeps every byte as one character, so the text can be decoded once the file's encoding is known.
+    schema = ", ".join(f"c{i} string" for i in range(max_columns))
+    raw = spark.read.csv(folder, schema=schema, encoding="ISO-8859-1", multiLine=True, quote='"', escape='"')
+    cells = raw.select(F.input_file_name().alias("path"), F.array(*raw.columns).alias("cells"))
+    is_header = F.array_contains("cells", time_col) & F.array_contains("cells", "site_id")
+    is_utf8 = F.forall("cells", lambda c: c.isNull() | F.is_valid_utf8(F.encode(c, "ISO-8859-1").cast("string")))
+    files = cells.groupBy("path").agg(
+        F.max(F.when(is_header, F.col("cells"))).alias("names"), F.bool_and(is_utf8).alias("utf8")
+    )
+    files = files.checkpoint()
+    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "path string")
+    _refuse(listed.join(files, "path", "left_anti"), "empty capture files")
+    _refuse(files.where("names is null"), f"capture files without a column {time_col!r}")
+
+    def cell(name: str) -> Column:
+        place = F.array_position("names", name).cast("int")
+        value = F.when(place > 0, F.get("cells", place - 1))
+        return F.when(value != "", value)
+
+    def text(name: str) -> Column:
+        return F.when(F.col("utf8"), F.encode(cell(name), "ISO-8859-1").cast("string")).otherwise(cell(name))
+
+    def number(name: str) -> Column:
+        value = cell(name).try_cast("double")
+        return F.when(~F.isnan(value), value)
+
+    rows = cells.where(~F.coalesce(is_header, F.lit(False))).join(files, "path")
+    (site, site_as), (district, district_as) = TEXTS.items()
+    return rows.select(
+        text(site).alias(site_as), F.try_to_timestamp(cell(time_col)).alias("ts"), text(district).alias(district_as),
+        *[number(f).alias(f) for f in FEATURES],
     )
-    present = typed.agg(*[F.count(c).alias(c) for c in others]).first()
-    if present is None:
-        raise ValueError(f"no rows in {path}")
-    numeric = [c for c in others if present[c] > 0]
-    return typed.select("series_id", "ts", *numeric)
