@@ -27,11 +27,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellcast.operators.dcor import _cross_sum, _row_sums
+from cellcast.operators.dcor import _cross_sum
 from cellcast.session import materialize
 
 FINE_BINS = 1 << 16
@@ -66,19 +66,18 @@ def _level_stats(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     return materialize(df.groupBy(*keys).agg(*aggs), "level-sizes")
 
 
-def _exact_rows(names: list[str], value: str, out: str):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf[list(names)].copy()
-        pdf[out] = pdf[out].to_numpy(dtype=np.float64) + _row_sums(pdf[value].to_numpy(dtype=np.float64))
-        return pdf
-
-    return fn
+def _leaf_rows(keys: list[str], value: str) -> Column:
+    """sum_j |v_i - v_j| within a group, from its running sums in the order of the value."""
+    order, group, v = Window.partitionBy(*keys).orderBy(value), Window.partitionBy(*keys), F.col(value)
+    upto = F.sum(v).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n_upto = F.row_number().over(order)
+    return v * (2 * n_upto - F.count(v).over(group)) - 2 * upto + F.sum(v).over(group)
 
 
 def row_sums(df: DataFrame, keys: list[str], value: str, out: str, max_rows: int) -> DataFrame:
     """``df`` with ``out`` = sum over the rows of the same ``keys`` group of ``|value_i - value_j|``.
 
-    ``value`` must be non-null. Groups of at most ``max_rows`` rows are summed in one pandas call;
+    ``value`` must be non-null. Groups of at most ``max_rows`` rows are summed in one sorted window;
     larger ones are bucketed as described in the module docstring.
     """
     columns = [c for c in df.columns if c != out]
@@ -93,8 +92,8 @@ def row_sums(df: DataFrame, keys: list[str], value: str, out: str, max_rows: int
         varies = hi > lo
         big = varies & (F.col("__n") > max_rows)
         done.append(joined.where(~varies).select(*columns, out))
-        small = joined.where(varies & ~big).select(*columns, out)
-        done.append(small.groupBy(*keys).applyInPandas(_exact_rows(small.schema.names, value, out), small.schema))
+        small = joined.where(varies & ~big)
+        done.append(small.select(*columns, (F.col(out) + _leaf_rows(keys, value)).alias(out)))
         if stats.where((F.col(f"__hi_{value}") > F.col(f"__lo_{value}")) & (F.col("__n") > max_rows)).limit(1).count() == 0:
             break
         bcol = f"__rb{level}"

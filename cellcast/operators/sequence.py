@@ -367,7 +367,3 @@ def attribution_summary(attributions: DataFrame, top: int = 5) -> DataFrame:
         F.lit("most_variable_target").alias("kind"), "target", F.col("target").alias("key"), "value"
     )
     return by_feature.unionByName(by_tf).unionByName(by_step).unionByName(top_features).unionByName(most)
-
-
-def spec_params(spec: NetSpec) -> dict[str, str]:
-    return {k: str(v) for k, v in asdict(spec).items()}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.calendar import calendar_columns, season_length_expr
 from cellcast.operators.blocks import with_chunks, with_positions
 from cellcast.schema import FEATURES
+from cellcast.session import materialize
 
 JITTER_TOLERANCE_US = 10_000  # gaps within 10 ms of the modal gap count as on-grid
 SALT_BUCKETS = 64
@@ -254,8 +255,10 @@ def rolling_origin_folds(df: DataFrame, keys: list[str] = ["site_id"], ts: str =
         F.col("r") < F.col("cutoff") + F.col("h"), "test"
     )
     rows = exploded.where((F.col("cutoff") >= 1) & part.isNotNull()).withColumn("part", part)
-    cut_ts = with_h.select(*keys, F.col("r").alias("cutoff"), F.col(ts).alias("cutoff_ts"))
-    out = rows.join(cut_ts, on=[*keys, "cutoff"])
+    # A few instants per series: written, so that Spark can send them to the rows instead of moving the rows.
+    cuts = exploded.where((F.col("cutoff") >= 1) & (F.col("r") == F.col("cutoff")))
+    cuts = materialize(cuts.select(*keys, "fold", F.col(ts).alias("cutoff_ts")), "fold-cutoffs")
+    out = rows.join(cuts, on=[*keys, "fold"])
     return out.select(*keys, F.col("fold").cast("int").alias("fold"), ts, "part", "cutoff_ts")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellcast.operators.profile import missing_report
 from cellcast.operators.series import infer_frequency
 from cellcast.schema import CELL_READINGS, FEATURES
+from cellcast.session import materialize
 from cellcast.sources.readings import clean_readings
 
 LATE_AFTER_US = 3_600_000_000  # a row landing more than an hour after its timestamp is late
@@ -19,33 +20,23 @@ def readings_quality_report(raw: DataFrame, clean: DataFrame | None = None) -> D
     Repeats are counted over all landed columns with NaN equal to NaN (Spark groups NaN keys
     together). Every count is an aggregate on (station, ...) keys, so no step holds a station whole.
     """
-    clean = clean if clean is not None else clean_readings(raw)
-    cols = [f.name for f in CELL_READINGS.fields]
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_site_distinct = distinct_rows.groupBy("site_id").agg(
-        F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")
+    wide = (clean if clean is not None else clean_readings(raw)).select("site_id", "ts", *FEATURES)
+    wide = materialize(wide, "clean-readings")
+    late = F.unix_micros("ingested_at") - F.unix_micros("ts") > LATE_AFTER_US
+    distinct_rows = raw.groupBy(*[f.name for f in CELL_READINGS.fields]).agg(F.count(F.lit(1)).alias("copies"))
+    instants = distinct_rows.groupBy("site_id", "ts").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"), F.sum(F.when(late, F.col("copies"))).alias("late")
     )
-    conflicts = (
-        distinct_rows.groupBy("site_id", "ts")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") > 1)
-        .groupBy("site_id")
-        .agg(F.count(F.lit(1)).alias("conflicting_instants"))
+    landed = instants.groupBy("site_id").agg(
+        F.sum("copies").alias("raw_rows"),
+        F.sum("versions").alias("distinct_rows"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_instants"),
+        F.sum("late").alias("late_rows"),
     )
-    late = raw.groupBy("site_id").agg(
-        F.count_if(F.unix_micros("ingested_at") - F.unix_micros("ts") > LATE_AFTER_US).alias("late_rows")
-    )
-    wide = clean.select("site_id", "ts", *FEATURES)
     missing = missing_report(wide).select("site_id", F.col("n_rows").alias("clean_rows"), "missing_cells_pct")
-    span = clean.groupBy("site_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    span = wide.groupBy("site_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     freq = infer_frequency(wide.select("site_id", "ts")).select("site_id", "modal_gap_us", "label")
-    out = (
-        per_site_distinct.join(conflicts, "site_id", "left")
-        .join(late, "site_id", "left")
-        .join(missing, "site_id", "left")
-        .join(span, "site_id", "left")
-        .join(freq, "site_id", "left")
-    )
+    out = landed.join(missing, "site_id", "left").join(span, "site_id", "left").join(freq, "site_id", "left")
     return out.select(
         "site_id",
         F.col("raw_rows").cast("long"),
