@@ -96,6 +96,21 @@ def test_guess_bits_follow_structure():
     assert max(map(secrets.guess_bits, easy)) < secrets.SECRET_BITS < min(map(secrets.guess_bits, hard))
 
 
+def test_long_values_are_found_whole(spark):
+    value = "".join(random.Random(5).choices("abcdefghijkXYZ0189$%", k=5000))  # made up for the test
+    texts = [f'secret_key="{value}" end', f"auth: {value} end"]
+    rows = secrets.find_secrets(documents(spark, texts)).select("doc_id", secrets.redact(F.col("text"), F.col("secrets")).alias("text"))
+    assert {r["doc_id"]: r["text"] for r in rows.collect()} == {0: 'secret_key="[secret]" end', 1: "auth: [secret] end"}
+
+
+def test_words_of_the_documents_are_no_secrets(spark):
+    # the values are made up for the test; one that only credentials hold is no word, however often it is used
+    texts = ["Kerberos explains everything.", "We use kerberos for everything", "auth: kerberos", "pass: everything"]
+    texts += ["pass: tqvkzwpmrdxh", "auth: tqvkzwpmrdxh", "pwd: kerberos-x9$Lq!v2#Zp7"]
+    rows = secrets.find_secrets(documents(spark, texts)).collect()
+    assert {r["doc_id"]: len(r["secrets"]) for r in rows} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1, 6: 1}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=80))
 def test_best_fit_places_every_item_once(lengths):
