@@ -4,8 +4,9 @@ Pages of one host share a template. A template here is a regular expression with
 elements: every element is required or optional, single or repeated, and holds other elements or a text
 slot. It starts as one page and is aligned with the next; elements that only one side has become
 optional, runs that differ in length become repeated, and texts that differ become open slots. Partial
-templates of many tasks are merged in the same way. The finished template tells which element holds the
-article and which parts inside it belong to the site, and each page is read by that.
+templates of many tasks are merged in the same way. The finished template tells which elements can hold
+the article and which parts inside them belong to the site. Each page is read by the best of these elements
+that it has, and a page without any by a template of its own.
 """
 
 from __future__ import annotations
@@ -254,58 +255,69 @@ def holds(part: Part, tags: set[str]) -> bool:
     return part.tag in tags or any(holds(p, tags) for p in part.parts)
 
 
-def is_site(part: Part, whole: int) -> bool:
-    """Whether an element is part of the site: by its tag or its words, unless most of the page is in it."""
+def is_site(part: Part, whole: int, pages: int) -> bool:
+    """Whether an element is part of the site: by its tag or its words, unless most of the text is in it.
+
+    An element that also has an article's word need only hold most of a page where it occurs.
+    """
+    size = total(part, "size")
     if part.tag in SITE_TAGS:
-        return part.tag != "form" or total(part, "size") * 2 < whole
+        return part.tag != "form" or size * 2 < whole
     if part.tag == "header":
         return not holds(part, HEADINGS)
-    named = not SITE_WORDS.isdisjoint(part.words) and part.tag != "#group"
-    return named and (total(part, "size") * 2 < whole or not ARTICLE_WORDS.isdisjoint(part.words)) and not holds(part, {"article", "main"} - {part.tag})
+    if SITE_WORDS.isdisjoint(part.words) or part.tag == "#group" or holds(part, {"article", "main"} - {part.tag}):
+        return False
+    named = part.tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(part.words)
+    return size * 2 < whole and not (named and size * 2 * pages >= whole * part.pages)
 
 
-def find_article(root: Part) -> Part:
-    """The element that holds the article: a named one, else the smallest that has nearly all of the text."""
+def find_articles(root: Part) -> list[Part]:
+    """The elements that can hold the article, the best first: named ones, else the smallest with nearly all text."""
     whole = total(root, "size")
     named: list[tuple[int, int, Part]] = []
 
     def look(part: Part) -> None:
         for inner in part.parts:
-            if not is_site(inner, whole):
+            if not is_site(inner, whole, root.pages):
                 if inner.tag in ("article", "main") or "main" in inner.words or "articlebody" in "".join(sorted(inner.words)):
                     named.append((inner.tag == "article", total(inner, "size"), inner))
                 look(inner)
 
     look(root)
     if named:
-        return max(named, key=lambda n: n[:2])[2]
+        return [n[2] for n in sorted(named, key=lambda n: n[:2], reverse=True)]
     here = root
     while True:
-        inner = [p for p in here.parts if not is_site(p, whole)]
+        inner = [p for p in here.parts if not is_site(p, whole, root.pages)]
         if here.size or any(p.tag in HEADINGS for p in inner):
-            return here
+            return [here]
         sizes = [total(p, "size") - total(p, "linked") for p in inner]
         if not inner or max(sizes) < 0.8 * sum(sizes) or not inner[sizes.index(max(sizes))].parts:
-            return here
+            return [here]
         here = inner[sizes.index(max(sizes))]
 
 
 def reading_rules(root: Part) -> list:
-    """The template as [key, verdict, inner rules]: 1 starts the article, 0 leaves it, null goes on as above."""
-    whole, article = total(root, "size"), find_article(root)
-    varied = open_size(article) * 2 > total(article, "size") and root.pages >= SITE_TEXT_PAGES
-
-    def rules(part: Part, inside: bool) -> list:
-        inside = inside or part is article
-        verdict = 1 if part is article else None
-        if part is not article and part is not root and inside:
+    """The template as [key, verdict, inner rules].
+
+    A verdict from 1 on starts the article if the page has none with a smaller one, 0 leaves it, null goes on as above.
+    """
+    whole = total(root, "size")
+    ranks = {id(part): rank for rank, part in enumerate(find_articles(root), 1)}
+
+    def rules(part: Part, article: Part | None, varied: bool) -> list:
+        verdict = ranks.get(id(part))
+        if verdict:
+            article, varied = part, open_size(part) * 2 > total(part, "size") and part.pages >= SITE_TEXT_PAGES
+        elif article and part is not root:
             size, linked = total(part, "size"), total(part, "linked")
-            fixed = varied and size > 0 and not part.optional and part.pages == root.pages and open_size(part) == 0
-            if is_site(part, whole) or fixed or (part.tag in ("ul", "ol", "div", "section") and linked * 5 > size * 4 > 0):
+            fixed = varied and size > 0 and not part.optional and part.pages == article.pages and open_size(part) == 0
+            lists = part.tag in ("ul", "ol", "div", "section") and linked * 5 > size * 4 > 0
+            if is_site(part, whole, root.pages) or fixed or lists:
                 verdict = 0
-        return [part.key, verdict, [rules(p, inside) for p in part.parts]]
+        return [part.key, verdict, [rules(p, article, varied) for p in part.parts]]
 
-    return rules(root, False)
+    return rules(root, None, False)
 
 
 def flat_rules(rules: list) -> list:
@@ -313,21 +325,46 @@ def flat_rules(rules: list) -> list:
     return [r for inner in rules[2] for r in (flat_rules(inner) if inner[0].startswith("#group") else [inner])]
 
 
-def read_article(block: Block, rules: list, inside: bool, out: list[str]) -> None:
-    """Append the article's text to ``out``; blocks and line breaks are set apart by white space."""
+def with_rules(block: Block, rules: list) -> Iterator[tuple[str | Block, list]]:
+    """The content of a block, each inner block with its rules."""
     inner, at = flat_rules(rules), 0
     for part in block.content:
         if isinstance(part, str):
-            if inside:
-                out.append(part)
+            yield part, []
             continue
         kind = part.kind
         ahead = next((i for i in (*range(at, len(inner)), *range(at)) if inner[i][0] == kind), None)
-        found = inner[ahead] if ahead is not None else [kind, None, []]
         at = at if ahead is None else ahead
-        out.append("\n")
-        read_article(part, found, inside if found[1] is None else bool(found[1]), out)
-        out.append("\n")
+        yield part, inner[ahead] if ahead is not None else [kind, None, []]
+
+
+def best_article(block: Block, rules: list) -> float:
+    """The smallest verdict that starts an article on this page; infinite without one."""
+    inner = (best_article(part, found) for part, found in with_rules(block, rules) if isinstance(part, Block))
+    return min(rules[1] or float("inf"), min(inner, default=float("inf")))
+
+
+def read_article(block: Block, rules: list, article: float, inside: bool, out: list[str]) -> None:
+    """Append the text of the elements with verdict ``article``; blocks and line breaks are set apart by white space."""
+    inside = rules[1] != 0 and (inside or rules[1] == article)
+    for part, found in with_rules(block, rules):
+        if isinstance(part, Block):
+            out.append("\n")
+            read_article(part, found, article, inside, out)
+            out.append("\n")
+        elif inside:
+            out.append(part)
+
+
+def read_page(html: str, rules: list) -> str:
+    """The article of a page by its host's rules, or by its own structure if it has none of their articles."""
+    page, out = parse_page(html), []
+    article = best_article(page, rules)
+    if article == float("inf"):
+        rules = reading_rules(as_template(page))
+        article = best_article(page, rules)
+    read_article(page, rules, article, False, out)
+    return " ".join("".join(out).split())
 
 
 def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -372,13 +409,10 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parsed = lru_cache(maxsize=1000)(json.loads)
         for texts, host_rules in batches:
-            found = []
-            for text, rule in zip(texts, host_rules, strict=True):
-                out: list[str] = []
-                if rule.is_valid and text.is_valid:
-                    own = parsed(rule.as_py())
-                    read_article(parse_page(text.as_py()), own, own[1] == 1, out)
-                found.append(" ".join("".join(out).split()))
+            found = [
+                read_page(text.as_py(), parsed(rule.as_py())) if rule.is_valid and text.is_valid else ""
+                for text, rule in zip(texts, host_rules, strict=True)
+            ]
             yield pa.array(found, pa.string())
 
     return pages.join(rules, "host", "left").withColumn("main_text", read(F.col(html), F.col("rules"))).drop("host", "rules")

@@ -161,7 +161,7 @@ def test_main_text_of_several_layouts(spark):
         rows.append((i, f"https://host{i % 3}.example/{i}", page(i % 3, i, own), "x"))
         expected[i] = " ".join([f"Title {i}", *own]).replace("&amp;", "&").replace("&eacute;", "é")
     rows += [(60, None, None, "x"), (61, "no url", "", "x"), (62, "https://host0.example/", "plain words", "x"), (63, None, "<p>a<p>b<br>c &nbsp;d", "x")]
-    expected |= {60: "", 61: "", 63: "a b c d"}
+    expected |= {60: "", 61: "", 62: "plain words", 63: "a b c d"}
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, host string")
     found = {r["page_id"]: r["main_text"] for r in wrappers.main_text(pages).collect()}
     assert len(found) == len(rows)
@@ -169,6 +169,19 @@ def test_main_text_of_several_layouts(spark):
     assert wrappers.main_text(pages.limit(0)).count() == 0
 
 
+def test_every_layout_of_a_host_is_read(spark):
+    """Made-up pages: two kinds of article, a main element with a site's word in its class, teasers beside an article."""
+    starts = ["<article class='post news'>", "<article class='post sport'>", "<main class='content with-sidebar'>"]
+    rows, expected = [], {}
+    for i in range(24):
+        start, text = starts[i % 4 % 3], f"text {i} " * (40 if i % 4 == 0 else 15)
+        tag, teaser = start[1:].split(" ")[0], "<article class=card>teaser</article>" * (i % 4 < 2)
+        rows.append((i, f"https://h.example/{i}", f"<nav>menu</nav>{start}<h1>Title {i}</h1><p>{text}</p></{tag}>{teaser}"))
+        expected[i] = f"Title {i} {text}".strip()
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r["page_id"]: r["main_text"] for r in wrappers.main_text(pages).collect()} == expected
+
+
 def test_templates_generalise():
     first = wrappers.as_template(wrappers.parse_page("<h1>a</h1><p>x</p><p>y</p><hr><div>same</div>"))
     second = wrappers.as_template(wrappers.parse_page("<h1>b</h1><table><tr><td>1</table><p>x</p><div>same</div>"))
