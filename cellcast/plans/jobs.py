@@ -594,7 +594,7 @@ def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = _windows(spark, data_dir)
     spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=1)
-    return sequence.attribute_inputs(windows.where(F.col("split") == "test"), spec, theta, neural.TARGETS, 10, 50)
+    return sequence.attribute_inputs(windows, spec, theta, neural.TARGETS, 10, 50)
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

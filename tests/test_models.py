@@ -99,3 +99,13 @@ def test_recursive_forecast_starts_from_each_stations_last_rows(spark):
     assert got.yhat[1][0] == pytest.approx(first[1, 0], abs=1e-12)
     last_ts = t0 + timedelta(hours=hours_a[-1])
     assert [ts.to_pydatetime() for ts in got.ts] == [last_ts + timedelta(hours=k + 1) for k in range(3)]
+
+
+def test_windows_of_every_split_are_attributed(spark, small_dir, monkeypatch):
+    from cellcast.plans import jobs
+
+    windows = jobs._windows(spark, small_dir)
+    few = windows.where("split = 'train'").limit(40).unionByName(windows.where("split = 'test'").limit(10)).localCheckpoint()
+    monkeypatch.setattr(jobs, "_windows", lambda *_: few)
+    found = jobs.attribute_inputs(spark, small_dir).select("site_id", "window_start").distinct()
+    assert few.select("split").distinct().count() == 2 and found.count() == few.count() == 50
