@@ -24,6 +24,9 @@ NOTICES = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+#: After this line some licences explain how to apply them, which many copies leave out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that count as the same word: British or older forms and what they become.
 SPELLINGS = {
     "licence": "license",
@@ -58,8 +61,9 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the texts beside this module and of ``NOTICES``."""
-    texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    """(licence, text) of the texts beside this module, also without what follows their terms, and of ``NOTICES``."""
+    texts = [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    texts += [(name, text[: text.index(TERMS_END) + len(TERMS_END)]) for name, text in texts if TERMS_END in text]
     return spark.createDataFrame(texts + list(NOTICES.items()), "licence string, text string")
 
 

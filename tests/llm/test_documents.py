@@ -158,6 +158,15 @@ def test_licences_match_in_canonical_form(spark):
     assert rows[3]["digest"] == hashlib.sha256(b"").hexdigest() and rows[3]["notices"] == []
 
 
+def test_common_licences_are_known(spark):
+    known = licences.known_licences(spark)
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "GFDL-1.3", "CC0-1.0", "Artistic-1.0-Perl"]
+    whole = {r["licence"]: r["text"] for r in known.orderBy(F.length("text")).collect()}
+    texts = [whole[n].replace("\n", "\r\n").upper() for n in names] + [whole["GPL-3.0"].split("How to Apply")[0]]
+    rows = licences.find_licences(documents(spark, texts), known).orderBy("doc_id").collect()
+    assert min(map(len, texts)) > 5000 and [r["licence"] for r in rows] == [*names, "GPL-3.0"]
+
+
 def labelled_corpus(spark, make, n=240):
     """Made-up documents of two kinds by id; the last 40 have no label."""
     rng = random.Random(11)
