@@ -163,11 +163,11 @@ def usable_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame
 def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row for each shard: its vectors, their ids and the graph as flat arrays.
 
-    Equal vectors are one node that keeps its ``k`` smallest ids, which is all that a search for fewer
-    can return. ``vectors`` has vec_id and vector; vectors of different lengths never share a shard.
+    Equal vectors are one node that keeps its ``k`` smallest different ids, which is all that a search for
+    fewer can return. ``vectors`` has vec_id and vector; vectors of different lengths never share a shard.
     """
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    kept = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k)
+    kept = vectors.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k)
     nodes = materialize(kept.groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "nodes")
     sizes = {r["dim"]: r["count"] for r in nodes.groupBy(F.size("vector").alias("dim")).count().collect()}
     if not sizes:
@@ -218,7 +218,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest other vectors, ties to the smaller id.
 
     The index must keep at least ``k + 1`` ids a node. Queries travel in packed blocks, each to every
-    shard of its vector length; only the best ``k`` of a shard come back to be merged.
+    shard of its vector length; only the best ``k`` of a shard come back to be merged. An id that stands
+    for several vectors is one answer, by the nearest of them, and one query.
     """
     kept = k + 1
 
@@ -241,10 +242,11 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 for i in range(0, len(wanted), BATCH):
                     yield nearest(graph, vectors, ids, query_ids[i : i + BATCH], wanted[i : i + BATCH], k)
 
-    blocks = queries.mapInPandas(pack, "dim int, query_ids binary, query_vectors binary")
+    blocks = queries.select("vec_id", "vector").distinct().mapInPandas(pack, "dim int, query_ids binary, query_vectors binary")
     shards = index.select("dim", "shard").distinct()
     pairs = blocks.join(shards, "dim").join(index.drop("dim"), "shard")
     found = pairs.mapInPandas(search, "query_id bigint, vec_id bigint, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -269,4 +271,5 @@ def nearest(graph: Graph, vectors, ids, query_ids, queries, k: int) -> pd.DataFr
         {"query_id": owners, "vec_id": ids[nodes].ravel(), "score": np.repeat(scores.ravel(), ids.shape[1])}
     )
     out = out[(out["vec_id"] != np.iinfo(np.int64).max) & (out["score"] > -np.inf) & (out["vec_id"] != out["query_id"])]
-    return out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    out = out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return out.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)

@@ -103,6 +103,13 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.search_index(nothing, usable.limit(0), k=5).count() == 0
 
 
+def test_repeated_ids_leave_places_to_others(spark):
+    rows = [(1, [1.0, 0.0])] * 8 + [(i, [1.0, 0.0]) for i in range(2, 6)] + [(0, [1.0, 0.1])] * 3 + [(6, [1.0, 0.2]), (6, [1.0, 0.3])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    found = neighbours.search_index(neighbours.build_index(vectors, k=7), vectors.where("vec_id = 0"), k=6)
+    assert [(r["rank"], r["vec_id"]) for r in found.orderBy("rank").collect()] == [(1, 6), (2, 1), (3, 2), (4, 3), (5, 4), (6, 5)]
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(6)
     long = "".join(rng.choices("abcdefgh<>/é", k=30_000))
