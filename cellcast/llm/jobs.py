@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import decontaminate, licences, neighbours, packing, quality, secrets, simhash, toxicity, warc, wrappers
+from cellcast.llm import decontaminate, language, licences, neighbours, packing, quality, secrets, simhash, toxicity, warc, wrappers
 from cellcast.session import state_path
 
 
@@ -101,6 +101,15 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learned without the fold that is held out for measuring it."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_language(documents.where(fold(4) != 2))
+    found = F.col("found")
+    scored = documents.select("doc_id", (fold(4) == 2).alias("held_out"), language.predict_language(model, F.col("text")).alias("found"))
+    return scored.select("doc_id", "held_out", found["lang"].alias("lang_pred"), found["score"].alias("score"), found["certain"].alias("certain"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = wrappers.main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
