@@ -240,8 +240,21 @@ def forecast_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.forecast_samples(_aligned(spark, data_dir), 3)
 
 
+def _output(spark: SparkSession, name: str) -> str:
+    """A fresh folder for what a job writes besides its result."""
+    return state_path(spark, "outputs", uuid.uuid4().hex, name)
+
+
+def _measured_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(evaluate.prediction_log(_forecasts(spark, data_dir), _wide_once(spark, data_dir)), "prediction-records")
+
+
 def log_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.prediction_log(_forecasts(spark, data_dir), _wide_once(spark, data_dir))
+    """Every forecast batch measured against readings; logged once each, with an event for each logged batch."""
+    records, log = _measured_batches(spark, data_dir), _output(spark, "prediction-log")
+    sinks.log_predictions(records, log, "stored-forecasts")
+    sinks.deliver_inferences(spark, log, _runs(spark, data_dir), _output(spark, "bus"))
+    return records
 
 
 def to_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +293,23 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.promote_champions(_runs(spark, data_dir))
+    """The champion of each complete group, recorded in the promotion history and announced on the bus."""
+    promoted = materialize(registry.promote_champions(_runs(spark, data_dir)), "promotions")
+    folder = _output(spark, "promotions")
+    sinks.record_promotions(promoted, folder, "champions")
+    sinks.deliver_promotions(spark, folder, _output(spark, "bus"))
+    return promoted
+
+
+def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events on the bus after champions were promoted and stored forecasts logged: one for each."""
+    log, folder, bus_folder = (_output(spark, name) for name in ("prediction-log", "promotions", "bus"))
+    runs = _runs(spark, data_dir)
+    sinks.record_promotions(registry.promote_champions(runs), folder, "champions")
+    sinks.log_predictions(_measured_batches(spark, data_dir), log, "stored-forecasts")
+    sinks.deliver_promotions(spark, folder, bus_folder)
+    sinks.deliver_inferences(spark, log, runs, bus_folder)
+    return sinks.read_bus(spark, bus_folder)
 
 
 def read_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +414,10 @@ def rolling_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.rollup(read_table(spark, data_dir, "cell_readings"), "minute")
+    """The landed readings by minute, as read back from the table by UTC day that they were loaded into."""
+    folder = _output(spark, "rollup")
+    sinks.write_rollup(read_table(spark, data_dir, "cell_readings"), folder, "landed")
+    return sinks.read_rollup(spark, folder)
 
 
 def add_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
