@@ -459,9 +459,10 @@ def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_on_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, "promote_on_training_events")
-    pipelines.promote_on_training_events(stream_table(spark, data_dir, "bus_messages"), table, ckpt)
-    return pipelines.read_promotion_triggers(spark, table, _runs(spark, data_dir))
+    """Stream training events; each that completes or follows a full set of model types promotes the champion."""
+    folder, ckpt = _stream_dirs(spark, "promote_on_training_events")
+    pipelines.promote_on_training_events(stream_table(spark, data_dir, "bus_messages"), _runs(spark, data_dir), folder, ckpt)
+    return pipelines.read_promotion_triggers(spark, folder, _runs(spark, data_dir))
 
 
 # --- preprocessing and profiling reports ------------------------------------------------------
