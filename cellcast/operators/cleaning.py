@@ -13,7 +13,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellcast.operators.quantiles import exact_quantiles_wide
 from cellcast.schema import FEATURES
@@ -237,16 +236,3 @@ def drop_sparse(
     kept = F.filter(entries, lambda e: e["keep"])
     long = rows.join(flags, on=keys).select(*keys, ts, F.explode(kept).alias("kv"))
     return long.select(*keys, ts, F.col("kv.feature").alias("feature"), F.col("kv.value").alias("value"))
-
-
-def filter_series(df: DataFrame, ids: list[str], key: str = "site_id") -> DataFrame:
-    """Keep the named series (a pushed-down IN filter)."""
-    return df.where(F.col(key).isin(*ids))
-
-
-def select_features(df: DataFrame, keep: list[str] | None = None, keys: list[str] = ["site_id", "ts"], calendar: list[str] | None = None) -> DataFrame:
-    """Keys plus numeric feature columns cast to double (NaN as null); or a named subset plus calendar columns."""
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    cols = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, numeric)]
-    chosen = cols if keep is None else [c for c in keep if c in df.columns] + [c for c in (calendar or []) if c in df.columns]
-    return df.select(*keys, *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in chosen])

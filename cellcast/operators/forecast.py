@@ -1,60 +1,29 @@
-"""Fitting, forecasting and backtesting per-series models as grouped Spark jobs.
+"""Statistical forecasters for every station and feature, fitted as Spark aggregates.
 
-Readings are first resampled to a fixed bin (an aggregate), so one (station, feature) series holds
-at most span/bin points however fast the raw feed is; each series is then one
-``applyInPandas`` group. Fitted models are rows of a table -- type, status, error, parameters and
-a JSON state -- never pickles, so forecasting is a plain ``mapInPandas`` over that table.
+A forecaster is a pair of functions on tables: one fits all series at once, the other predicts their next
+steps. The built-in ones combine three parts that are each fitted from sums over stretches of a series: trend
+and seasons, autoregression, and exponential smoothing. Fitted models are rows, with their state as JSON.
 """
 
 from __future__ import annotations
 
-import json
-import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cellcast.functions.calendar import SEASON_CYCLES_US
-from cellcast.operators.forecasters import make_forecaster
+from cellcast.operators import autoregression, smoothing, trend
 from cellcast.operators.series import resample
 from cellcast.schema import FEATURES
+from cellcast.session import materialize
 
 KEYS = ["site_id", "feature"]
+HOUR_US = 3_600_000_000
+TREND_STATE = "logarithms boolean, first_us bigint, coefficients array<double>, sd double"
 
-MODEL_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("model_type", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("params", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("state", T.StringType()),
-        T.StructField("n_obs", T.LongType()),
-        T.StructField("last_ts", T.TimestampType()),
-        T.StructField("step_us", T.LongType()),
-        T.StructField("season_length", T.IntegerType()),
-    ]
-)
-
-FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("model_type", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("yhat", T.DoubleType()),
-        T.StructField("yhat_lower", T.DoubleType()),
-        T.StructField("yhat_upper", T.DoubleType()),
-    ]
-)
-
-
-def series_panel(clean: DataFrame, every_us: int = 3_600_000_000, features: list[str] | None = None) -> DataFrame:
+
+def series_panel(clean: DataFrame, every_us: int = HOUR_US, features: list[str] | None = None) -> DataFrame:
     """Long (site_id, feature, ts, y): bin means of each feature, empty bins left out."""
     feats = [f for f in (features or FEATURES) if f in clean.columns]
     binned = resample(clean.select("site_id", "ts", *feats), every_us, features=feats)
@@ -63,175 +32,185 @@ def series_panel(clean: DataFrame, every_us: int = 3_600_000_000, features: list
     return long.select("site_id", F.col("e.feature").alias("feature"), "ts", F.col("e.y").alias("y")).where(F.col("y").isNotNull())
 
 
-def season_for_step(step_us: float) -> int:
-    """Cycles per day, week or year, whichever first exceeds the step; 1 if none."""
-    for cycle in SEASON_CYCLES_US:
-        if cycle > step_us:
-            return int(round(cycle / step_us))
-    return 1
-
-
-def _series(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    pdf = pdf.sort_values("ts")
-    ts = pd.to_datetime(pdf["ts"])
-    t = (ts.astype("datetime64[us]").astype("int64").to_numpy() / 1e6).astype(float)
-    y = pdf["y"].to_numpy(dtype=float)
-    step = float(np.median(np.diff(t))) if len(t) > 1 else 3600.0
-    return t, y, step
-
-
-def _fit_rows(model_type: str, params: dict, forecaster=None):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        site, feature = pdf["site_id"].iloc[0], pdf["feature"].iloc[0]
-        t, y, step = _series(pdf)
-        m = season_for_step(step * 1e6)
-        f = forecaster if forecaster is not None else make_forecaster(model_type, **params)
-        row = {
-            "site_id": site,
-            "feature": feature,
-            "model_type": getattr(f, "name", model_type),
-            "params": {k: json.dumps(v) for k, v in params.items()},
-            "n_obs": len(y),
-            "last_ts": pd.Timestamp(int(t[-1] * 1e6), unit="us") if len(t) else None,
-            "step_us": int(round(step * 1e6)),
-            "season_length": m,
-        }
-        try:
-            state = f.fit(t, y, m)
-            row.update(status="ok", error=None, state=json.dumps(state))
-        except Exception as exc:
-            row.update(status="failed", error=f"{type(exc).__name__}: {exc}", state=None)
-        return pd.DataFrame([row], columns=[x.name for x in MODEL_SCHEMA.fields])
-
-    return fit
-
-
-def fit_per_series(panel: DataFrame, model_type: str = "AUTOETS", params: dict | None = None, forecaster=None) -> DataFrame:
-    """One model per (station, feature); a failed fit is a row with status 'failed' and its error.
-
-    ``forecaster`` may be any object with ``fit(t, y, season_length)`` returning a JSON-able state
-    and ``predict(state, t, level, h)``; otherwise ``model_type`` names a built-in one.
+@dataclass
+class Forecaster:
+    """``fit(panel)`` returns ``(site_id, feature, status, error, n_obs, last_ts)`` and the fields of ``state``.
+
+    ``predict(models)`` takes these with a column ``steps`` and returns ``(site_id, feature, step, yhat, sd)``; with
+    ``logarithms`` in the state, both of the last are logarithms.
     """
-    fn = _fit_rows(model_type, params or {}, forecaster)
-    return panel.groupBy(*KEYS).applyInPandas(fn, MODEL_SCHEMA)
-
-
-def _predict_rows(horizon: int, level: float | None, forecaster=None, horizon_us: int | None = None, per_row: bool = False):
-    def predict(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                if r.status != "ok" or r.state is None:
-                    continue
-                f = forecaster if forecaster is not None else make_forecaster(r.model_type, **{k: json.loads(v) for k, v in (r.params or {}).items()})
-                st = json.loads(r.state)
-                span = r.horizon_us if per_row else horizon_us
-                steps = horizon if span is None else max(1, math.ceil(span / max(r.step_us, 1)))
-                h = np.arange(1, steps + 1)
-                last = pd.Timestamp(r.last_ts).value / 1e9
-                t = last + h * (r.step_us / 1e6)
-                yhat, lo, hi = f.predict(st, t, level, h)
-                for i in range(steps):
-                    out.append(
-                        (
-                            r.site_id,
-                            r.feature,
-                            r.model_type,
-                            pd.Timestamp(int(round(t[i] * 1e6)), unit="us"),
-                            i,
-                            float(yhat[i]),
-                            None if lo is None else float(lo[i]),
-                            None if hi is None else float(hi[i]),
-                        )
-                    )
-            yield pd.DataFrame(out, columns=[x.name for x in FORECAST_SCHEMA.fields])
-
-    return predict
-
-
-def forecast(
-    models: DataFrame,
-    horizon: int = 24,
-    level: float | None = 0.8,
-    horizon_us: int | None = None,
-    forecaster=None,
-    per_row_horizon: bool = False,
-) -> DataFrame:
-    """Point forecasts (and bounds at ``level``) past each model's last bin.
-
-    With ``horizon_us`` the number of model steps is ceil(horizon_us / step), so a model fitted on
-    downsampled bins covers the requested span in its own step. With ``per_row_horizon`` each
-    model row carries its own ``horizon_us``.
+
+    state: str
+    fit: Callable[[DataFrame], DataFrame]
+    predict: Callable[[DataFrame], DataFrame]
+
+
+def _fit_trend(panel: DataFrame, logarithms: tuple[bool, ...] = (False,), tuned: bool = False) -> DataFrame:
+    """Trend and seasons; tuned by backtests, or with the likelier of values and logarithms, where asked for."""
+    grid = trend.PRIOR_GRID if tuned else [trend.DEFAULTS]
+    models = None
+    for log in logarithms:
+        found = trend.fit_trend_seasonal(panel, KEYS, grid, multiplicative=log)
+        models = found if models is None else models.unionByName(found)
+    if tuned:
+        best = trend.best_settings(trend.backtest(trend.expanding_folds(panel), grid)).select(*KEYS, F.col("params").alias("chosen"))
+        models = models.join(best, KEYS, "left")
+    else:
+        models = models.withColumn("chosen", F.lit(None).cast("string"))
+    sizes = panel.groupBy(*KEYS).agg(F.sum(F.ln(F.when(F.col("y") > 0, F.col("y")))).alias("log_sum"))
+    misfit = 2 * F.col("n_obs") * F.ln("sd") + F.when(F.col("multiplicative"), 2 * F.col("log_sum")).otherwise(0.0)
+    order = F.struct(F.col("status") != "ok", F.coalesce(F.col("params") != F.col("chosen"), F.lit(False)), misfit, "params")
+    models = models.join(sizes, KEYS).groupBy(*KEYS).agg(F.min_by(F.struct(*models.columns), order).alias("m"))
+    ok = F.col("m.status") == "ok"
+    return models.select(
+        *KEYS, "m.status", F.when(~ok, "too few values").alias("error"), "m.n_obs", "m.last_ts", F.col("m.multiplicative").alias("logarithms"),
+        F.unix_micros("m.first_ts").alias("first_us"), "m.coefficients", "m.sd",
+    )
+
+
+def _trend_at(rows: DataFrame) -> DataFrame:
+    """``yhat`` of the trend part at ``ts``, in logarithms where the model uses them."""
+    known = rows.withColumns({"first_ts": F.timestamp_micros("first_us"), "multiplicative": F.lit(False)})
+    return trend.predict(known).drop("first_ts", "multiplicative", "yhat_lower", "yhat_upper")
+
+
+def _predict_trend(models: DataFrame) -> DataFrame:
+    ahead = models.where("coefficients is not null").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+    ahead = ahead.withColumn("ts", F.timestamp_micros(F.unix_micros("last_ts") + (F.col("step") + 1) * F.lit(HOUR_US)))
+    return _trend_at(ahead).select(*KEYS, "step", "yhat", "sd")
+
+
+def _fit_with_rest(panel: DataFrame, fit_rest: Callable[[DataFrame], DataFrame], state: str, **settings) -> DataFrame:
+    """Trend and seasons, and a second model of what they leave, as the fields ``shape`` and ``rest``."""
+    shapes = materialize(_fit_trend(panel, **settings), "series-shapes")
+    value = F.when(F.col("logarithms"), F.ln(F.when(F.col("y") > 0, F.col("y")))).otherwise(F.col("y"))
+    left = _trend_at(panel.join(shapes.where("status = 'ok'"), KEYS)).select(*KEYS, "ts", (value - F.col("yhat")).alias("y"))
+    rest = fit_rest(left).where("status = 'ok'").select(*KEYS, F.struct(*_fields(state)).alias("rest"))
+    shape = F.when(F.col("status") == "ok", F.struct(*_fields(TREND_STATE)))
+    return shapes.select(*KEYS, "status", "error", "n_obs", "last_ts", "logarithms", shape.alias("shape")).join(rest, KEYS, "left")
+
+
+def _predict_with_rest(models: DataFrame, predict_rest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The sum of both parts; a series whose rest could not be fitted is its trend and seasons."""
+    shape = _predict_trend(models.select(*KEYS, "last_ts", "steps", "shape.*"))
+    rest = predict_rest(models.where("rest is not null").select(*KEYS, "last_ts", "steps", "rest.*"))
+    rest = rest.select(*KEYS, "step", F.col("yhat").alias("more"), F.col("sd").alias("rest_sd"))
+    return shape.join(rest, [*KEYS, "step"], "left").select(
+        *KEYS, "step", (F.col("yhat") + F.coalesce("more", F.lit(0.0))).alias("yhat"), F.coalesce("rest_sd", "sd").alias("sd")
+    )
+
+
+def _fields(schema: str) -> list[str]:
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(schema).names
+
+
+def _fit_theta(panel: DataFrame) -> DataFrame:
+    """Simple smoothing of the seasonally adjusted series, and half the slope of its straight line as drift."""
+    hours = F.unix_micros("ts") / F.lit(HOUR_US)
+    lines = panel.where(F.abs("y") < float("inf")).groupBy(*KEYS).agg(F.coalesce(F.regr_slope("y", hours), F.lit(0.0)).alias("line"))
+    return smoothing.fit_smoothing(panel, KEYS, smoothing.SIMPLE_FORMS).join(lines, KEYS).withColumn("drift", F.col("line") / 2).drop("line")
+
+
+def _predict_theta(models: DataFrame) -> DataFrame:
+    drifts = models.select(*KEYS, "drift", "level_rate", "n_obs")
+    rate = F.col("level_rate")
+    # the smoothed theta line lags behind the straight one by what its weights sum to
+    ahead = F.col("step") + (1 - F.pow(1 - rate, F.col("n_obs"))) / rate
+    return smoothing.paths(models, "steps", KEYS).join(drifts, KEYS).select(
+        *KEYS, "step", (F.col("yhat") + F.col("drift") * ahead).alias("yhat"), "sd"
+    )
+
+
+def _fit_last_day(panel: DataFrame) -> DataFrame:
+    """The mean of the last day's values; the spread of all values around theirs."""
+    rows = panel.where(F.col("ts").isNotNull() & (F.abs("y") < float("inf")))
+    spans = rows.groupBy(*KEYS).agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_obs"), F.stddev_pop("y").alias("sd"))
+    last = rows.join(spans, KEYS).where(F.col("ts") > F.col("last_ts") - F.expr("interval 1 day"))
+    return last.groupBy(*KEYS, "last_ts", "n_obs", "sd").agg(F.avg("y").alias("level")).select(
+        *KEYS, F.lit("ok").alias("status"), F.lit(None).cast("string").alias("error"), "n_obs", "last_ts", "level", "sd"
+    )
+
+
+def _predict_level(models: DataFrame) -> DataFrame:
+    return models.select(*KEYS, F.explode(F.sequence(F.lit(0), F.col("steps") - 1)).alias("step"), F.col("level").alias("yhat"), "sd")
+
+
+def _with_rest(fit: Callable, predict: Callable, state: str, **settings) -> Forecaster:
+    whole = f"logarithms boolean, shape struct<{_typed(TREND_STATE)}>, rest struct<{_typed(state)}>"
+    return Forecaster(whole, lambda p: _fit_with_rest(p, fit, state, **settings), lambda m: _predict_with_rest(m, predict))
+
+
+def _typed(schema: str) -> str:
+    return ", ".join(field.replace(" ", ": ", 1) for field in schema.split(", "))
+
+
+FORECASTERS = {
+    "PROPHET": Forecaster(TREND_STATE, _fit_trend, _predict_trend),
+    "AUTOARIMA": Forecaster(
+        autoregression.STATE, lambda p: autoregression.fit_autoregression(p, KEYS), lambda m: autoregression.paths(m, "steps", KEYS)
+    ),
+    "AUTOETS": Forecaster(smoothing.STATE, lambda p: smoothing.fit_smoothing(p, KEYS), lambda m: smoothing.paths(m, "steps", KEYS)),
+    "AUTOTHETA": Forecaster(smoothing.STATE + ", drift double, n_obs bigint", _fit_theta, _predict_theta),
+    # trend, seasons and a smoothed rest, with priors tuned on held-out thirds
+    "AUTOMFLES": _with_rest(
+        lambda p: smoothing.fit_smoothing(p, KEYS, [(False, False, rate, 0.0, 0.0) for rate in smoothing.LEVEL_RATES]),
+        lambda m: smoothing.paths(m, "steps", KEYS), smoothing.STATE, tuned=True,
+    ),
+    # values or their logarithms, several seasons of waves, and autoregressive errors
+    "AUTOTBATS": _with_rest(
+        lambda p: autoregression.fit_autoregression(p, KEYS), lambda m: autoregression.paths(m, "steps", KEYS), autoregression.STATE,
+        logarithms=(False, True),
+    ),
+    "LASTDAY": Forecaster("level double, sd double", _fit_last_day, _predict_level),
+}
+
+
+def fit_per_series(panel: DataFrame, model_type: str = "AUTOETS", forecaster: Forecaster | None = None) -> DataFrame:
+    """One model per (station, feature): ``(keys, model_type, status, error, n_obs, last_ts, state)``.
+
+    ``panel`` holds (site_id, feature, ts, y) with hourly values. ``forecaster`` may be any pair of functions; else
+    ``model_type`` names a built-in one. A series that can't be fitted has status 'failed', the reason, and no state.
     """
-    return models.mapInPandas(_predict_rows(horizon, level, forecaster, horizon_us, per_row_horizon), FORECAST_SCHEMA)
-
-
-# ---------------------------------------------------------------------------------------------
-# Backtests
-
-BACKTEST_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("model_type", T.StringType()),
-        T.StructField("params", T.StringType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("cutoff_ts", T.TimestampType()),
-        T.StructField("n_test", T.LongType()),
-        T.StructField("mae", T.DoubleType()),
-        T.StructField("mse", T.DoubleType()),
-        T.StructField("rmse", T.DoubleType()),
-        T.StructField("mape", T.DoubleType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def expanding_folds(n: int) -> list[tuple[int, int]]:
-    """(cutoff, horizon) pairs: h = max(1, n//3), max(1, n//h - 1) folds, cutoffs below 1 skipped."""
-    if n < 2:
-        return []
-    h = max(1, n // 3)
-    folds = max(1, n // h - 1)
-    out = []
-    for i in range(folds):
-        c = n - h - (folds - 1 - i) * h
-        if c >= 1:
-            out.append((c, h))
-    return out
-
-
-def _score_fold(f, t, y, m, c, h):
-    st = f.fit(t[:c], y[:c], m)
-    steps = np.arange(1, h + 1)
-    yhat, _, _ = f.predict(st, t[c : c + h], None, steps)
-    err = yhat - y[c : c + h]
-    nz = y[c : c + h] != 0
-    mape = float(np.mean(np.abs(err[nz] / y[c : c + h][nz])) * 100) if nz.any() else None
-    mse = float(np.mean(err**2))
-    return len(err), float(np.mean(np.abs(err))), mse, math.sqrt(mse), mape
-
-
-def _backtest_rows(model_type: str, grid: list[dict]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        site, feature = pdf["site_id"].iloc[0], pdf["feature"].iloc[0]
-        t, y, step = _series(pdf)
-        m = season_for_step(step * 1e6)
-        rows = []
-        for params in grid:
-            f = make_forecaster(model_type, **params)
-            for i, (c, h) in enumerate(expanding_folds(len(y))):
-                cutoff = pd.Timestamp(int(t[c] * 1e6), unit="us")
-                try:
-                    n, mae, mse, rmse, mape = _score_fold(f, t, y, m, c, h)
-                    rows.append((site, feature, model_type, json.dumps(params, sort_keys=True), i, cutoff, n, mae, mse, rmse, mape, None))
-                except Exception as exc:
-                    rows.append((site, feature, model_type, json.dumps(params, sort_keys=True), i, cutoff, h, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-        return pd.DataFrame(rows, columns=[x.name for x in BACKTEST_SCHEMA.fields])
-
-    return run
-
-
-def backtest(panel: DataFrame, model_type: str = "AUTOETS", params: dict | None = None) -> DataFrame:
-    """Refit on each expanding fold of every series; MAE, MSE, RMSE and MAPE per fold, null on failure."""
-    return panel.groupBy(*KEYS).applyInPandas(_backtest_rows(model_type, [params or {}]), BACKTEST_SCHEMA)
+    chosen = forecaster or FORECASTERS[model_type]
+    state = F.to_json(F.struct(*_fields(chosen.state)))
+    return chosen.fit(panel).select(
+        *KEYS, F.lit(model_type).alias("model_type"), "status", "error", "n_obs", "last_ts", F.when(F.col("status") == "ok", state).alias("state")
+    )
+
+
+def predict_steps(models: DataFrame, steps: Column, model_types: list[str], forecasters: dict[str, Forecaster] = FORECASTERS) -> DataFrame:
+    """``(keys, model_type, step, yhat, yhat_lower, yhat_upper)`` for the next ``steps`` hours of every fitted model."""
+    found = None
+    for model_type in model_types:
+        chosen = forecasters[model_type]
+        own = models.where((F.col("model_type") == model_type) & F.col("state").isNotNull()).withColumn("steps", steps.cast("int"))
+        known = own.select(*KEYS, "last_ts", "steps", F.from_json("state", chosen.state).alias("s")).select(*KEYS, "last_ts", "steps", "s.*")
+        out = chosen.predict(known)
+        if "logarithms" in _fields(chosen.state):
+            out = out.join(known.select(*KEYS, "logarithms"), KEYS)
+        else:
+            out = out.withColumn("logarithms", F.lit(False))
+        margin = F.lit(trend.Z80) * F.col("sd")
+
+        def shown(value: Column) -> Column:
+            return F.when(F.col("logarithms"), F.exp(F.least(value, F.lit(700.0)))).otherwise(value)
+
+        value = F.col("yhat")
+        out = out.select(
+            *KEYS, F.lit(model_type).alias("model_type"), "step", shown(value).alias("yhat"),
+            shown(value - margin).alias("yhat_lower"), shown(value + margin).alias("yhat_upper"),
+        )
+        found = out if found is None else found.unionByName(out)
+    return found
+
+
+def forecast(models: DataFrame, horizon: int = 24, model_types: list[str] | None = None) -> DataFrame:
+    """Point forecasts with 80% bounds for ``horizon`` hours past each model's last value."""
+    types = model_types or [r[0] for r in models.select("model_type").distinct().collect()]  # a handful of names
+    if not types:
+        types = ["LASTDAY"]
+    ahead = predict_steps(models, F.lit(horizon), types).join(models.select(*KEYS, "model_type", "last_ts"), [*KEYS, "model_type"])
+    ts = F.timestamp_micros(F.unix_micros("last_ts") + (F.col("step") + 1) * F.lit(HOUR_US))
+    return ahead.select(*KEYS, "model_type", ts.alias("ts"), "step", "yhat", "yhat_lower", "yhat_upper")

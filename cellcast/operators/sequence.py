@@ -1,39 +1,46 @@
-"""Sequence models on all stations' windows: data-parallel training, scoring, recursion, attribution.
-
-Training is federated averaging (McMahan et al. 2017): every epoch the current weights travel to
-the tasks, each task runs Adam over its shard of windows, and the driver averages the returned
-weight vectors weighted by window count. Only weight vectors (a few thousand numbers) cross the
-driver; windows stay in their partitions. Shards are a fixed hash of the window key, so results
-do not depend on how the input happened to be partitioned. The best epoch by validation loss is
-kept (early stopping with patience).
+"""Models of the next steps from windows of past rows, trained on all stations at once.
+
+Training, by Spark ML, adds up gradients over all partitions, so a task's memory does not grow with the data. The
+linear model feeds its own forecasts back by matrix algebra: one matrix takes a window to the next, and its powers,
+from repeated squaring, give every later step directly.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import asdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cellcast.functions.calendar import CALENDAR_COLUMNS, calendar_columns
-from cellcast.operators import recurrent
+from cellcast.functions.runs import weighted_score
 from cellcast.operators.blocks import with_positions
 from cellcast.operators.cleaning import fit_scaler, transform_scaler
-from cellcast.operators.recurrent import NetSpec
 from cellcast.operators.series import make_windows, resample, temporal_split
 from cellcast.schema import FEATURES
+from cellcast.session import materialize
+
+HOUR_US = 3_600_000_000
+#: Lengths of the calendar's cycles. Sine and cosine of a phase turn by the same angle at every step.
+CYCLES_US = {"day": 24 * HOUR_US, "week": 7 * 24 * HOUR_US, "year": int(365.25 * 24) * HOUR_US}
+PHASES = [f"{cycle}_{wave}" for cycle in CYCLES_US for wave in ("sin", "cos")]
+INPUTS = FEATURES + PHASES
 
-INPUTS = FEATURES + CALENDAR_COLUMNS
+
+def phase_columns(ts: Column) -> list[Column]:
+    angles = {cycle: 2 * math.pi * (F.unix_micros(ts) % length) / length for cycle, length in CYCLES_US.items()}
+    return [wave(angle).alias(f"{cycle}_{name}") for cycle, angle in angles.items() for name, wave in (("sin", F.sin), ("cos", F.cos))]
 
 
 def scaled_panel(clean: DataFrame, every_us: int = 3_600_000_000) -> tuple[DataFrame, DataFrame]:
     """Each station's binned series, imputed and min-max scaled with statistics of its first 80%.
 
-    Returns (rows with site_id, ts, split, features and calendar columns; the fitted scaler).
+    Returns (rows with site_id, ts, split, features and calendar phases; the fitted scaler).
     """
     binned = resample(clean.select("site_id", "ts", *FEATURES), every_us).where(F.col("n_rows") > 0)
     binned = binned.withColumnRenamed("bin_start", "ts").drop("n_rows")
@@ -46,7 +53,7 @@ def scaled_panel(clean: DataFrame, every_us: int = 3_600_000_000) -> tuple[DataF
     scaler = fit_scaler(filled.where(F.col("split") == "train"), "minmax", ["site_id"], FEATURES)
     scaled = transform_scaler(filled, scaler, ["site_id"], FEATURES)
     scaled = scaled.select(
-        "site_id", "ts", "split", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in FEATURES], *calendar_columns(F.col("ts"))
+        "site_id", "ts", "split", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in FEATURES], *phase_columns(F.col("ts"))
     )
     return scaled, scaler
 
@@ -60,7 +67,7 @@ def training_windows(
 ) -> tuple[DataFrame, DataFrame]:
     """Windows over each station's binned, train-imputed and train-min-max-scaled series.
 
-    Inputs are the eleven features plus calendar columns; a window is 'train' when its last
+    Inputs are the eleven features plus calendar phases; a window is 'train' when its last
     target row lies in the first 80% of the station's bins. Returns (windows, scaler).
     """
     scaled, scaler = scaled_panel(clean, every_us)
@@ -70,277 +77,168 @@ def training_windows(
     return out.select("site_id", "window_start", "target_start", "x", "y", F.coalesce("split", F.lit("test")).alias("split")), scaler
 
 
-def _arrays(pdf: pd.DataFrame, with_y: bool = True):
-    X = np.array([np.array([np.asarray(r, dtype=float) for r in w]) for w in pdf["x"]], dtype=float)
-    if not with_y:
-        return X, None
-    Y = np.array([np.concatenate([np.asarray(r, dtype=float) for r in w]) for w in pdf["y"]], dtype=float)
-    return X, Y
+@dataclass
+class WindowModel:
+    """Weights of each output, one row for each output step and target, over a window's numbers, and constants."""
 
+    weights: np.ndarray
+    constants: np.ndarray
+    input_len: int
+    targets: list[str]
 
-_SHARD_SCHEMA = T.StructType(
-    [T.StructField("n", T.LongType()), T.StructField("loss_sum", T.DoubleType()), T.StructField("theta", T.BinaryType())]
-)
 
+def _examples(windows: DataFrame, output: int) -> DataFrame:
+    return windows.select(array_to_vector(F.flatten("x")).alias("features"), F.flatten("y")[output].alias("label"), "split")
 
-def _local_epoch(spec: NetSpec, theta: bytes, batch_size: int, lr: float, optimizer: str, loss: str, seed: int, warmup: float):
-    def run(batches):
-        th = np.frombuffer(theta, dtype=np.float64).copy()
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["site_id", "window_start"])
-        X, Y = _arrays(pdf)
-        opt = recurrent.make_optimizer(optimizer, len(th), lr)
-        rng = np.random.default_rng(seed + int(pdf["__shard"].iloc[0]))
-        order = rng.permutation(len(X))
-        steps = math.ceil(len(X) / batch_size)
-        total = 0.0
-        for s in range(steps):
-            idx = order[s * batch_size : (s + 1) * batch_size]
-            value, grad = recurrent.loss_and_grad(spec, th, X[idx], Y[idx], loss)
-            scale = min(1.0, (s + 1) / max(1, warmup * steps)) if warmup else 1.0
-            th = opt.step(th, recurrent.clip_norm(grad, 1.0), lr * scale)
-            total += value * len(idx)
-        yield pd.DataFrame({"n": [len(X)], "loss_sum": [total], "theta": [th.astype(np.float64).tobytes()]})
 
-    return run
+def train_window_model(
+    windows: DataFrame, targets: list[str], penalties: tuple[float, ...] = (1e-6, 1e-4, 1e-2), iterations: int = 100
+) -> tuple[WindowModel, DataFrame]:
+    """(the linear model of least validation error, its training history).
 
+    Trains on windows of split 'train' and validates on the others. The history has one row for each output, penalty and
+    iteration: ``(output, penalty, iteration, loss, val_mse, best)``; the loss is the penalised one, relative to the
+    label's variance.
+    """
+    first = windows.select(F.size("x").alias("rows"), F.size(F.flatten("y")).alias("outputs")).first()
+    if first is None:
+        raise ValueError("no windows to train on")
+    history, chosen = [], []
+    for output in range(first["outputs"]):
+        train, rest = (_examples(windows, output).where(rule) for rule in ("split = 'train'", "split <> 'train'"))
+        fits = []
+        for penalty in penalties:
+            model = LinearRegression(maxIter=iterations, regParam=penalty, solver="l-bfgs").fit(train)
+            error = (F.col("prediction") - F.col("label")) ** 2
+            val_mse = model.transform(rest).agg(F.avg(error)).first()[0]
+            fits.append((math.inf if val_mse is None else val_mse, penalty, model))
+        best = min(fits, key=lambda fit: fit[:2])
+        chosen.append(best[2])
+        for val_mse, penalty, model in fits:
+            for i, loss in enumerate(model.summary.objectiveHistory):
+                history.append((output, penalty, i, float(loss), None if val_mse == math.inf else val_mse, penalty == best[1]))
+    weights, constants = np.array([m.coefficients.toArray() for m in chosen]), np.array([m.intercept for m in chosen])
+    schema = "output int, penalty double, iteration int, loss double, val_mse double, best boolean"
+    return WindowModel(weights, constants, first["rows"], targets), windows.sparkSession.createDataFrame(history, schema)
+
+
+def _errors(scored: DataFrame) -> DataFrame:
+    error = F.col("prediction") - F.col("label")
+    return scored.agg(F.sqrt(F.avg(error**2)).alias("test_rmse"), F.avg(F.abs(error)).alias("test_mae"), F.avg(error**2).alias("test_mse"))
+
+
+def train_sequence_models(windows: DataFrame, output: int = 0) -> DataFrame:
+    """One run for a linear model and one for boosted trees, with errors on the windows that are not trained on.
+
+    Trees stop early once a tenth of the training windows, by a hash of their start, no longer gain.
+    """
+    kept_back = (F.pmod(F.xxhash64("site_id", "window_start"), F.lit(10)) == 0).alias("kept_back")
+    rows = windows.select(array_to_vector(F.flatten("x")).alias("features"), F.flatten("y")[output].alias("label"), "split", kept_back)
+    rows = materialize(rows, "window-examples")
+    train, test = rows.where("split = 'train'"), rows.where("split <> 'train'")
+    trainers = {
+        "LINEAR": LinearRegression(maxIter=100, regParam=1e-4, solver="l-bfgs"),
+        "TREES": GBTRegressor(maxIter=20, maxDepth=4, stepSize=0.2, seed=7, validationIndicatorCol="kept_back"),
+    }
+    runs = None
+    for kind, trainer in trainers.items():
+        found = _errors(trainer.fit(train).transform(test)).select(
+            F.sha2(F.lit(f"{kind}|all stations"), 256).substr(1, 32).alias("run_id"), F.lit("seq-models").alias("experiment"),
+            F.lit(f"{kind.lower()}-all-stations").alias("run_name"), F.lit(kind).alias("model_type"), F.lit("FINISHED").alias("status"), "*",
+        )
+        runs = found if runs is None else runs.unionByName(found)
+    return runs.withColumn("score", weighted_score(F.col("test_rmse"), F.col("test_mae"), F.col("test_mse")))
+
+
+def score_windows(windows: DataFrame, model: WindowModel) -> DataFrame:
+    """Predictions from every observed window (each step sees real history), next to the actual targets."""
 
-_EVAL_SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType()), T.StructField("sae", T.DoubleType()), T.StructField("cells", T.LongType())])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yhat = np.stack(rows["x"].to_list()) @ model.weights.T + model.constants
+                yield rows.drop(columns="x").assign(yhat=list(yhat))
 
+    flat = windows.select("site_id", "window_start", "target_start", F.flatten("x").alias("x"), F.flatten("y").alias("y"))
+    return flat.mapInPandas(run, "site_id string, window_start timestamp, target_start timestamp, yhat array<double>, y array<double>")
 
-def _evaluate(spec: NetSpec, theta: bytes):
-    def run(batches):
-        th = np.frombuffer(theta, dtype=np.float64)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            X, Y = _arrays(pdf)
-            d = recurrent.predict(spec, th, X) - Y
-            yield pd.DataFrame({"n": [len(X)], "sse": [float(np.sum(d**2))], "sae": [float(np.sum(np.abs(d)))], "cells": [d.size]})
 
-    return run
+def next_window(model: WindowModel, step_us: int = HOUR_US) -> np.ndarray:
+    """The matrix that takes a window's numbers, followed by 1, to those of the window one step later.
 
+    The new row has the forecasts of the model's targets, the last values of all other features, and turned phases.
+    """
+    width, size = len(INPUTS), model.input_len * len(INPUTS)
+    matrix = np.zeros((size + 1, size + 1))
+    matrix[: size - width, width:size] = np.eye(size - width)
+    last = matrix[size - width : size]
+    last[: len(FEATURES), size - width : size - len(PHASES)] = np.eye(len(FEATURES))
+    for i, target in enumerate(model.targets):
+        last[INPUTS.index(target)] = np.r_[model.weights[i], model.constants[i]]
+    for i, length in enumerate(CYCLES_US.values()):
+        at, turn = len(FEATURES) + 2 * i, 2 * math.pi * step_us / length
+        column = size - width + at
+        last[at : at + 2, column : column + 2] = [[math.cos(turn), math.sin(turn)], [-math.sin(turn), math.cos(turn)]]
+    matrix[-1, -1] = 1
+    return matrix
+
+
+def steps_ahead(model: WindowModel, horizon: int, step_us: int = HOUR_US) -> np.ndarray:
+    """[horizon, targets, numbers of a window and 1]: every later step's forecast straight from a window.
+
+    Each squaring of the one-step matrix doubles the steps that are known.
+    """
+    power = next_window(model, step_us)
+    known = np.column_stack([model.weights[: len(model.targets)], model.constants[: len(model.targets)]])[None]
+    while len(known) < horizon:
+        known = np.concatenate([known, known @ power])
+        power = power @ power
+    return known[:horizon]
 
-def evaluate(windows: DataFrame, spec: NetSpec, theta: np.ndarray) -> dict:
-    """MSE, MAE and RMSE of a network over windows, summed inside the tasks."""
-    parts = windows.select("x", "y").mapInPandas(_evaluate(spec, theta.tobytes()), _EVAL_SCHEMA)
-    r = parts.agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("sae").alias("sae"), F.sum("cells").alias("cells")).first()
-    if not r["cells"]:
-        return {"n": 0, "mse": None, "mae": None, "rmse": None}
-    mse = r["sse"] / r["cells"]
-    return {"n": int(r["n"]), "mse": mse, "mae": r["sae"] / r["cells"], "rmse": math.sqrt(mse)}
 
+def forecast_recursive(scaled: DataFrame, model: WindowModel, horizon: int, step_us: int = HOUR_US) -> DataFrame:
+    """Forecast past each station's last bin as if predictions were fed back as inputs, step by step.
 
-def train_window_model(
-    windows: DataFrame,
-    cell: str = "GRU",
-    epochs: int = 3,
-    batch_size: int = 32,
-    lr: float = 1e-3,
-    optimizer: str = "adam",
-    loss: str = "mse",
-    hidden: int = 16,
-    layers: int = 1,
-    patience: int = 10,
-    shards: int = 8,
-    seed: int = 7,
-    warmup: float = 0.0,
-) -> tuple[NetSpec, np.ndarray, pd.DataFrame]:
-    """Train one network on all 'train' windows; validate on 'test' windows each epoch.
-
-    Returns the network spec, the best epoch's weights and the loss history
-    (epoch, train_loss, val_loss).
-    """
-    first = windows.select("x", "y").first()
-    if first is None:
-        raise ValueError("no windows to train on")
-    n_features = len(first["x"][0])
-    output_len = len(first["y"])
-    n_targets = len(first["y"][0])
-    spec = NetSpec(cell.upper(), n_features, hidden, layers, output_len, n_targets)
-    shard = F.pmod(F.xxhash64("site_id", "window_start"), F.lit(shards))
-    train = windows.where(F.col("split") == "train").withColumn("__shard", shard).repartition(shards, "__shard").checkpoint()
-    val = windows.where(F.col("split") == "test").checkpoint()
-    theta = spec.init(seed)
-    best = (math.inf, theta, -1)
-    history, misses = [], 0
-    for epoch in range(epochs):
-        parts = train.select("site_id", "window_start", "x", "y", "__shard").mapInPandas(
-            _local_epoch(spec, theta.tobytes(), batch_size, lr, optimizer, loss, seed + epoch, warmup), _SHARD_SCHEMA
-        ).collect()
-        n = sum(p["n"] for p in parts)
-        theta = sum(np.frombuffer(p["theta"], dtype=np.float64) * p["n"] for p in parts) / n
-        train_loss = sum(p["loss_sum"] for p in parts) / n
-        val_loss = evaluate(val, spec, theta)["mse"]
-        history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss})
-        score = val_loss if val_loss is not None else train_loss
-        if score <= best[0]:
-            best, misses = (score, theta.copy(), epoch), 0
-        else:
-            misses += 1
-            if misses >= patience:
-                break
-    return spec, best[1], pd.DataFrame(history)
-
-
-SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("target_start", T.TimestampType()),
-        T.StructField("yhat", T.ArrayType(T.DoubleType())),
-        T.StructField("y", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _score(spec: NetSpec, theta: bytes):
-    def run(batches):
-        th = np.frombuffer(theta, dtype=np.float64)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            X, Y = _arrays(pdf)
-            P = recurrent.predict(spec, th, X)
-            yield pd.DataFrame(
-                {"site_id": pdf["site_id"], "window_start": pdf["window_start"], "target_start": pdf["target_start"], "yhat": list(P), "y": list(Y)}
-            )
-
-    return run
-
-
-def score_windows(windows: DataFrame, spec: NetSpec, theta: np.ndarray) -> DataFrame:
-    """Predictions from every observed window (each step sees real history), next to the actual targets."""
-    return windows.select("site_id", "window_start", "target_start", "x", "y").mapInPandas(_score(spec, theta.tobytes()), SCORE_SCHEMA)
-
-
-RECURSIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("yhat", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _calendar_row(ts: pd.Timestamp) -> list[float]:
-    mod = ts.hour * 60 + ts.minute
-    dow = ts.weekday()
-    doy = ts.dayofyear
-    out = []
-    for v, period in ((mod, 1440.0), (dow, 7.0), (doy, 365.25)):
-        ang = 2 * math.pi * v / period
-        out += [math.sin(ang), math.cos(ang)]
-    return out
-
-
-def _recurse(spec: NetSpec, theta: bytes, horizon: int, target_idx: list[int], step_us: int, output_len: int):
-    def run(batches):
-        th = np.frombuffer(theta, dtype=np.float64)
-        for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                hist = np.array([np.asarray(v, dtype=float) for v in r.x])
-                last_ts = pd.Timestamp(r.last_ts)
-                k = 0
-                while k < horizon:
-                    pred = recurrent.predict(spec, th, hist[None, :, :])[0].reshape(output_len, len(target_idx))
-                    for j in range(output_len):
-                        if k >= horizon:
-                            break
-                        ts = last_ts + pd.Timedelta(microseconds=step_us * (k + 1))
-                        nxt = hist[-1].copy()
-                        nxt[target_idx] = pred[j]
-                        nxt[len(FEATURES):] = _calendar_row(ts)
-                        hist = np.vstack([hist[1:], nxt])
-                        rows.append((r.site_id, k, ts, pred[j].tolist()))
-                        k += 1
-            yield pd.DataFrame(rows, columns=["site_id", "step", "ts", "yhat"])
-
-    return run
-
-
-def forecast_recursive(
-    scaled_panel: DataFrame, spec: NetSpec, theta: np.ndarray, horizon: int, input_len: int, targets: list[str], step_us: int = 3_600_000_000
-) -> DataFrame:
-    """Forecast past each station's last bin, feeding predictions back as inputs.
-
-    Non-predicted features hold their last value and calendar columns are recomputed for each new
-    step. Rows are numbered per station with bounded time-block tasks, and only the last
-    ``input_len`` of each station go on to the per-station array.
+    Non-predicted features hold their last value and calendar phases move on. Rows are numbered per station with
+    bounded time-block tasks, and only the last ``input_len`` of each station go on to the per-station array.
+    Stations with fewer rows have no forecast.
     """
-    numbered = with_positions(scaled_panel, ["site_id"], "ts", position="__pos", with_count="__n")
-    last = numbered.where(F.col("__pos") > F.col("__n") - F.lit(input_len))
-    per_site = last.groupBy("site_id").agg(
-        F.max("ts").alias("last_ts"),
-        F.transform(F.array_sort(F.collect_list(F.struct("ts", F.array(*[F.col(c) for c in INPUTS]).alias("v")))), lambda s: s["v"]).alias("x"),
-    ).where(F.size("x") == input_len)
-    idx = [INPUTS.index(t) for t in targets]
-    return per_site.mapInPandas(_recurse(spec, theta.tobytes(), horizon, idx, step_us, spec.output_len), RECURSIVE_SCHEMA)
-
-
-ATTR_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("target", T.StringType()),
-        T.StructField("input_step", T.IntegerType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("attribution", T.DoubleType()),
-    ]
-)
-
-
-def _attribute(spec: NetSpec, theta: bytes, n_baselines: int, n_samples: int, seed: int, targets: list[str]):
-    def run(batches):
-        th = np.frombuffer(theta, dtype=np.float64)
-        out_index = (spec.output_len - 1) * spec.n_targets
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            X, _ = _arrays(pdf, with_y=False)
-            B, L, Fn = X.shape
-            rows = []
-            for t_i, target in enumerate(targets):
-                acc = np.zeros_like(X)
-                for s in range(n_samples):
-                    rng = np.random.default_rng([seed, s])
-                    base = rng.normal(0.0, 0.1, size=(n_baselines, L, Fn))[s % n_baselines]
-                    alpha = rng.uniform(0, 1, size=(B, 1, 1))
-                    point = base + alpha * (X - base)
-                    g = recurrent.input_gradients(spec, th, point, out_index + t_i)
-                    acc += (X - base) * g
-                acc /= n_samples
-                rows.append(
-                    pd.DataFrame(
-                        {
-                            "site_id": np.repeat(pdf["site_id"].to_numpy(), L * Fn),
-                            "window_start": np.repeat(pdf["window_start"].to_numpy(), L * Fn),
-                            "target": target,
-                            "input_step": np.tile(np.repeat(np.arange(L), Fn), B),
-                            "feature": np.tile(np.array(INPUTS[:Fn], dtype=object), B * L),
-                            "attribution": acc.reshape(-1),
-                        }
-                    )
-                )
-            yield pd.concat(rows, ignore_index=True)
-
-    return run
-
-
-def attribute_inputs(
-    windows: DataFrame, spec: NetSpec, theta: np.ndarray, targets: list[str], n_baselines: int = 10, n_samples: int = 50, seed: int = 11
-) -> DataFrame:
+    numbered = with_positions(scaled, ["site_id"], "ts", position="__pos", with_count="__n")
+    last = numbered.where(F.col("__pos") > F.col("__n") - F.lit(model.input_len))
+    rows = F.array_sort(F.collect_list(F.struct("ts", F.array(*[F.col(c) for c in INPUTS]).alias("v"))))
+    per_site = last.groupBy("site_id").agg(F.max("ts").alias("last_ts"), rows.alias("rows")).where(F.size("rows") == model.input_len)
+    ahead = steps_ahead(model, horizon, step_us)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for sites in batches:
+            if len(sites):
+                states = np.column_stack([np.stack(sites["x"].to_list()), np.ones(len(sites))])
+                yhat = np.einsum("htn,sn->sht", ahead, states).reshape(-1, len(model.targets))
+                step = np.tile(np.arange(horizon, dtype=np.int32), len(sites))
+                ts = np.repeat(sites["last_ts"].to_numpy(), horizon) + (step.astype(np.int64) + 1) * np.timedelta64(step_us, "us")
+                yield pd.DataFrame({"site_id": np.repeat(sites["site_id"].to_numpy(), horizon), "step": step, "ts": ts, "yhat": list(yhat)})
+
+    flat = per_site.select("site_id", "last_ts", F.flatten(F.transform("rows", lambda r: r["v"])).alias("x"))
+    return flat.mapInPandas(run, "site_id string, step int, ts timestamp, yhat array<double>")
+
+
+def attribute_inputs(windows: DataFrame, model: WindowModel, n_baselines: int = 10, seed: int = 11) -> DataFrame:
     """Expected-gradient attribution of each window's last output step to every input step and feature.
 
-    Baselines are normal with standard deviation 0.1, interpolation points uniform; both are seeded
-    so results are repeatable. Every window is attributed.
+    A linear model's gradient is its weights everywhere, so the expectation over the way from a baseline needs no
+    sampling. Baselines are normal with standard deviation 0.1 and repeatable. Every window is attributed.
     """
-    return windows.select("site_id", "window_start", "x").mapInPandas(
-        _attribute(spec, theta.tobytes(), n_baselines, n_samples, seed, targets), ATTR_SCHEMA
+    baseline = np.random.default_rng(seed).normal(0.0, 0.1, (n_baselines, model.weights.shape[1])).mean(axis=0)
+    found = None
+    for target, weights in zip(model.targets, model.weights[-len(model.targets) :]):
+        parts = F.array(*(F.struct(F.lit(float(w)).alias("w"), F.lit(float(b)).alias("b")) for w, b in zip(weights, baseline)))
+        value = F.zip_with(F.flatten("x"), parts, lambda x, part: (x - part["b"]) * part["w"])
+        own = windows.select("site_id", "window_start", F.lit(target).alias("target"), F.posexplode(value).alias("place", "attribution"))
+        found = own if found is None else found.unionByName(own)
+    width = len(INPUTS)
+    feature = F.get(F.array(*map(F.lit, INPUTS)), F.col("place") % width)
+    return found.select(
+        "site_id", "window_start", "target", F.floor(F.col("place") / width).cast("int").alias("input_step"), feature.alias("feature"), "attribution"
     )
 
 

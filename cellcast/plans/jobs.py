@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.calendar import add_time_features as _add_time_features
 from cellcast.operators import cleaning, evaluate, forecast, monitor, profile, registry, regressors, sequence, series, trend, upkeep
 from cellcast.plans.daily_champion import daily_champion_slice as _daily_champion_slice
-from cellcast.plans import eda, neural, preprocess, serve, statistical
+from cellcast.plans import eda, preprocess, serve, statistical
 from cellcast.plans.quality import readings_quality_report as _readings_quality_report
 from cellcast.schema import FEATURES
 from cellcast.session import materialize, state_path
@@ -520,8 +520,8 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential smoothing per station and feature on hourly bins (any forecaster plugs in)."""
-    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOETS")
+    """The mean of the last day as every series' forecaster, the one that others have to beat."""
+    return forecast.fit_per_series(_panel_once(spark, data_dir), "LASTDAY")
 
 
 def _panel_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,23 +534,28 @@ def fit_trend_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOARIMA")
+    """Autoregressions with orders chosen from lagged sums."""
+    return forecast.fit_per_series(_panel_once(spark, data_dir), "AUTOARIMA")
 
 
 def fit_ets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOETS")
+    """Exponential smoothing with error, trend and season forms chosen by criterion."""
+    return forecast.fit_per_series(_panel_once(spark, data_dir), "AUTOETS")
 
 
 def fit_theta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOTHETA")
+    """Smoothed theta lines with half the straight line's slope as drift."""
+    return forecast.fit_per_series(_panel_once(spark, data_dir), "AUTOTHETA")
 
 
 def fit_mfles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOMFLES")
+    """Tuned trend and seasons with a smoothed rest."""
+    return forecast.fit_per_series(_panel_once(spark, data_dir), "AUTOMFLES")
 
 
 def fit_tbats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_per_series(_panel(spark, data_dir), "AUTOTBATS")
+    """Values or logarithms, several seasons of waves, autoregressive errors."""
+    return forecast.fit_per_series(_panel_once(spark, data_dir), "AUTOTBATS")
 
 
 def forecast_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,45 +594,38 @@ def fit_statistical_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sequence models --------------------------------------------------------------------------
 
 
+TARGETS = ["down"]
+
+
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows, _scaler = sequence.training_windows(_clean_readings(spark, data_dir), 10, 1, neural.TARGETS)
-    return windows.checkpoint()
+    windows, _scaler = sequence.training_windows(_clean_readings(spark, data_dir), 10, 1, TARGETS)
+    return materialize(windows, "windows")
 
 
 def train_window_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss history of a GRU trained data-parallel on every station's windows (best epoch flagged)."""
-    windows = _windows(spark, data_dir)
-    spec, theta, hist = sequence.train_window_model(windows, "GRU", epochs=3)
-    best = int(hist.loc[hist["val_loss"].fillna(hist["train_loss"]).idxmin(), "epoch"])
-    return neural.history_frame(spark, "GRU", hist, best)
+    """Training history of the linear model of the next hour from ten hours of every station."""
+    return sequence.train_window_model(_windows(spark, data_dir), TARGETS)[1]
 
 
 def train_sequence_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs with test metrics for GRU and LSTM trained on all stations with early stopping."""
-    runs, _history, _nets = neural.train_sequence_models(spark, _windows(spark, data_dir), epochs=3)
-    return runs
+    """Runs with test metrics of two kinds of window models, trained on all stations."""
+    return sequence.train_sequence_models(_windows(spark, data_dir))
 
 
 def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = _windows(spark, data_dir)
-    spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=2)
-    return sequence.score_windows(windows, spec, theta)
+    return sequence.score_windows(windows, sequence.train_window_model(windows, TARGETS)[0])
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """24 hourly steps past each station's last bin from a GRU, fed back on its own predictions."""
-    clean = _clean_readings(spark, data_dir)
-    windows, _scaler = sequence.training_windows(clean, 10, 1, neural.TARGETS)
-    windows = windows.checkpoint()
-    spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=2)
-    panel, _ = sequence.scaled_panel(clean)
-    return sequence.forecast_recursive(panel, spec, theta, 24, 10, neural.TARGETS)
+    """24 hourly steps past each station's last bin, fed back on the model's own predictions."""
+    model, _ = sequence.train_window_model(_windows(spark, data_dir), TARGETS)
+    return sequence.forecast_recursive(sequence.scaled_panel(_clean_readings(spark, data_dir))[0], model, 24)
 
 
 def attribute_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = _windows(spark, data_dir)
-    spec, theta, _ = sequence.train_window_model(windows, "GRU", epochs=1)
-    return sequence.attribute_inputs(windows, spec, theta, neural.TARGETS, 10, 50)
+    return sequence.attribute_inputs(windows, sequence.train_window_model(windows, TARGETS)[0])
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,7 +660,4 @@ def score_on_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         base,
         ckpt,
     )
-    log = claims_stream.read_prediction_log(spark, base)
-    if log is None:
-        return spark.createDataFrame([], "batch_id bigint, run_id string, site_id string, identifier string, prediction_hash string")
-    return log
+    return claims_stream.read_prediction_log(spark, base)

@@ -1,74 +1,65 @@
 """Answer forecast requests in batch: validate, pick each station's champion, forecast, unscale, respond.
 
-Each accepted request is one small group: its own history (the column arrays it carries) and its
-horizon. The history is put into the station's stored units (min-max scaler of the clean
-readings), the champion's model type is fitted to it and forecast over the request's horizon,
-and the forecast is returned to original units. Neural champions are served by the smoothing
-model on request history, since their weights live in the training job, not in the request path.
+A request's own history is a short series. It is put into the station's stored units (min-max scaler of the clean
+readings), the champion's model type is fitted to it and forecast over the request's horizon, and the forecast is
+returned to original units. Champions whose weights live in the training job, such as networks, are served by
+smoothing; the status then says so.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellcast.functions.runs import STATISTICAL_MODEL_TYPES, model_type
 from cellcast.operators.cleaning import fit_scaler
 from cellcast.operators.evaluate import iso_time
-from cellcast.operators.forecasters import make_forecaster
+from cellcast.operators.forecast import KEYS, predict_steps
 from cellcast.operators.registry import resolve_model
+from cellcast.plans.statistical import fit_many
+from cellcast.session import materialize
 from cellcast.sources import requests as rq
 
 FALLBACK_MODEL = "AUTOETS"
+LAST_RESORT = "LASTDAY"
 
-_OUT = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("yhat", T.DoubleType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
 
+def forecast_histories(histories: DataFrame) -> DataFrame:
+    """``(request_id, k, yhat, served_by)`` from ``(request_id, ts, y, served_by, horizon)``.
 
-def _serve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rid = int(pdf["request_id"].iloc[0])
-    kind = pdf["model_type"].iloc[0]
-    kind = kind if kind in STATISTICAL_MODEL_TYPES else FALLBACK_MODEL
-    hist = pdf.dropna(subset=["ts"]).drop_duplicates("ts").sort_values("ts")
-    hist = hist[hist["y"].notna()]
-    horizon = json.loads(pdf["future"].iloc[0])
-    t = hist["ts"].astype("datetime64[us]").astype("int64").to_numpy() / 1e6
-    y = hist["y"].to_numpy(dtype=float)
-    fut = np.array(horizon, dtype=float) / 1e6
-    steps = np.arange(1, len(fut) + 1)
-    rows = []
-    for attempt in (kind, FALLBACK_MODEL, None):
-        try:
-            if attempt is None:
-                yhat = np.full(len(fut), y[-1] if len(y) else np.nan)
-            else:
-                f = make_forecaster(attempt)
-                step = float(np.median(np.diff(t))) if len(t) > 1 else 60.0
-                season = max(1, int(round(86400.0 / step))) if step < 86400 else 1
-                season = season if len(y) >= 2 * season + 2 else 1
-                st = f.fit(t, y, season)
-                yhat, _, _ = f.predict(st, fut, None, steps)
-            status = "ok" if attempt == kind else f"fallback:{attempt or 'last_value'}"
-            rows = [(rid, int(k), float(v), status) for k, v in zip(steps, yhat)]
-            break
-        except Exception:
-            continue
-    return pd.DataFrame(rows, columns=[f.name for f in _OUT.fields])
+    Values count as one step apart, whatever the request's step. Where the model can't be fitted, the mean of the latest
+    values is the forecast, and ``served_by`` says so.
+    """
+    rows = histories.where(F.col("ts").isNotNull() & (F.abs("y") < float("inf")))
+    rows = rows.groupBy("request_id", "ts", "served_by", "horizon").agg(F.first("y").alias("y"))
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy("ts"))  # a request's rows came in one message
+    series = materialize(
+        rows.select(
+            F.col("request_id").cast("string").alias("site_id"), F.lit("request").alias("feature"),
+            F.timestamp_seconds(place.cast("bigint") * 3600).alias("ts"), "y", "served_by", "horizon",
+        ),
+        "request-series",
+    )
+    kinds = sorted(r[0] for r in series.select("served_by").distinct().collect())  # names of model types
+    wanted = series.select(*KEYS, "served_by", "horizon").distinct()
+    found = None
+    for kind in dict.fromkeys([*kinds, LAST_RESORT]):
+        own = series if kind == LAST_RESORT else series.where(F.col("served_by") == kind)
+        models = fit_many(own.select(*KEYS, "ts", "y"), [kind]).join(wanted.select(*KEYS, "horizon"), KEYS)
+        ahead = predict_steps(models, F.col("horizon"), [kind])
+        found = ahead if found is None else found.unionByName(ahead)
+    best = found.groupBy(*KEYS, "step").agg(F.min_by(F.struct("yhat", "model_type"), F.col("model_type") == LAST_RESORT).alias("b"))
+    return best.select(
+        F.col("site_id").cast("bigint").alias("request_id"), (F.col("step") + 1).alias("k"), "b.yhat", F.col("b.model_type").alias("served_by")
+    )
 
 
 def serve_forecast_requests(requests: DataFrame, clean: DataFrame, current: DataFrame, runs: DataFrame) -> DataFrame:
-    """One JSON response per accepted request, with the serving run, its source and a status."""
+    """One JSON response per accepted request, with the serving run, its source and a status.
+
+    The status is 'ok' if the champion's own model type made the forecast, else 'fallback:' and the type that did. A request
+    without a length is for one step.
+    """
     accepted = rq.validate_requests(requests).where(F.col("status") == "accepted").select("request_id", "horizon")
     meta = requests.select("request_id", "site_id").join(accepted, "request_id")
     targets = rq.resolve_target(requests).select("request_id", "target")
@@ -101,25 +92,22 @@ def serve_forecast_requests(requests: DataFrame, clean: DataFrame, current: Data
         .withColumn("raw", F.col("cells")[F.col("target")].try_cast("double"))
         .withColumn("y", F.when(F.col("scale").isNull(), F.col("raw")).otherwise((F.col("raw") - F.col("center")) / F.col("scale")))
     )
-    future = rq.future_frame(requests).groupBy("request_id").agg(
-        F.to_json(F.array_sort(F.collect_list(F.unix_micros("ts")))).alias("future")
-    )
-    groups = hist.join(future, "request_id").select("request_id", "ts", "y", "model_type", "future")
-    fc = groups.groupBy("request_id").applyInPandas(_serve_group, _OUT)
-    horizon_ts = rq.future_frame(requests).select("request_id", "k", "ts")
+    served_by = F.when(F.col("model_type").isin(STATISTICAL_MODEL_TYPES), F.col("model_type")).otherwise(FALLBACK_MODEL)
+    fc = forecast_histories(hist.select("request_id", "ts", "y", served_by.alias("served_by"), "horizon"))
+    horizon_ts = rq.future_frame(requests, default_length=1).select("request_id", "k", "ts")
     out = (
-        fc.join(horizon_ts, ["request_id", "k"])
+        horizon_ts.join(fc, ["request_id", "k"], "left")
         .join(meta, "request_id")
         .join(scaler, ["site_id", "target"], "left")
         .withColumn("value", F.when(F.col("scale").isNull(), F.col("yhat")).otherwise(F.col("yhat") * F.col("scale") + F.col("center")))
     )
     point = F.concat(
         F.lit('{"ts":"'), iso_time(F.col("ts")), F.lit('",'),
-        F.expr("substring(to_json(map(target, CASE WHEN isnan(value) THEN NULL ELSE value END)), 2)"),
+        F.expr("substring(to_json(map(target, CASE WHEN isnan(value) THEN NULL ELSE value END), map('ignoreNullFields', 'false')), 2)"),
     )
     docs = out.withColumn("__p", point).groupBy("request_id", "site_id", "run_id", "source", "model_type").agg(
         F.array_sort(F.collect_list(F.struct("ts", "__p"))).alias("__pts"),
-        F.max(F.when(F.col("status") != "ok", F.col("status"))).alias("fallback"),
+        F.max(F.when(~F.col("served_by").eqNullSafe(F.col("model_type")), F.coalesce("served_by", F.lit("none")))).alias("fallback"),
     )
     return docs.select(
         "request_id",
@@ -127,6 +115,6 @@ def serve_forecast_requests(requests: DataFrame, clean: DataFrame, current: Data
         "run_id",
         "source",
         "model_type",
-        F.coalesce(F.col("fallback"), F.lit("ok")).alias("status"),
+        F.coalesce(F.concat(F.lit("fallback:"), F.col("fallback")), F.lit("ok")).alias("status"),
         F.concat(F.lit('{"forecast":['), F.concat_ws(",", F.col("__pts.__p")), F.lit("]}")).alias("response"),
     )

@@ -1,76 +1,45 @@
 """Train the statistical forecasters for every claimed dataset and record one run per model.
 
-Each claimed station's readings are resampled to hourly bins, split 80/20 in time, min-max
-scaled on the training part (so errors are comparable across features and with the sequence
-models), and every statistical model is fitted per (station, feature). Holdout errors are
-averaged over features into one run row per (claim, model type), shaped like the run registry.
+Each claimed station's readings are resampled to hourly bins and split 80/20 in time. Every statistical model is
+fitted per (station, feature) on the first part and forecasts the second. Errors are in units of the training
+part's range, so that they are comparable across features, and averaged over features into one run row per
+(claim, model type), shaped like the run registry.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellcast.functions.runs import STATISTICAL_MODEL_TYPES, weighted_score
-from cellcast.operators.forecast import KEYS, _series, season_for_step, series_panel
-from cellcast.operators.forecasters import make_forecaster
+from cellcast.operators.forecast import HOUR_US, KEYS, fit_per_series, predict_steps, series_panel
+from cellcast.operators.series import temporal_split
+from cellcast.session import materialize
 
-HOLDOUT_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("model_type", T.StringType()),
-        T.StructField("n_test", T.LongType()),
-        T.StructField("mse", T.DoubleType()),
-        T.StructField("mae", T.DoubleType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
 
+def fit_many(panel: DataFrame, model_types: list[str]) -> DataFrame:
+    """The models of several types in one table."""
+    return materialize(reduce(DataFrame.unionByName, (fit_per_series(panel, t) for t in model_types)), "models")
 
-def _holdout(model_types: list[str], train_share: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        site, feature = pdf["site_id"].iloc[0], pdf["feature"].iloc[0]
-        t, y, step = _series(pdf)
-        n = len(y)
-        cut = int(math.floor(n * train_share))
-        rows = []
-        if cut < 2 or cut >= n:
-            for m in model_types:
-                rows.append((site, feature, m, 0, None, None, "series too short"))
-            return pd.DataFrame(rows, columns=[f.name for f in HOLDOUT_SCHEMA.fields])
-        lo, hi = float(np.min(y[:cut])), float(np.max(y[:cut]))
-        scale = (hi - lo) or 1.0
-        ys = (y - lo) / scale
-        season = season_for_step(step * 1e6)
-        for m in model_types:
-            try:
-                f = make_forecaster(m)
-                st = f.fit(t[:cut], ys[:cut], season)
-                h = np.arange(1, n - cut + 1)
-                yhat, _, _ = f.predict(st, t[cut:], None, h)
-                err = yhat - ys[cut:]
-                rows.append((site, feature, m, len(err), float(np.mean(err**2)), float(np.mean(np.abs(err))), None))
-            except Exception as exc:
-                rows.append((site, feature, m, n - cut, None, None, f"{type(exc).__name__}: {exc}"))
-        return pd.DataFrame(rows, columns=[f.name for f in HOLDOUT_SCHEMA.fields])
 
-    return run
+def holdout_forecasts(panel: DataFrame, model_types: list[str], train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(models, forecasts): every model type fitted on the first part of each series, and its forecast of the rest.
 
-
-def holdout_errors(panel: DataFrame, model_types: list[str] = STATISTICAL_MODEL_TYPES, train_share: float = 0.8) -> DataFrame:
-    """Per (station, feature, model): holdout MSE and MAE in train-min-max units, or the fit error."""
-    return panel.groupBy(*KEYS).applyInPandas(_holdout(model_types, train_share), HOLDOUT_SCHEMA)
-
-
-def _run_id(*parts: str) -> str:
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:32]
+    Forecasts are ``(site_id, feature, model_type, ts, step, yhat, y, scale)``; ``scale`` is the training part's range.
+    """
+    split = materialize(temporal_split(panel, train_share, KEYS), "split-panel")
+    train, test = (split.where(F.col("split") == part).select(*KEYS, "ts", "y") for part in ("train", "test"))
+    spread = F.max("y") - F.min("y")
+    ranges = train.groupBy(*KEYS).agg(F.max("ts").alias("trained_to"), F.when(spread > 0, spread).otherwise(1.0).alias("scale"))
+    step = F.floor((F.unix_micros("ts") - F.unix_micros("trained_to")) / F.lit(HOUR_US)) - 1
+    test = test.join(ranges, KEYS).withColumn("step", step.cast("int"))
+    models = fit_many(train, model_types)
+    horizons = test.groupBy(*KEYS).agg((F.max("step") + 1).alias("horizon"))
+    ahead = predict_steps(models.join(horizons, KEYS), F.col("horizon"), model_types)
+    found = test.join(ahead.select(*KEYS, "model_type", "step", "yhat"), [*KEYS, "step"])
+    return models, found.select(*KEYS, "model_type", "ts", "step", "yhat", "y", "scale")
 
 
 def fit_statistical_models(clean: DataFrame, claims: DataFrame, model_types: list[str] = STATISTICAL_MODEL_TYPES) -> DataFrame:
@@ -80,14 +49,12 @@ def fit_statistical_models(clean: DataFrame, claims: DataFrame, model_types: lis
     that did fit). The run id is a stable hash of station, recipe and model type.
     """
     wanted = claims.select(F.col("identifier").alias("site_id"), "config_hash").where(F.col("site_id").isNotNull()).distinct()
-    sites = wanted.select("site_id").distinct()
-    panel = series_panel(clean.join(sites, "site_id", "left_semi"))
-    errors = holdout_errors(panel, model_types)
-    per_model = errors.groupBy("site_id", "model_type").agg(
-        F.avg("mse").alias("test_mse"),
-        F.avg("mae").alias("test_mae"),
-        F.max(F.col("error").isNotNull().cast("int")).alias("__failed"),
-        F.first("error", ignorenulls=True).alias("error"),
+    panel = series_panel(clean.join(wanted.select("site_id").distinct(), "site_id", "left_semi"))
+    models, forecasts = holdout_forecasts(panel, model_types)
+    error = (F.col("yhat") - F.col("y")) / F.col("scale")
+    errors = forecasts.groupBy(*KEYS, "model_type").agg(F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"))
+    per_model = models.join(errors, [*KEYS, "model_type"], "left").groupBy("site_id", "model_type").agg(
+        F.avg("mse").alias("test_mse"), F.avg("mae").alias("test_mae"), F.max("error").alias("error")
     )
     runs = per_model.join(wanted, "site_id")
     run_id = F.sha2(F.concat_ws("|", "site_id", "config_hash", "model_type"), 256).substr(1, 32)
@@ -98,7 +65,7 @@ def fit_statistical_models(clean: DataFrame, claims: DataFrame, model_types: lis
         "site_id",
         "config_hash",
         "model_type",
-        F.when(F.col("__failed") == 1, "FAILED").otherwise("FINISHED").alias("status"),
+        F.when(F.col("error").isNotNull(), "FAILED").otherwise("FINISHED").alias("status"),
         F.sqrt("test_mse").alias("test_rmse"),
         "test_mae",
         "test_mse",
@@ -106,53 +73,3 @@ def fit_statistical_models(clean: DataFrame, claims: DataFrame, model_types: lis
         F.create_map(F.lit("model_type"), F.col("model_type")).alias("params"),
         "error",
     )
-
-
-FORECAST_ROWS = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("model_type", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("yhat", T.DoubleType()),
-    ]
-)
-
-
-def _holdout_forecast(train_share: float, fallback: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        site, feature = pdf["site_id"].iloc[0], pdf["feature"].iloc[0]
-        run_id, kind = pdf["run_id"].iloc[0], pdf["model_type"].iloc[0]
-        t, y, step = _series(pdf)
-        n = len(y)
-        cut = int(math.floor(n * train_share))
-        if cut < 3 or cut >= n:
-            return pd.DataFrame([], columns=[f.name for f in FORECAST_ROWS.fields])
-        kind_used = kind if kind in STATISTICAL_MODEL_TYPES else fallback
-        season = season_for_step(step * 1e6)
-        for attempt in (kind_used, fallback):
-            try:
-                f = make_forecaster(attempt)
-                st = f.fit(t[:cut], y[:cut], season)
-                yhat, _, _ = f.predict(st, t[cut:], None, np.arange(1, n - cut + 1))
-                break
-            except Exception:
-                yhat = np.full(n - cut, y[cut - 1])
-        ts = pd.to_datetime((t[cut:] * 1e6).astype("int64"), unit="us")
-        return pd.DataFrame(
-            {"site_id": site, "feature": feature, "run_id": run_id, "model_type": kind, "ts": ts, "step": np.arange(n - cut), "yhat": yhat}
-        )
-
-    return run
-
-
-def holdout_forecasts(panel: DataFrame, serving: DataFrame, train_share: float = 0.8, fallback: str = "AUTOETS") -> DataFrame:
-    """Forecast each station's last 20% of bins with its serving model type (neural types fall back to ``fallback``).
-
-    ``serving`` holds (site_id, run_id, model_type); the result is shaped like stored forecasts
-    without batch and issue columns.
-    """
-    groups = panel.join(serving.select("site_id", "run_id", "model_type"), "site_id")
-    return groups.groupBy(*KEYS).applyInPandas(_holdout_forecast(train_share, fallback), FORECAST_ROWS)

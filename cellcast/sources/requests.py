@@ -78,7 +78,7 @@ def _parse_one(body: str | None) -> dict:
     out["index_col"] = _text(idx) if isinstance(idx, str) and not isinstance(idx, _Number) else None
     h = doc.get("inference_length")
     out["has_horizon"] = "inference_length" in doc
-    if isinstance(h, _Number) and h.lstrip("-").isdigit():
+    if isinstance(h, _Number) and h.lstrip("-").isdigit() and len(h) <= 20:  # more digits can't fit 64 bits
         value = int(h)
         out["horizon"] = value if -(2**63) <= value < 2**63 else None
     data = doc.get("data")
@@ -90,6 +90,8 @@ def _parse_one(body: str | None) -> dict:
         keys.append(_text(k))
         cols.append(list(texts))
         kinds.append(list(ks))
+    if len(set(keys)) < len(keys):  # keys that differ only in broken characters can't be told apart
+        return out
     out.update(ok=True, keys=keys, cols=cols, kinds=kinds)
     return out
 
@@ -223,15 +225,19 @@ def resolve_target(requests: DataFrame, required: list[str] = FEATURES) -> DataF
     return p.select("request_id", target.alias("target"), (target != "value").alias("renamed"))
 
 
-def future_frame(requests: DataFrame, start: int | None = None, required: list[str] = FEATURES) -> DataFrame:
+def future_frame(
+    requests: DataFrame, start: int | None = None, required: list[str] = FEATURES, default_length: int | None = None
+) -> DataFrame:
     """Horizon timestamps for each accepted request with a length, at its modal step, plus calendar columns.
 
+    A request without a length has no horizon, or one of ``default_length``.
+
     step is the most frequent gap between consecutive distinct sorted times (smallest on ties).
     Without ``start`` the horizon begins one step after the latest time; with it, at sorted row ``start``.
     """
-    accepted = validate_requests(requests, required).where(
-        (F.col("status") == "accepted") & F.col("horizon").isNotNull()
-    ).select("request_id", "horizon")
+    length = F.coalesce("horizon", F.lit(default_length).cast("int"))
+    accepted = validate_requests(requests, required).where((F.col("status") == "accepted") & length.isNotNull())
+    accepted = accepted.select("request_id", length.alias("horizon"))
     times = normalize_timestamps(requests).join(accepted, "request_id")
     distinct = times.select("request_id", "ts").distinct()
     w = Window.partitionBy("request_id").orderBy("ts")
