@@ -173,8 +173,8 @@ def fit_language(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langua
         labelled.where(place < share[F.col("lang")])
         .select(prepared(F.col("text")).alias("text"), "lang", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("kept_back"))
         .mapInPandas(as_examples, "lang string, kept_back boolean, buckets binary, shares binary")
-        .orderBy("lang", F.xxhash64("buckets", "shares"))
         .toPandas()
+        .sort_values(["lang", "buckets", "shares"], ignore_index=True)  # the same order on every run
     )
     number = {lang: k for k, lang in enumerate(languages)}
     examples = [

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.llm.texts import fit_logistic, logistic, text_groups
+from cellcast.session import materialize
 
 #: Labelled documents that the field is fitted on, the first by a hash of their ids.
 TRAINING_DOCUMENTS = 6000
-#: A text of more lines than this is not taken into the training sample.
-TRAINING_LINES = 5000
+#: Lines of all of them together. Documents that would pass this are left out of the sample.
+TRAINING_LINES = 400_000
 STEPS = 150
 RATE = 0.1
 PENALTY = 1e-4
@@ -165,36 +166,36 @@ def fit_field(lines: Lines, labels: np.ndarray) -> QualityModel:
     return model
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit on at most ``limit`` labelled documents.
+def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, lines: int = TRAINING_LINES) -> QualityModel:
+    """Fit on at most ``limit`` labelled documents of ``lines`` lines in all.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and a 0/1 label; rows with a null in either are
     not used. Without both labels the model scores every text by the share of label 1, or 0.5.
     """
-    sample = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    texts = documents.where("text is not null").select("doc_id", "text")
+    known = labels.where("doc_id is not null and label is not null").join(texts.select("doc_id").distinct().hint("merge"), "doc_id")
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
     @F.arrow_udf("struct<features: binary, lengths: binary, lines: int>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
             for text in texts.to_pylist():
-                if text.count(b"\n") < TRAINING_LINES:
-                    own = describe_lines([text])
-                    row = own.features.astype(np.float32).tobytes(), own.lengths.tobytes(), int(own.counts[0])
-                else:
-                    row = None, None, 0
+                own = describe_lines([text])
+                row = own.features.astype(np.float32).tobytes(), own.lengths.tobytes(), int(own.counts[0])
                 rows.append(dict(zip(("features", "lengths", "lines"), row, strict=True)))
             yield pa.array(rows, pa.struct([("features", pa.binary()), ("lengths", pa.binary()), ("lines", pa.int32())]))
 
-    lines = describe.asNondeterministic()(F.col("text").cast("binary")).alias("l")
-    rows = (
-        documents.where("text is not null")
-        .join(F.broadcast(sample), "doc_id")  # at most ``limit`` pairs of an id and a label
-        .select("doc_id", "label", lines)
-        .where("l.lines > 0")
-        .orderBy("doc_id")
-        .collect()
-    )
+    described = describe.asNondeterministic()(F.col("text").cast("binary")).alias("l")
+    described = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", described)  # at most ``limit`` ids and labels
+    examples = materialize(described.withColumn("row", F.monotonically_increasing_id()), "quality-examples")
+    chosen, taken = [], 0
+    for row in examples.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "row").select("row", "l.lines").collect():
+        if taken + row["lines"] <= lines:
+            chosen.append((row["row"],))
+            taken += row["lines"]
+    wanted = documents.sparkSession.createDataFrame(chosen, "row bigint")
+    rows = examples.join(F.broadcast(wanted), "row").orderBy("doc_id", "label", "row").collect()
     if not rows:
         return QualityModel(0.5)
     features = np.concatenate([np.frombuffer(r["l"]["features"], np.float32) for r in rows])

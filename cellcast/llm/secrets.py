@@ -9,7 +9,9 @@ the documents themselves, and the more documents hold one, the cheaper it is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -122,10 +124,12 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     if "=" in text or ":" in text:
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        known = list(spans)
+        known = sorted((s, e) for s, _, e in spans)
+        starts, reach = [s for s, _ in known], list(accumulate((e for _, e in known), max))
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(s <= start and end <= e for s, _, e in known) and guess_bits(text[start:end], SECRET_BITS) >= SECRET_BITS:
+            before = bisect_right(starts, start)  # known spans that start no later; the furthest may cover the value
+            if not (before and reach[before - 1] >= end) and guess_bits(text[start:end], SECRET_BITS) >= SECRET_BITS:
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -161,7 +165,7 @@ def ordinary_values(guesses: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("word", F.log2(F.lit(total) / F.col("count"))))).alias("words"))
     )
 
-    @F.udf("boolean")
+    @F.udf("boolean", useArrow=True)
     def cheap(value, words):
         return guess_bits(value, SECRET_BITS, words) < SECRET_BITS
 

@@ -71,11 +71,11 @@ def within(prints: np.ndarray, planes: np.ndarray, radius: int) -> np.ndarray:
     """[prints, words]: bits set for the plane's fingerprints within ``radius`` (under 8) of each print.
 
     ``ones``, ``twos`` and ``fours`` are the bits of a counter for every pair; two differing planes at
-    a time go through a carry-save adder. ``far`` holds pairs whose count passed the radius; once all
-    have, the rest of the planes is skipped.
+    a time go through a carry-save adder. ``far`` holds pairs whose count passed the radius. A block of 64 is
+    abandoned once all its pairs have; the rest of the planes is only read for the others.
     """
     own = np.where(prints[None, :] >> np.arange(64, dtype=np.uint64)[:, None] & np.uint64(1), ALL, np.uint64(0))
-    shape = (len(prints), planes.shape[1])
+    shape, width, blocks = (len(prints), planes.shape[1]), planes.shape[1], np.arange(planes.shape[1])
     ones, twos, fours, far = (np.zeros(shape, np.uint64) for _ in range(4))
     limit = [ALL if radius >> k & 1 else np.uint64(0) for k in range(3)]
     for p in range(0, 64, 2):
@@ -94,9 +94,16 @@ def within(prints: np.ndarray, planes: np.ndarray, radius: int) -> np.ndarray:
                 more |= same & bit & ~want
                 same &= ~(bit ^ want)
             far |= more
-            if (far == ALL).all():
-                break
-    return ~far
+            near = (far != ALL).any(axis=0)
+            if not near.all():
+                blocks, planes = blocks[near], planes[:, near]
+                ones, twos, fours, far = (counter[:, near] for counter in (ones, twos, fours, far))
+                shape = far.shape
+                if not len(blocks):
+                    break
+    found = np.zeros((len(prints), width), np.uint64)
+    found[:, blocks] = ~far
+    return found
 
 
 def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:

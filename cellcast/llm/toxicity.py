@@ -147,7 +147,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, curve_documents: int =
     if not tables.sum(axis=(1, 2)).all():
         return ToxicityModel(float(tables[1].any()) if len(counted) else 0.5)
     others = [log_ratios(tables[1, 1 - half], tables[0, 1 - half]) for half in (0, 1)]
-    sample = labels.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(curve_documents)
+    known_ids = texts.select("doc_id").distinct()  # labels without a document would take up places in the sample
+    sample = labels.join(known_ids.hint("merge"), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(curve_documents)
 
     def describe_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

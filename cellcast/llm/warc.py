@@ -34,6 +34,10 @@ RECORDS = (
 )
 
 
+#: Ranges beyond this number share tasks.
+MOST_TASKS = 100_000
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path and the path inside it; Hadoop's names for S3 are understood too."""
     if "://" not in path and not path.startswith("file:"):
@@ -91,7 +95,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         .select("digest", "first")
     )
     revisits = F.when(F.col("page_id") != F.col("first"), F.col("first"))
-    rows = rows.join(firsts, "digest", "left").select(
+    # short payloads are in no group, so they needn't meet those equal to them
+    short = F.concat(F.lit("short "), F.xxhash64("page_id", "url").cast("string"))
+    rows = rows.withColumn("group", F.when(F.octet_length("payload") >= LEAST_SHARED_BYTES, F.col("digest")).otherwise(short))
+    rows = rows.join(firsts.withColumnRenamed("digest", "group"), "group", "left").select(
         "page_id", "url", "digest", revisits.alias("first"), "payload"
     )
 
@@ -122,7 +129,7 @@ def members(file, start: int, end: int) -> Iterator[bytes]:
     A candidate that doesn't inflate, isn't a record or is cut off by the end of the file is passed over.
     """
     file.seek(start)
-    data = file.read(end - start + len(MAGIC) - 1)
+    data = bytearray(file.read(end - start + len(MAGIC) - 1))
     at = data.find(MAGIC)
     while 0 <= at < end - start:
         inflate, out, fed = zlib.decompressobj(31), [], at
@@ -181,7 +188,9 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = files.where("length > 0").select("path", "length", starts.alias("start"))
-    ranges = ranges.repartition(F.col("path"), F.col("start"))
+    # a count of its own, since the table of ranges is so small that adaptive execution would read it in one task
+    count = ranges.count()
+    ranges = ranges.repartition(min(max(count, 1), MOST_TASKS), F.col("path"), F.col("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORDS.split(", ")]

@@ -41,7 +41,7 @@ TOKEN = re.compile(
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""(?<![\w:.-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 VOID = set("area base col embed img input link meta param source track wbr".split())
 INLINE = set(
@@ -70,6 +70,16 @@ SITE_WORDS = set(
     "complementary contentinfo".split()
 )
 ARTICLE_WORDS = set("article articlebody main story post entry content".split())
+#: Those that also count inside an article, and the elements that they count on there. Headings, paragraphs and
+#: marked-up words of an article are its text, whatever they are called.
+INNER_SITE_WORDS = SITE_WORDS - set("discussion copyright search social notice notification alert disclaimer rail reply replies".split())
+CONTAINERS = set("div section ul ol dl table nav".split())
+#: Words of an id that say nothing about what the element is for.
+PLAIN_ID_WORDS = set("area body box container form inner list outer section thread wrap wrapper".split())
+#: Blocks in blocks that a page is read with. Deeper ones count as part of the block around them, unless their tag
+#: sets them apart.
+DEEPEST = 60
+SET_APART = {"article", "main", "header"}
 HEADINGS = {"h1", "h2"}
 
 
@@ -109,6 +119,7 @@ class Block:
     key: str
     content: list[str | Block] = field(default_factory=list)
     linked: int = 0
+    depth: int = 0
 
     @property
     def kind(self) -> str:
@@ -119,10 +130,18 @@ class Block:
 
 @lru_cache(maxsize=50_000)
 def element_key(tag: str, attributes: str) -> str:
-    """The tag and the words of its class, id, role and itemprop, without numbers."""
-    values = " ".join(m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes))
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower())
-    return " ".join([tag, *sorted(set(words))])
+    """The tag and the words of its class, id, role and itemprop that tell what it is for.
+
+    Other words, such as those of a page's title in an id, would make a new kind of element of every page. An id
+    only counts if it says nothing else: ``related-work`` isn't ``related``.
+    """
+    known = set()
+    for m in ATTRIBUTE.finditer(attributes):
+        value = re.sub(r"([a-z])([A-Z])", r"\1 \2", m[2] or m[3] or m[4] or "").lower()
+        words = set(re.findall(r"[a-z]+", value))
+        if m[1].lower() != "id" or words <= SITE_WORDS | ARTICLE_WORDS | PLAIN_ID_WORDS:
+            known |= words & (SITE_WORDS | ARTICLE_WORDS)
+    return " ".join([tag, *sorted(known)])
 
 
 def parse_page(html: str) -> Block:
@@ -148,13 +167,14 @@ def parse_page(html: str) -> Block:
             if token[2]:
                 if open_blocks[-1][0] == tag:
                     open_blocks.pop()
-            elif not SITE_WORDS.isdisjoint((key := element_key(tag, token[4])).split(" ")[1:]):
-                block = Block(key)
+            elif not SITE_WORDS.isdisjoint((key := element_key(tag, token[4])).split(" ")[1:]) and open_blocks[-1][1].depth < DEEPEST:
+                block = Block(key, depth=open_blocks[-1][1].depth + 1)
                 open_blocks[-1][1].content.append(block)
                 open_blocks.append((tag, block))
         elif token[2]:
             for depth in range(len(open_blocks) - 1, 0, -1):
                 if open_blocks[depth][0] == tag:
+                    open_blocks[depth][1].content.append("\n")
                     del open_blocks[depth:]
                     break
             links = 0
@@ -163,8 +183,12 @@ def parse_page(html: str) -> Block:
                 open_blocks[-1][0] in ("p", *INLINE) or tag in ENDS_AT.get(open_blocks[-1][0], ())
             ):
                 open_blocks.pop()
-            block = Block(element_key(tag, token[4]))
-            open_blocks[-1][1].content.append(block)
+            block = open_blocks[-1][1]
+            if block.depth < DEEPEST or (tag in SITE_TAGS | SET_APART and block.depth < 2 * DEEPEST):
+                block = Block(element_key(tag, token[4]), depth=block.depth + 1)
+                open_blocks[-1][1].content.append(block)
+            else:
+                block.content.append("\n")
             open_blocks.append((tag, block))
             links = 0
     return root
@@ -271,6 +295,15 @@ def is_site(part: Part, whole: int, pages: int) -> bool:
     return size * 2 < whole and not (named and size * 2 * pages >= whole * part.pages)
 
 
+def is_site_inside(part: Part) -> bool:
+    """Whether an element within an article is part of the site."""
+    if part.tag in SITE_TAGS:
+        return True
+    if part.tag == "header":
+        return not holds(part, HEADINGS)
+    return part.tag in CONTAINERS and not INNER_SITE_WORDS.isdisjoint(part.words)
+
+
 def find_articles(root: Part) -> list[Part]:
     """The elements that can hold the article, the best first: named ones, else the smallest with nearly all text."""
     whole = total(root, "size")
@@ -302,7 +335,6 @@ def reading_rules(root: Part) -> list:
 
     A verdict from 1 on starts the article if the page has none with a smaller one, 0 leaves it, null goes on as above.
     """
-    whole = total(root, "size")
     ranks = {id(part): rank for rank, part in enumerate(find_articles(root), 1)}
 
     def rules(part: Part, article: Part | None, varied: bool) -> list:
@@ -310,10 +342,8 @@ def reading_rules(root: Part) -> list:
         if verdict:
             article, varied = part, open_size(part) * 2 > total(part, "size") and part.pages >= SITE_TEXT_PAGES
         elif article and part is not root:
-            size, linked = total(part, "size"), total(part, "linked")
-            fixed = varied and size > 0 and not part.optional and part.pages == article.pages and open_size(part) == 0
-            lists = part.tag in ("ul", "ol", "div", "section") and linked * 5 > size * 4 > 0
-            if is_site(part, whole, root.pages) or fixed or lists:
+            fixed = varied and total(part, "size") > 0 and not part.optional and part.pages == article.pages and open_size(part) == 0
+            if is_site_inside(part) or fixed:
                 verdict = 0
         return [part.key, verdict, [rules(p, article, varied) for p in part.parts]]
 

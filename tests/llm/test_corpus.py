@@ -207,3 +207,58 @@ def test_results_do_not_depend_on_partitions(spark):
         for n in (1, 6)
     )
     assert one == many
+
+
+def test_article_text_is_kept_whatever_it_is_called(spark):
+    """Made-up pages whose article holds elements with names that sites also use for their own parts."""
+    inner = [
+        '<h2 id="related-work">Related work</h2>', '<p class="search">On search.</p>', '<div class="discussion">We discuss.</div>',
+        '<section id="copyright">On copyright.</section>', '<p>A <span class="social">social</span> word.</p>', '<p data-id="share">We share.</p>',
+        '<ul><li><a href="/a">First source</a></li><li><a href="/b">Second source</a></li></ul>',
+    ]
+    kept = "Related work On search. We discuss. On copyright. A social word. We share. First source Second source"
+    dropped = '<div class="share-buttons">Share</div><div id="comments"><p>A reader writes.</p></div><aside>More</aside>'
+    rows = [(i, f"https://h.example/{i}", f"<nav>menu</nav><article><h1>Title {i}</h1>{''.join(inner)}<p>End {i}.</p>{dropped}</article>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["main_text"] for r in wrappers.main_text(pages).collect()}
+    assert found == {i: f"Title {i} {kept} End {i}." for i in range(4)}
+
+
+def test_deeply_nested_pages_are_read(spark):
+    text = "<nav>menu</nav><p>deep text</p>"
+    rows = [(0, "<div>" * 700 + text + "</div>" * 700 + "<p>after</p>"), (1, "<div>" * 3000 + f"<article>{text}</article>"), (2, "<b class=ad>" * 3000 + "x")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["main_text"] for r in wrappers.main_text(pages).collect()}
+    assert found[0] == "deep text after" and found[1] == "deep text" and len(found) == 3
+
+
+def test_templates_stay_small_where_pages_have_their_own_ids():
+    template = None
+    for i in range(200):
+        name = f"{chr(97 + i % 26)}{chr(97 + i // 26)}title"
+        page = wrappers.as_template(wrappers.parse_page(f'<article id="post-{name}" class="tag-{name}"><h1>{i}</h1><p>text {i}</p></article>'))
+        template = page if template is None else wrappers.merge_parts(template, page)
+    assert len(template.parts) == 1
+
+
+def test_ranges_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(i, None, f"{i} " * 3000) for i in range(60)], "page_id bigint, url string, html string")
+    files = warc.write_archives(pages, state_path(spark, "warc-tasks"))
+    read = warc.read_archives(files, range_bytes=500)
+    assert read.count() == 60 and read.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_far_blocks_are_abandoned():
+    rng = np.random.default_rng(7)
+    prints = rng.integers(0, 1 << 63, 1024, dtype=np.uint64)
+    planes, read = simhash.bit_planes(prints), []
+
+    class Counting(np.ndarray):
+        def __getitem__(self, key):
+            if isinstance(key, (int, np.integer)):
+                read.append(self.shape[1])
+            return super().__getitem__(key)
+
+    near = simhash.within(prints[:64], planes.view(Counting), 4)
+    assert (near == simhash.within(prints[:64], planes, 4)).all()
+    assert read[0] == 16 and read[-1] == 1  # only the block that holds the fingerprints themselves is read to the end

@@ -239,3 +239,29 @@ def test_models_without_labels(spark):
     for fit, score in ((quality.fit_quality, quality.quality_score), (toxicity.fit_toxicity, toxicity.toxicity_score)):
         model = fit(docs.select("doc_id", "text"), none)
         assert [r[0] for r in docs.select(score(model, F.col("text"))).collect()] == [0.5, 0.5]
+
+
+def test_many_credentials_in_one_text_take_time_in_proportion():
+    """Made-up lines of credentials; doubling them must not take four times as long."""
+    import time
+
+    def seconds(lines):
+        text = "\n".join(f"password = value-{i:08d} and auth: 'x9$Lq!v2#{i:08d}'" for i in range(lines))
+        start = time.perf_counter()
+        assert len(secrets.find_spans(text)) >= lines
+        return time.perf_counter() - start
+
+    seconds(500)
+    assert seconds(16_000) < 6 * seconds(4_000) + 0.5
+
+
+def test_labels_without_documents_take_no_place_in_the_sample(spark):
+    good, bad = "A calm and plain sentence about rivers.\n" * 3, "BUY!!! NOW!!! $$$ 999 !!!\n" * 3
+    texts = documents(spark, [good, bad] * 10)
+    labels = spark.range(20_000).selectExpr("id as doc_id", "int(1 - id % 2) as label")
+    model = quality.fit_quality(texts, labels, limit=50)
+    scores = [r[0] for r in texts.orderBy("doc_id").select(quality.quality_score(model, F.col("text"))).collect()]
+    assert min(scores[::2]) > 0.5 > max(scores[1::2])
+    assert quality.fit_quality(texts, labels.where("doc_id > 100")).score([b"x"])[0] == 0.5
+    found = toxicity.fit_toxicity(texts, labels, curve_documents=50)
+    assert found.curve is not None
