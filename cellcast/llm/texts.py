@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text turned into number tables at once.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def text_groups(texts: pa.Array) -> Iterator[list[bytes]]:
