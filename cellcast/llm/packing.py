@@ -24,8 +24,8 @@ from cellcast.session import materialize
 ITEMS_PER_TASK = 50_000
 #: A sequence with at most this share of its capacity free takes no part in further rounds.
 NEARLY_FULL = 0.002
-#: Distinct runs of letters whose ids a process remembers before it starts anew.
-REMEMBERED_RUNS = 1_000_000
+#: Distinct runs whose ids a process remembers before it starts anew; later stages share its memory with them.
+REMEMBERED_RUNS = 200_000
 
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 #: A piece inside a sequence row: members are kept as these records, back to back.
