@@ -469,11 +469,12 @@ def promote_on_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test rows by the newest stored recipe, as read back from the dataset written for it."""
+    """Train and test rows by the newest stored recipe, as read back from the dataset written and claimed for it."""
     recipes = read_table(spark, data_dir, "recipes")
     recipe, folder = preprocess.newest_recipe(recipes), state_path(spark, "datasets", uuid.uuid4().hex)
     clean = materialize(_clean_readings(spark, data_dir), "clean-readings")
-    preprocess.run_preprocess(spark, clean, recipes, recipe, folder, ["cell_readings"])
+    manifest = preprocess.run_preprocess(spark, clean, recipes, recipe, folder, ["cell_readings"])
+    sinks.publish_claims(spark, manifest, _output(spark, "bus"))
     train, test = (
         preprocess.read_dataset(spark, folder, recipe, split)[0].withColumn("split", F.lit(split)) for split in ("train", "test")
     )
