@@ -82,20 +82,27 @@ def add_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.add_constant(_wide(spark, data_dir), 1.0)
 
 
+def _scaled(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    """Readings scaled by the scaler that was fitted on them and stored."""
+    readings, path = _wide(spark, data_dir), _output(spark, "scaler")
+    sinks.write_scaler(cleaning.fit_scaler(readings, method), path, method)
+    return cleaning.transform_scaler(readings, sinks.read_scaler(spark, path))
+
+
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.scale_standard(_wide(spark, data_dir))[0]
+    return _scaled(spark, data_dir, "standard")
 
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.scale_minmax(_wide(spark, data_dir))[0]
+    return _scaled(spark, data_dir, "minmax")
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.scale_robust(_wide(spark, data_dir))[0]
+    return _scaled(spark, data_dir, "robust")
 
 
 def scale_maxabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.scale_maxabs(_wide(spark, data_dir))[0]
+    return _scaled(spark, data_dir, "maxabs")
 
 
 def unscale_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
