@@ -29,9 +29,10 @@ def read_series_csv(spark: SparkSession, folder: str, time_col: str = "time", ma
     raw = spark.read.csv(folder, schema=schema, encoding="ISO-8859-1", multiLine=True, quote='"', escape='"')
     cells = raw.select(F.input_file_name().alias("path"), F.array(*raw.columns).alias("cells"))
     is_header = F.array_contains("cells", time_col) & F.array_contains("cells", "site_id")
-    is_utf8 = F.forall("cells", lambda c: c.isNull() | F.is_valid_utf8(F.encode(c, "ISO-8859-1").cast("string")))
+    is_utf8 = F.is_valid_utf8(F.encode(F.concat_ws(",", "cells"), "ISO-8859-1").cast("string"))
+    # A maximum of arrays would sort all records by file; headers are few.
     files = cells.groupBy("path").agg(
-        F.max(F.when(is_header, F.col("cells"))).alias("names"), F.bool_and(is_utf8).alias("utf8")
+        F.array_max(F.collect_set(F.when(is_header, F.col("cells")))).alias("names"), F.bool_and(is_utf8).alias("utf8")
     )
     files = files.checkpoint()
     listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "path string")
@@ -50,7 +51,8 @@ def read_series_csv(spark: SparkSession, folder: str, time_col: str = "time", ma
         value = cell(name).try_cast("double")
         return F.when(~F.isnan(value), value)
 
-    rows = cells.where(~F.coalesce(is_header, F.lit(False))).join(files, "path")
+    # One row per file meets the records. Spark takes an array for one text and would send the records instead.
+    rows = cells.where(~F.coalesce(is_header, F.lit(False))).join(F.broadcast(files), "path")
     (site, site_as), (district, district_as) = TEXTS.items()
     return rows.select(
         text(site).alias(site_as), F.try_to_timestamp(cell(time_col)).alias("ts"), text(district).alias(district_as),

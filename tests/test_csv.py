@@ -24,3 +24,9 @@ def test_unusable_files_are_named(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)
     with pytest.raises(ValueError, match="bad.csv"):
         read_series_csv(spark, str(tmp_path))
+
+
+def test_records_stay_in_their_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("site_id,time,down\ns1,2025-03-03 10:00:00,1\n")
+    plan = read_series_csv(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
