@@ -9,6 +9,7 @@ checks, time parsing, horizons -- is ordinary column expressions.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from cellcast.functions.calendar import calendar_columns
 from cellcast.schema import FEATURES, TIME_COLUMN_NAMES
 
 MAX_HORIZON = 10_000
+# Characters of request bodies that are held in parsed form at a time; one longer body is parsed alone.
+PARSED_CHARS = 1_000_000
 INT32_MAX = 2**31 - 1
 
 # ISO-8601 date with optional time ('T' or space), fraction and zone (Z or +hh:mm / -hh:mm).
@@ -96,10 +99,25 @@ def _parse_one(body: str | None) -> dict:
     return out
 
 
+def parse_in_parts(batches: Iterator[pd.Series], most: int = PARSED_CHARS) -> Iterator[pd.DataFrame]:
+    """The parsed bodies in order, in frames of about ``most`` characters of text, as cells take many times their text."""
+    names = [f.name for f in BODY_SCHEMA.fields]
+    for bodies in batches:
+        rows, size = [], 0
+        for body in bodies:
+            length = len(body) if body is not None else 0
+            if rows and size + length > most:
+                yield pd.DataFrame(rows, columns=names)
+                rows, size = [], 0
+            rows.append(_parse_one(body))
+            size += length
+        yield pd.DataFrame(rows, columns=names)
+
+
 @F.pandas_udf(BODY_SCHEMA)
-def parse_body(bodies: pd.Series) -> pd.DataFrame:
+def parse_body(bodies: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Parse request bodies; numbers keep their text, strings are unquoted, JSON null stays null."""
-    return pd.DataFrame([_parse_one(b) for b in bodies], columns=[f.name for f in BODY_SCHEMA.fields])
+    yield from parse_in_parts(bodies)
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:

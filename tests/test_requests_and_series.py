@@ -4,12 +4,14 @@ import json
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cellcast.operators import cleaning, series
 from cellcast.schema import FEATURES
 from cellcast.sources import requests as rq
+from cellcast.sources.requests import parse_in_parts
 
 T0 = datetime(2025, 3, 3)
 
@@ -116,3 +118,10 @@ def test_scaling_round_trip(spark, method):
 def test_percentile_clip_rejects_bad_factor(spark):
     with pytest.raises(ValueError):
         cleaning.clip_percentile(readings(spark, 5), 1.5)
+
+
+def test_bodies_are_parsed_a_part_at_a_time():
+    bodies = ['{"data": {"ts": ["2025-03-03"]}}', None, "{", '{"data": {"ts": ["2025-03-04"], "down": [1.50]}}']
+    parts = list(parse_in_parts(iter([pd.Series(bodies), pd.Series(bodies[:1])]), most=40))
+    assert [len(p) for p in parts] == [3, 1, 1]
+    assert [c for p in parts for c in p["cols"]] == [[["2025-03-03"]], None, None, [["2025-03-04"], ["1.50"]], [["2025-03-03"]]]
