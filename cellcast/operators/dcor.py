@@ -1,11 +1,11 @@
-"""Exact distance correlation of two samples in O(n log^2 n), without forming pairs.
+"""Exact distance correlation of two samples in O(n log n), without forming pairs.
 
 For univariate samples the double-centred distance matrices never need to be built:
 
 * row sums of |x_i - x_j| come from prefix sums over the sorted sample;
-* the cross term sum_ij |x_i - x_j| |y_i - y_j| splits, after sorting by x, into sums over
-  earlier points with smaller or larger y of the weights 1, x, y and x*y. Those dominance sums are
-  computed level by level over dyadic blocks of the x order, each level one vectorised sort.
+* the cross term sum_ij |x_i - x_j| |y_i - y_j| follows from the pairs in the same order by x and by y: sums over
+  points with smaller x and y of the weights 1, x, y and x*y. Those dominance sums are computed level by level
+  over dyadic blocks of the x order, each level one pass over points sorted by y.
 
 Samples are standardised first (distance correlation is invariant to shifts and positive
 rescaling), which keeps the large cancelling sums well conditioned.
@@ -16,10 +16,10 @@ from __future__ import annotations
 import numpy as np
 
 
-def _row_sums(v: np.ndarray) -> np.ndarray:
+def _row_sums(v: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
     """sum_j |v_i - v_j| for every i."""
     n = len(v)
-    order = np.argsort(v, kind="stable")
+    order = np.argsort(v, kind="stable") if order is None else order
     s = v[order]
     before = np.concatenate(([0.0], np.cumsum(s)[:-1]))
     total = s.sum()
@@ -30,41 +30,49 @@ def _row_sums(v: np.ndarray) -> np.ndarray:
     return out
 
 
-def _cross_sum(x: np.ndarray, y: np.ndarray) -> float:
+def _ranks(order: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), dtype=np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
+def _concordant(x: np.ndarray, y: np.ndarray, rank: np.ndarray) -> float:
+    """sum of (x_i - x_j) * (y_i - y_j) over the pairs in the same order by x and by y.
+
+    The points come in the order of y, with their ranks by x. Each level splits blocks of ranks into a lower and an upper
+    half, both still in the order of y, so no level sorts.
+    """
+    n = len(x)
+    size = 1 << max(n - 1, 1).bit_length()
+    # Points beyond the last one fill the blocks; they come last in both orders.
+    rank = np.concatenate([rank, np.arange(n, size)])
+    x, y = (np.concatenate([v, np.zeros(size - n)]) for v in (x, y))
+    half, total = size // 2, 0.0
+    while half:
+        upper = (rank & half) != 0
+        at, lower = np.flatnonzero(upper), np.flatnonzero(~upper)
+        xu, yu, ru = x[at], y[at], rank[at]
+        xl, yl, rl = x[lower], y[lower], rank[lower]
+        nth = np.arange(size // 2)
+        start = nth - nth % half  # of the block's lower half
+        before = at - nth  # lower points of this and all earlier blocks that come first
+        sums = [np.concatenate([[0.0], np.cumsum(v)]) for v in (xl, yl, xl * yl)]
+        sx, sy, sxy = (v[before] - v[start] for v in sums)
+        total += float(np.dot(xu, yu * (before - start) - sy) - np.dot(yu, sx) + np.dot(sxy, ru < n))
+        x, y, rank = (np.stack([low.reshape(-1, half), up.reshape(-1, half)], axis=1).ravel() for low, up in ((xl, xu), (yl, yu), (rl, ru)))
+        half //= 2
+    return total
+
+
+def _cross_sum(x: np.ndarray, y: np.ndarray, x_rank: np.ndarray | None = None, y_order: np.ndarray | None = None) -> float:
     """sum over all ordered pairs of |x_i - x_j| * |y_i - y_j|."""
     n = len(x)
     if n < 2:
         return 0.0
-    order = np.argsort(x, kind="stable")
-    x = x[order]
-    y = y[order]
-    ry = np.empty(n, dtype=np.int64)
-    ry[np.argsort(y, kind="stable")] = np.arange(n)
-    weights = np.stack([np.ones(n), x, y, x * y])  # 4 x n
-    less = np.zeros((4, n))
-    idx = np.arange(n, dtype=np.int64)
-    size = 1
-    while size < n:
-        parent = idx // (2 * size)
-        right = (idx // size) % 2 == 1
-        o = np.argsort(parent * n + ry, kind="stable")
-        left_w = np.where(right[o], 0.0, weights[:, o])
-        run = np.cumsum(left_w, axis=1) - left_w  # exclusive running sums in y order
-        par = parent[o]
-        starts = np.flatnonzero(np.r_[True, par[1:] != par[:-1]])
-        base = np.repeat(run[:, starts], np.diff(np.r_[starts, n]), axis=1)
-        contrib = run - base
-        is_right = right[o]
-        less[:, o[is_right]] += contrib[:, is_right]
-        size *= 2
-    prefix = np.cumsum(weights, axis=1) - weights  # all earlier points in x order
-    greater = prefix - less
-
-    def term(acc: np.ndarray) -> np.ndarray:
-        c, sx, sy, sxy = acc
-        return x * y * c - x * sy - y * sx + sxy
-
-    return float(2.0 * np.sum(term(less) - term(greater)))
+    order = np.argsort(y, kind="stable") if y_order is None else y_order
+    rank = _ranks(np.argsort(x, kind="stable")) if x_rank is None else x_rank
+    signed = n * float(np.dot(x, y)) - float(x.sum()) * float(y.sum())
+    return 2.0 * (2.0 * _concordant(x[order], y[order], rank[order]) - signed)
 
 
 def _standardise(v: np.ndarray) -> np.ndarray:
@@ -107,6 +115,28 @@ def distance_correlation(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.sqrt(min(r2, 1.0)))
 
 
+def dependence_table(columns: dict[str, np.ndarray], pairs: list[tuple[str, str]]) -> list[tuple[str, str, float]]:
+    """(x, y, distance correlation) of each pair whose columns are both given; every column is sorted once."""
+    known = {}
+    for name, values in columns.items():
+        z = _standardise(values)
+        order = np.argsort(z, kind="stable")
+        a = _row_sums(z, order)
+        varies = len(z) > 0 and z[order[0]] < z[order[-1]]
+        known[name] = z, order, _ranks(order), a, a.sum(), dcov2(z, z) if varies else 0.0
+    out = []
+    for x, y in pairs:
+        if x not in known or y not in known:
+            continue
+        (zx, _, rank, ax, sum_x, own_x), (zy, order, _, ay, sum_y, own_y) = known[x], known[y]
+        n, scale, value = float(len(zx)), np.sqrt(max(own_x, 0.0) * max(own_y, 0.0)), 0.0
+        if scale > 0:
+            both = _cross_sum(zx, zy, rank, order) / n**2 + (sum_x / n**2) * (sum_y / n**2) - 2.0 * float(np.dot(ax, ay)) / n**3
+            value = float(np.sqrt(min(max(both, 0.0) / scale, 1.0)))
+        out.append((x, y, value))
+    return out
+
+
 def distance_correlation_pairs(x: np.ndarray, y: np.ndarray) -> float:
     """Reference O(n^2) form, for checking the fast path on small samples."""
     a = np.abs(x[:, None] - x[None, :])

@@ -2,20 +2,23 @@
 
 For ``n`` rows with row sums ``a_i = sum_j |x_i - x_j|`` and ``b_i`` likewise, the squared distance covariance is
 ``S / n^2 + (A / n^2)(B / n^2) - 2 sum_i a_i b_i / n^3``, where ``A`` and ``B`` total the row sums and ``S`` is the
-cross sum of absolute differences. ``operators/dominance.py`` gives row and cross sums exactly from value buckets;
-the rest is plain aggregates.
+cross sum of absolute differences. A group that fits in a task gets all its pairs there, from rows shuffled once.
+For a larger one ``operators/dominance.py`` gives row and cross sums exactly from value buckets; the rest is plain
+aggregates.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.operators.dcor import dependence_table
 from cellcast.operators.dominance import cross_sums, row_sums
 from cellcast.session import materialize
 
-# Rows of one bucket that meet in a task; larger buckets are cut again.
-LEAF_ROWS = 250_000
+# Rows of one group or bucket that meet in a task; larger ones are cut into buckets.
+LEAF_ROWS = 1_000_000
 
 
 def column_dependence(
@@ -26,6 +29,23 @@ def column_dependence(
     Within a group a column is either set on every row or null on every row; pairs with a null column give
     no row. Values are standardised first, which leaves the result as it is and keeps the sums well scaled.
     """
+    rows = materialize(rows.select(key, *[F.col(c).cast("double").alias(c) for c in columns]), "dependence-rows")
+    sizes = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n")), "dependence-sizes")
+    large = sizes.where(F.col("__n") > leaf_rows).select(key)
+
+    def in_task(group: pd.DataFrame) -> pd.DataFrame:
+        values = {c: group[c].to_numpy(float) for c in columns if group[c].notna().any()}
+        found = [(group[key].iloc[0], x, y, len(group), dcor) for x, y, dcor in dependence_table(values, pairs)]
+        return pd.DataFrame(found, columns=[key, "x", "y", "n", "dcor"])
+
+    small = rows.join(sizes.where(F.col("__n") <= leaf_rows).select(key), key)
+    schema = f"{key} {rows.schema[key].dataType.simpleString()}, x string, y string, n bigint, dcor double"
+    found = small.groupBy(key).applyInPandas(in_task, schema)
+    return found if large.isEmpty() else found.unionByName(_by_buckets(rows.join(large, key), key, columns, pairs, leaf_rows))
+
+
+def _by_buckets(rows: DataFrame, key: str, columns: list[str], pairs: list[tuple[str, str]], leaf_rows: int) -> DataFrame:
+    """The same for groups of any size."""
     numbered = materialize(rows.select(key, F.monotonically_increasing_id().alias("__rid"), *columns), "dependence-rows")
     entries = F.array(*[F.struct(F.lit(i).alias("__i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
     long = numbered.select(key, "__rid", F.inline(entries)).where("v is not null")

@@ -1,9 +1,13 @@
 """Bucketed sums of absolute differences agree with the brute-force pair sums."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from cellcast.operators.dcor import dependence_table, distance_correlation_pairs
+from cellcast.operators.dependence import column_dependence
 from cellcast.operators.dominance import cross_sums, row_sums
 
 
@@ -39,3 +43,22 @@ def test_row_and_cross_sums_match_pairs(groups, max_rows):
         total = (np.abs(x[:, None] - x[None, :]) * np.abs(y[:, None] - y[None, :])).sum()
         row = cs[cs.g == g]["cross"]
         assert (float(row.iloc[0]) if len(row) else 0.0) == pytest.approx(total, rel=1e-12, abs=1e-9)
+
+
+@pytest.mark.parametrize("n", [2, 3, 64, 1001])
+def test_all_pairs_of_a_group_match_double_centred_distances(n):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=n)
+    columns = {"x": x, "tied": np.round(x + rng.normal(size=n)), "far": np.exp(5 * rng.normal(size=n)), "flat": np.full(n, 0.1)}
+    pairs = [*itertools.combinations(columns, 2), ("x", "absent")]
+    got = dependence_table(columns, pairs)
+    assert [g[:2] for g in got] == pairs[:-1]
+    for a, b, value in got:
+        want = 0.0 if "flat" in (a, b) else distance_correlation_pairs(columns[a], columns[b])
+        assert value == pytest.approx(want, abs=1e-7)
+
+
+def test_a_group_that_fits_in_a_task_is_shuffled_once(spark):
+    rows = spark.range(100).selectExpr("'s' AS site_id", "cast(id AS double) AS a", "cast(id * id AS double) AS b")
+    plan = column_dependence(rows, "site_id", ["a", "b"], [("a", "b")])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
