@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +195,12 @@ def test_feature_component_dependence(spark, leaf_rows):
             score = own[own.component == r.component].sort_values("ts").score.to_numpy()
             want = 0.0 if r.feature == "rb_down" else distance_correlation_pairs(comp[r.feature].to_numpy(), score)
             assert r.dcor == pytest.approx(want, abs=1e-7)
+
+
+def test_densities_are_summed_within_a_task():
+    values = pd.DataFrame({"site_id": ["a", "b", "a"], "feature": "down", "value": [0.0, 1.0, 2.0], "lo": 0.0, "step": 1.0, "h": 2.0})
+    (got,) = profile.kernel_sums(iter([values, values[:0], values]), 3)
+    assert list(got["site_id"]) == ["a", "b"]
+    at = {d: np.exp(-d * d / 8) / np.sqrt(2 * np.pi) for d in range(3)}
+    np.testing.assert_allclose(got["sums"][0], 2 * np.array([at[0] + at[2], 2 * at[1], at[0] + at[2]]))
+    np.testing.assert_allclose(got["sums"][1], 2 * np.array([at[1], at[0], at[1]]))
