@@ -126,7 +126,7 @@ def row_sums(df: DataFrame, keys: list[str], value: str, out: str, max_rows: int
     return result
 
 
-def _between_cells(root: list[str]):
+def between_cells(root: list[str]):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         """Pairs of one group in different x and different y buckets, from the cell sums."""
         k = np.unique(pdf["__bk"].to_numpy(), return_inverse=True)[1]
@@ -192,7 +192,7 @@ def cross_sums(df: DataFrame, keys: list[str], x: str, y: str, max_rows: int) ->
             F.sum("__y").alias("__cy"),
             F.sum(F.col("__x") * F.col("__y")).alias("__cxy"),
         )
-        partials.append(cells.groupBy(*group, "__sgn").applyInPandas(_between_cells(root), out_schema))
+        partials.append(cells.groupBy(*group, "__sgn").applyInPandas(between_cells(root), out_schema))
         lcol = f"__l{level}"
         bk, bc = F.col("__bk").cast("long"), F.col("__bc").cast("long")
         children = [

@@ -62,3 +62,17 @@ def test_a_group_that_fits_in_a_task_is_shuffled_once(spark):
     rows = spark.range(100).selectExpr("'s' AS site_id", "cast(id AS double) AS a", "cast(id * id AS double) AS b")
     plan = column_dependence(rows, "site_id", ["a", "b"], [("a", "b")])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_groups_too_large_for_a_task_get_the_same_distance_correlations(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=400)
+    x[:150] = 0.5  # one value held by many rows
+    frame = pd.DataFrame({"g": "s", "x": x, "y": np.round(x + rng.normal(size=400)), "far": np.exp(5 * rng.normal(size=400)), "flat": 0.1})
+    rows = spark.createDataFrame(frame).selectExpr("*", "cast(null AS double) AS absent")
+    pairs = [*itertools.combinations(["x", "y", "far", "flat"], 2), ("x", "absent")]
+    found = {(r["x"], r["y"]): (r["n"], r["dcor"]) for r in column_dependence(rows, "g", ["x", "y", "far", "flat", "absent"], pairs, 40).collect()}
+    assert set(found) == set(pairs[:-1])
+    for a, b in found:
+        want = 0.0 if "flat" in (a, b) else distance_correlation_pairs(frame[a].to_numpy(), frame[b].to_numpy())
+        assert found[a, b] == (400, pytest.approx(want, abs=1e-7))

@@ -204,3 +204,11 @@ def test_densities_are_summed_within_a_task():
     at = {d: np.exp(-d * d / 8) / np.sqrt(2 * np.pi) for d in range(3)}
     np.testing.assert_allclose(got["sums"][0], 2 * np.array([at[0] + at[2], 2 * at[1], at[0] + at[2]]))
     np.testing.assert_allclose(got["sums"][1], 2 * np.array([at[1], at[0], at[1]]))
+
+
+def test_median_and_mode_do_not_depend_on_the_size_of_a_station(spark):
+    rows = [("a", float(v)) for v in (3, 1, 1, 2, 3, 9)] + [("b", 4.0)]
+    frame = spark.createDataFrame(rows, "site_id string, down double")
+    for leaf_rows in (1, 100):
+        found = profile.describe_features(frame, features=["down"], leaf_rows=leaf_rows).collect()
+        assert {r["site_id"]: (r["median"], r["mode"]) for r in found} == {"a": (2.5, 1.0), "b": (4.0, 4.0)}
