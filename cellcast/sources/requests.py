@@ -120,6 +120,10 @@ def parse_body(bodies: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     yield from parse_in_parts(bodies)
 
 
+# A filter on a parsed body would otherwise have Spark parse it twice: once for the filter and once for what is kept.
+parse_body = parse_body.asNondeterministic()
+
+
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with their parsed body in ``b``."""
     return requests.select("request_id", "received_at", "site_id", parse_body(F.col("body")).alias("b"))
@@ -131,23 +135,29 @@ def _column_of(b: Column, name: Column, field: str = "cols") -> Column:
     return F.when(pos > 0, F.get(b[field], (pos - 1).cast("int")))
 
 
+def _positions(b: Column) -> Column:
+    """0 up to the length of a parsed body's longest array, null if all are empty."""
+    length = F.array_max(F.transform(b["cols"], lambda c: F.size(c)))
+    # without the guard a length of 0 would count down from 0 to -1
+    return F.when(length > 0, F.sequence(F.lit(0), F.greatest(length, F.lit(1)) - 1))
+
+
 def read_requests(requests: DataFrame) -> DataFrame:
     """One row per request and row position with a map of column to cell text."""
-    p = parsed_requests(requests).where(F.col("b.ok"))
-    length = F.array_max(F.transform("b.cols", lambda c: F.size(c)))
-    # without the guard a length of 0 would count down from 0 to -1
-    positions = F.when(length > 0, F.sequence(F.lit(0), F.greatest(length, F.lit(1)) - 1))
-    rows = p.select("request_id", "b", F.explode(positions).alias("position"))
-    entries = F.arrays_zip(F.col("b.keys").alias("k"), F.col("b.cols").alias("c"))
-    present = F.filter(entries, lambda e: F.size(e["c"]) > F.col("position"))
-    cells = F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], F.get(e["c"], F.col("position")))))
-    return rows.select(
+    b = F.col("b")
+
+    def row(position: Column) -> Column:
+        present = F.filter(F.arrays_zip(b["keys"].alias("k"), b["cols"].alias("c")), lambda e: F.size(e["c"]) > position)
+        cells = F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], F.get(e["c"], position))))
+        return F.struct(position.cast("int").alias("position"), cells.alias("cells"))
+
+    # rows are made before they are exploded, so that no row carries its whole request
+    return parsed_requests(requests).where(b["ok"]).select(
         "request_id",
-        F.col("position").cast("int"),
-        F.col("b.index_col").alias("index_col"),
-        F.when(F.col("b.horizon").between(-(2**31), INT32_MAX), F.col("b.horizon").cast("int")).alias("inference_length"),
-        cells.alias("cells"),
-    )
+        b["index_col"].alias("index_col"),
+        F.when(b["horizon"].between(-(2**31), INT32_MAX), b["horizon"].cast("int")).alias("inference_length"),
+        F.explode(F.transform(_positions(b), row)).alias("row"),
+    ).select("request_id", "row.position", "index_col", "inference_length", "row.cells")
 
 
 def time_column(b: Column) -> Column:
@@ -166,8 +176,8 @@ def _numeric_cell(text: Column, kind: Column) -> Column:
     return (kind == "null") | (kind == "number") | ((kind == "string") & text.rlike(DECIMAL_TEXT))
 
 
-def validate_requests(requests: DataFrame, required: list[str] = FEATURES) -> DataFrame:
-    """Accept or reject each request, naming the first failed check and any missing features."""
+def _checked(requests: DataFrame, required: list[str]) -> DataFrame:
+    """Each request's parsed body in ``b``, with the result of its validation."""
     p = parsed_requests(requests)
     b = F.col("b")
     tcol = time_column(b)
@@ -193,34 +203,43 @@ def validate_requests(requests: DataFrame, required: list[str] = FEATURES) -> Da
         .when(non_numeric, "non_numeric")
         .when(F.size(missing) > 0, "missing_features")
     )
-    return p.select(
+    return p.select("request_id", "b", tcol.alias("time_column"), reason.alias("reason"), missing.alias("missing")).select(
         "request_id",
-        F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
-        reason.alias("reason"),
-        F.when(reason == "missing_features", missing).otherwise(F.array().cast("array<string>")).alias("missing"),
-        F.when(b["ok"], tcol).alias("time_column"),
+        "b",
+        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
+        "reason",
+        F.when(F.col("reason") == "missing_features", F.col("missing")).otherwise(F.array().cast("array<string>")).alias("missing"),
+        F.when(b["ok"], F.col("time_column")).alias("time_column"),
         F.when(b["horizon"].between(-(2**31), INT32_MAX), b["horizon"].cast("int")).alias("horizon"),
     )
 
 
+def validate_requests(requests: DataFrame, required: list[str] = FEATURES) -> DataFrame:
+    """Accept or reject each request, naming the first failed check and any missing features."""
+    return _checked(requests, required).drop("b")
+
+
 def split_requests(requests: DataFrame, required: list[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) validation rows."""
     v = validate_requests(requests, required)
     return v.where(F.col("status") == "accepted"), v.where(F.col("status") == "rejected")
 
 
+def _times(b: Column, tcol: Column) -> Column:
+    """(position, raw) for every row position of a parsed body, raw being the cell of column ``tcol``."""
+    return F.transform(_positions(b), lambda i: F.struct(i.cast("int").alias("position"), F.get(_column_of(b, tcol), i).alias("raw")))
+
+
 def normalize_timestamps(requests: DataFrame) -> DataFrame:
     """Every row position of requests that have a time column, with that column's cell parsed to UTC.
 
-    Positions come from ``read_requests`` (the longest array), so a shorter time column gives null
-    raw values at the missing positions; unparseable text gives a null ``ts``.
+    Positions come from the longest array, so a shorter time column gives null raw values at the missing
+    positions; unparseable text gives a null ``ts``.
     """
-    p = parsed_requests(requests).where(F.col("b.ok"))
-    tcol = time_column(F.col("b"))
-    with_time = p.where(F.array_contains(F.col("b.keys"), tcol)).select("request_id", tcol.alias("__tcol"))
-    rows = read_requests(requests).join(with_time, "request_id")
-    raw = F.col("cells")[F.col("__tcol")]
-    return rows.select("request_id", "position", raw.alias("raw"), parse_time(raw).alias("ts"))
+    b = F.col("b")
+    p = parsed_requests(requests).where(b["ok"]).withColumn("__tcol", time_column(b))
+    rows = p.where(F.array_contains(b["keys"], F.col("__tcol"))).select("request_id", F.explode(_times(b, F.col("__tcol"))).alias("t"))
+    return rows.select("request_id", "t.position", "t.raw", parse_time(F.col("t.raw")).alias("ts"))
 
 
 def resolve_target(requests: DataFrame, required: list[str] = FEATURES) -> DataFrame:

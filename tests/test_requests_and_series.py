@@ -125,3 +125,9 @@ def test_bodies_are_parsed_a_part_at_a_time():
     parts = list(parse_in_parts(iter([pd.Series(bodies), pd.Series(bodies[:1])]), most=40))
     assert [len(p) for p in parts] == [3, 1, 1]
     assert [c for p in parts for c in p["cols"]] == [[["2025-03-03"]], None, None, [["2025-03-04"], ["1.50"]], [["2025-03-03"]]]
+
+
+@pytest.mark.parametrize("read", [rq.read_requests, rq.normalize_timestamps])
+def test_bodies_are_parsed_once(spark, read):
+    plan = read(request_frame(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
