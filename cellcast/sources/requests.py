@@ -244,8 +244,7 @@ def normalize_timestamps(requests: DataFrame) -> DataFrame:
 
 def resolve_target(requests: DataFrame, required: list[str] = FEATURES) -> DataFrame:
     """Target column per accepted request: 'value' if sent, else the first numeric non-time column."""
-    accepted = validate_requests(requests, required).where(F.col("status") == "accepted").select("request_id", "time_column")
-    p = parsed_requests(requests).join(accepted, "request_id")
+    p = _checked(requests, required).where(F.col("status") == "accepted")
     b = F.col("b")
     entries = F.arrays_zip(b["keys"].alias("k"), b["cols"].alias("c"), b["kinds"].alias("t"))
 
@@ -259,7 +258,7 @@ def resolve_target(requests: DataFrame, required: list[str] = FEATURES) -> DataF
     )
     first = F.get(usable, 0)["k"]
     target = F.when(F.array_contains(b["keys"], "value"), F.lit("value")).otherwise(first)
-    return p.select("request_id", target.alias("target"), (target != "value").alias("renamed"))
+    return p.select("request_id", target.alias("target")).withColumn("renamed", F.col("target") != "value")
 
 
 def future_frame(
