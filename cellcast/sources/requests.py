@@ -272,26 +272,21 @@ def future_frame(
     Without ``start`` the horizon begins one step after the latest time; with it, at sorted row ``start``.
     """
     length = F.coalesce("horizon", F.lit(default_length).cast("int"))
-    accepted = validate_requests(requests, required).where((F.col("status") == "accepted") & length.isNotNull())
-    accepted = accepted.select("request_id", length.alias("horizon"))
-    times = normalize_timestamps(requests).join(accepted, "request_id")
-    distinct = times.select("request_id", "ts").distinct()
-    w = Window.partitionBy("request_id").orderBy("ts")
-    gaps = distinct.withColumn("gap", F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))).where(F.col("gap").isNotNull())
-    step = gaps.groupBy("request_id", "gap").count().groupBy("request_id").agg(
-        (-F.max(F.struct(F.col("count"), (-F.col("gap")).alias("g")))["g"]).alias("step")
+    accepted = _checked(requests, required).where((F.col("status") == "accepted") & length.isNotNull())
+    times = accepted.select(
+        "request_id", length.alias("horizon"), F.explode(_times(F.col("b"), F.col("time_column"))).alias("t")
+    ).select("request_id", "horizon", "t.position", parse_time(F.col("t.raw")).alias("ts"))
+    keys = ["request_id", "horizon"]
+    row = F.row_number().over(Window.partitionBy(*keys).orderBy("ts", "position")) - 1
+    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(Window.partitionBy(*keys).orderBy("ts", "position")))
+    chosen = F.max("ts") if start is None else F.max(F.when(F.col("__r") == start, F.col("ts")))
+    first_k = F.lit(1 if start is None else 0)
+    # equal times are no gap; a request of a single time has no step
+    gaps = times.select(*keys, "ts", row.alias("__r"), F.nullif(gap, F.lit(0)).alias("gap")).groupBy(*keys, "gap").agg(
+        F.count(F.lit(1)).alias("count"), chosen.alias("anchor")
     )
-    if start is None:
-        anchor = times.groupBy("request_id").agg(F.max("ts").alias("anchor"))
-        first_k = F.lit(1)
-    else:
-        anchor = (
-            times.withColumn("__r", F.row_number().over(Window.partitionBy("request_id").orderBy("ts", "position")) - 1)
-            .where(F.col("__r") == start)
-            .select("request_id", F.col("ts").alias("anchor"))
-        )
-        first_k = F.lit(0)
-    base = accepted.join(step, "request_id").join(anchor, "request_id")
+    most = F.max(F.when(F.col("gap").isNotNull(), F.struct(F.col("count"), (-F.col("gap")).alias("g"))))
+    base = gaps.groupBy(*keys).agg((-most["g"]).alias("step"), F.max("anchor").alias("anchor")).where("step is not null and anchor is not null")
     rows = base.select(
         "request_id", "anchor", "step", F.explode(F.sequence(F.lit(1), F.col("horizon"))).alias("k")
     )

@@ -127,7 +127,7 @@ def test_bodies_are_parsed_a_part_at_a_time():
     assert [c for p in parts for c in p["cols"]] == [[["2025-03-03"]], None, None, [["2025-03-04"], ["1.50"]], [["2025-03-03"]]]
 
 
-@pytest.mark.parametrize("read", [rq.read_requests, rq.normalize_timestamps, rq.resolve_target])
+@pytest.mark.parametrize("read", [rq.read_requests, rq.normalize_timestamps, rq.resolve_target, rq.future_frame])
 def test_bodies_are_parsed_once(spark, read):
     plan = read(request_frame(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
