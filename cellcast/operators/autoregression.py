@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellcast.operators.groups import apply_to_groups
 from cellcast.session import materialize
 
 LAGS = 4
@@ -51,8 +52,8 @@ def stretches(panel: DataFrame, keys: list[str], step_us: int, reach: int, lengt
     return placed.withColumn("block", F.explode(blocks)), spans
 
 
-def lagged_sums(keys: list[str], lags: list[int], length: int, schema: T.StructType):
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+def lagged_sums(lags: list[int], length: int):
+    def add_up(rows: pd.DataFrame) -> list[list]:
         reach, start = max(lags), int(rows["block"].iloc[0]) * length
         values = np.full(reach + length, np.nan)
         values[rows["place"].to_numpy() - start + reach] = (rows["y"] - rows["mean"]) / rows["spread"]
@@ -64,7 +65,7 @@ def lagged_sums(keys: list[str], lags: list[int], length: int, schema: T.StructT
             part = part[~np.isnan(part).any(axis=1)]
             counts.append(len(part))
             sums.append((part.T @ part).ravel())
-        return pd.DataFrame([[*rows.iloc[0][keys], counts, sums]], columns=schema.names)
+        return [[counts, sums]]
 
     return add_up
 
@@ -113,11 +114,9 @@ def fit_autoregression(
     """
     lags = lag_set(season)
     rows, _ = stretches(panel, keys, step_us, max(lags), length)
-    key_fields = [panel.schema[k] for k in keys]
-    sums = T.StructType([*key_fields, *T._parse_datatype_string("counts array<bigint>, sums array<array<double>>").fields])
-    solved = T.StructType([*key_fields, *T._parse_datatype_string("status string, error string, p int, d int, seasonal int, weights array<double>, sd double").fields])
+    add_up = lagged_sums(lags, length)
 
-    def solve(parts: pd.DataFrame) -> pd.DataFrame:
+    def solve(parts: pd.DataFrame) -> list[list]:
         found = ["failed", "too few complete rows", None, None, None, None, None]
         for i, known in enumerate(lag_choices(lags)):
             total = sum(part[i] for part in parts["sums"]).reshape(len(known) + 2, -1)
@@ -126,9 +125,11 @@ def fit_autoregression(
                 p, d, seasonal, weights, sd = best
                 found = ["ok", None, p, d, seasonal, np.r_[weights, np.zeros(len(lags) - len(known))], sd]
                 break
-        return pd.DataFrame([[*parts.iloc[0][keys], *found]], columns=solved.names)
+        return [found]
 
-    models = rows.groupBy(*keys, "block").applyInPandas(lagged_sums(keys, lags, length, sums), sums).groupBy(*keys).applyInPandas(solve, solved)
+    sums = apply_to_groups(rows, [*keys, "block"], lambda groups: map(add_up, groups), "counts array<bigint>, sums array<array<double>>")
+    solved = "status string, error string, p int, d int, seasonal int, weights array<double>, sd double"
+    models = apply_to_groups(sums, keys, lambda groups: map(solve, groups), solved)
     last = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(step_us))
     own = rows.where(F.col("block") == F.floor(F.col("place") / length)).withColumn("back", last - F.col("place"))
     tails = own.where(F.col("back") < max(lags)).groupBy(*keys, "last_ts", "n_obs", "mean", "spread").agg(

@@ -9,15 +9,16 @@ compared by the corrected information criterion. No task holds a series.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellcast.operators.autoregression import SEASON, STRETCH, stretches
+from cellcast.operators.groups import apply_to_groups
 
 LEVEL_RATES = (0.05, 0.1, 0.2, 0.4, 0.6, 0.8, 0.95)
 SLOPE_RATES = (0.01, 0.1)
@@ -29,6 +30,8 @@ ALL_FORMS: list[Setting] = [
     for log, seasonal, level in product((False, True), (False, True), LEVEL_RATES)
     for slope, damping in [(0.0, 0.0), *product(SLOPE_RATES, (1.0, DAMPING))]
 ]
+#: Stretches times settings that are advanced at once, few enough for a processor's cache.
+AT_ONCE = 4096
 SIMPLE_FORMS: list[Setting] = [(False, True, level, 0.0, 0.0) for level in LEVEL_RATES]
 STATE = (
     "logarithms boolean, seasonal boolean, level_rate double, slope_rate double, damping double, level double, slope double, "
@@ -42,29 +45,48 @@ def advance(values: np.ndarray, settings: list[Setting]) -> tuple[np.ndarray, np
     ``values`` are [settings, steps]; where one is missing, the state moves on without it. The first result
     gives level and slope after the stretch, the second the sum of squared one-step errors.
     """
-    _, _, level_rate, slope_rate, damping = (np.array(c, float)[:, None] for c in zip(*settings))
-    level, slope = np.tile([1.0, 0.0, 0.0], (len(settings), 1)), np.tile([0.0, 1.0, 0.0], (len(settings), 1))
-    errors = np.zeros((len(settings), 3, 3))
-    for now in values.T:
-        level = level + damping * slope
-        slope = damping * slope
-        if not np.isnan(now).all():
-            error = -level
-            error[:, 2] += now
-            errors += error[:, :, None] * error[:, None, :]
-            level = level + level_rate * error
-            slope = slope + level_rate * slope_rate * error
-    return np.stack([level, slope], axis=1), errors
+    function, errors = advance_many(values[None], np.array([values.shape[1]]), np.arange(len(settings)), settings)
+    return function[0], errors[0]
+
+
+def advance_many(values: np.ndarray, steps: np.ndarray, forms: np.ndarray, settings: list[Setting]) -> tuple[np.ndarray, np.ndarray]:
+    """``advance`` for many stretches at once, with a first dimension for them.
+
+    ``values`` are [stretches, forms, steps], each stretch ends after its own number of ``steps``, and ``forms`` says which
+    form of the values each setting takes.
+    """
+    _, _, level_rate, slope_rate, damping = (np.array(c, float) for c in zip(*settings))
+    order = np.argsort(-steps, kind="stable")  # the longest first, so that those which still go on are the first ones
+    known = ~np.isnan(values[order]).all(axis=1)
+    by_step = np.ascontiguousarray(np.where(known[:, None], values[order], 0.0).transpose(2, 0, 1))
+    level, slope = np.zeros((2, len(steps), 3, len(settings)))
+    level[:, 0] = slope[:, 1] = 1
+    errors = np.zeros((len(steps), 3, 3, len(settings)))
+    for step, now in enumerate(by_step[: steps.max()]):
+        on = slice(np.count_nonzero(steps > step))
+        slope[on] *= damping
+        level[on] += slope[on]
+        error = level[on] * -known[on, step, None, None].astype(float)
+        error[:, 2] += now[on][:, forms]
+        errors[on] += error[:, :, None] * error[:, None]
+        error *= level_rate
+        level[on] += error
+        error *= slope_rate
+        slope[on] += error
+    back = np.argsort(order)
+    return np.stack([level, slope], axis=1)[back].transpose(0, 3, 1, 2), errors[back].transpose(0, 3, 1, 2)
 
 
 def chain(parts: list[tuple[int, np.ndarray, np.ndarray]], settings: list[Setting], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The function and errors of a whole series from those of its stretches (number, function, errors), in order."""
     whole = np.tile(np.eye(3), (len(settings), 1, 1))
-    gap = advance(np.full((len(settings), length), np.nan), settings)[0]
+    fading = np.array([setting[4] for setting in settings])[:, None] ** np.arange(1, length + 1)
+    gap = np.tile([[1.0, 0.0, 0.0], [0.0, 0.0, 0.0]], (len(settings), 1, 1))  # a stretch without any value
+    gap[:, 0, 1], gap[:, 1, 1] = fading.sum(axis=1), fading[:, -1]
     errors, reached = np.zeros((len(settings), 3, 3)), 0
     bottom = np.tile([[[0.0, 0.0, 1.0]]], (len(settings), 1, 1))
     for number, function, squares in parts:
-        for _ in range(number - reached):  # stretches without any value
+        for _ in range(number - reached):
             whole = np.concatenate([gap, bottom], axis=1) @ whole
         errors += whole.transpose(0, 2, 1) @ squares @ whole
         whole = np.concatenate([function, bottom], axis=1) @ whole
@@ -72,13 +94,13 @@ def chain(parts: list[tuple[int, np.ndarray, np.ndarray]], settings: list[Settin
     return whole, errors
 
 
-def best_start(errors: np.ndarray, trend: bool) -> tuple[np.ndarray, float]:
-    """((level, slope, 1) before the first value, squared errors) of least error."""
+def best_start(errors: np.ndarray, trend: bool) -> tuple[np.ndarray, np.ndarray]:
+    """((level, slope, 1) before the first value, squared errors) of least error, for one [3, 3] or a stack of them."""
     free = 2 if trend else 1
-    start = np.zeros(3)
-    start[2] = 1
-    start[:free] = np.linalg.lstsq(errors[:free, :free], -errors[:free, 2], rcond=1e-10)[0]
-    return start, max(float(start @ errors @ start), 1e-12)
+    start = np.zeros(errors.shape[:-1])
+    start[..., 2] = 1
+    start[..., :free] = -(np.linalg.pinv(errors[..., :free, :free], 1e-10) @ errors[..., :free, 2:])[..., 0]
+    return start, np.maximum(np.einsum("...i,...ij,...j", start, errors, start), 1e-12)
 
 
 def fit_smoothing(
@@ -115,43 +137,47 @@ def fit_smoothing(
     last = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(step_us))
     rows = rows.withColumn("last", last).join(seasons, keys)
     rows = rows.withColumns({f"{c}_adjusted": F.col(c) - F.col(f"{c}_season")[F.col("phase")] for c in ("y", "log")})
-    key_fields = [panel.schema[k] for k in keys]
-    part = T.StructType([*key_fields, *T._parse_datatype_string("block bigint, function array<double>, errors array<double>").fields])
     forms = np.array([2 * seasonal + log for log, seasonal, *_ in settings])
 
-    def add_up(same: pd.DataFrame) -> pd.DataFrame:
-        block = int(same["block"].iloc[0])
-        steps = min(length, int(same["last"].iloc[0]) - block * length + 1)
-        values = np.full((4, steps), np.nan)
-        values[:, same["place"].to_numpy() - block * length] = same[["y", "log", "y_adjusted", "log_adjusted"]].to_numpy(float).T
-        values[1::2] = np.where(same["positive"].iloc[0], values[1::2], np.nan)
-        values[:, ~np.isnan(values[0])] = np.nan_to_num(values[:, ~np.isnan(values[0])])
-        function, errors = advance(values[forms], settings)
-        return pd.DataFrame([[*same.iloc[0][keys], block, function.ravel(), errors.ravel()]], columns=part.names)
-
-    solved = T.StructType([*key_fields, *T._parse_datatype_string("choice int, level double, slope double, squares double").fields])
-
-    def solve(known: pd.DataFrame) -> pd.DataFrame:
+    trends = np.array([setting[4] > 0 for setting in settings])
+
+    def add_up(groups: list[pd.DataFrame]) -> Iterator[list[list]]:
+        for at in range(0, len(groups), size := max(1, AT_ONCE // len(settings))):
+            some = groups[at : at + size]
+            starts = [int(same["block"].iat[0]) * length for same in some]
+            steps = np.array([min(length, int(same["last"].iat[0]) - start + 1) for same, start in zip(some, starts)])
+            values = np.full((len(some), 4, steps.max()), np.nan)
+            for own, same, start in zip(values, some, starts):
+                found = same[["y", "log", "y_adjusted", "log_adjusted"]].to_numpy(float).T
+                found = np.where(same["positive"].iat[0] | np.array([[True], [False]] * 2), found, 0.0)
+                own[:, same["place"].to_numpy() - start] = np.nan_to_num(found)
+            for function, errors in zip(*advance_many(values, steps, forms, settings)):
+                yield [[function.ravel(), errors.ravel()]]
+
+    def solve(known: pd.DataFrame) -> list[list]:
         n, positive = int(known["n_obs"].iloc[0]), bool(known["positive"].iloc[0])
         parts = [
             (int(r.block), np.reshape(r.function, (-1, 2, 3)), np.reshape(r.errors, (-1, 3, 3))) for r in known.sort_values("block").itertuples()
         ]
         whole, errors = chain(parts, settings, length)
+        start, squares = np.zeros((len(settings), 3)), np.zeros(len(settings))
+        for trend in (False, True):
+            start[trends == trend], squares[trends == trend] = best_start(errors[trends == trend], trend)
         best = None
         for i, (log, seasonal, _, slope_rate, damping) in enumerate(settings):
             k = 3 + 2 * (damping > 0) + (0 < damping < 1) + (season - 1) * seasonal
             if n <= k + 1 or log and not positive:
                 continue
-            start, squares = best_start(errors[i], damping > 0)
-            criterion = n * np.log(squares / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1) + (2 * known["log_sum"].iloc[0] if log else 0)
+            criterion = n * np.log(squares[i] / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1) + (2 * known["log_sum"].iloc[0] if log else 0)
             if best is None or criterion < best[0] - 1e-9:
-                best = criterion, i, *(whole[i] @ start)[:2], squares
+                best = criterion, i, *(whole[i] @ start[i])[:2], squares[i]
         found = best[1:] if best else (None, None, None, None)
-        return pd.DataFrame([[*known.iloc[0][keys], *found]], columns=solved.names)
+        return [found]
 
-    parts = rows.groupBy(*keys, "block").applyInPandas(add_up, part)
+    parts = apply_to_groups(rows, [*keys, "block"], add_up, "function array<double>, errors array<double>")
     about = series.join(seasons, keys)
-    models = parts.join(about.select(*keys, "n_obs", "positive", "log_sum"), keys).groupBy(*keys).applyInPandas(solve, solved)
+    parts = parts.join(about.select(*keys, "n_obs", "positive", "log_sum"), keys)
+    models = apply_to_groups(parts, keys, lambda groups: map(solve, groups), "choice int, level double, slope double, squares double")
     names = ("logarithms", "seasonal", "level_rate", "slope_rate", "damping")
     table = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, setting))) for setting in settings))
     chosen, ok = F.get(table, F.col("choice")), F.col("choice").isNotNull()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellcast.operators.groups import apply_to_groups
 from cellcast.session import materialize
 
 DAY = 86_400.0
@@ -84,31 +85,26 @@ def fit_trend_seasonal(
     span = F.greatest(F.unix_micros("last_ts") / 1e6 - first, F.lit(1.0))
     known = spans.where("status = 'ok'").select(*keys, first.alias("__first"), span.alias("__span"), "scale")
     placed = rows.join(known, keys).withColumn("__stretch", F.floor(F.col("__t") / STRETCH))
-    key_fields = [panel.schema[k] for k in keys]
-    sums = T.StructType([*key_fields, T.StructField("n", T.LongType()), T.StructField("sums", T.ArrayType(T.DoubleType()))])
 
-    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+    def add_up(pdf: pd.DataFrame) -> list[list]:
         x = _functions(*(pdf[c].to_numpy(float) for c in ("__t", "__first", "__span")))
         full = np.column_stack([x, pdf["__y"].to_numpy(float) / pdf["scale"].to_numpy(float)])
-        return pd.DataFrame([[*pdf.iloc[0][keys], len(pdf), (full.T @ full).ravel()]], columns=sums.names)
+        return [[len(pdf), (full.T @ full).ravel()]]
 
     settings = [DEFAULTS | chosen for chosen in grid]
-    solved = T.StructType(
-        [*key_fields, T.StructField("params", T.StringType()), T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("sd", T.DoubleType())]
-    )
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(pdf: pd.DataFrame) -> list[list]:
         total = np.sum(np.stack(pdf["sums"].to_list()), axis=0)
         width = int(round(len(total) ** 0.5))
         total = total.reshape(width, width)
         out = []
         for chosen in settings:
             beta, sd = _solve(total[:-1, :-1], total[:-1, -1], total[-1, -1], int(pdf["n"].sum()), _priors(**chosen))
-            out.append([*pdf.iloc[0][keys], json.dumps(chosen, sort_keys=True), beta, sd])
-        return pd.DataFrame(out, columns=solved.names)
+            out.append([json.dumps(chosen, sort_keys=True), beta, sd])
+        return out
 
-    stretches = placed.groupBy(*keys, "__stretch").applyInPandas(add_up, sums)
-    models = stretches.groupBy(*keys).applyInPandas(solve, solved)
+    stretches = apply_to_groups(placed, [*keys, "__stretch"], lambda groups: map(add_up, groups), "n bigint, sums array<double>")
+    models = apply_to_groups(stretches, keys, lambda groups: map(solve, groups), "params string, coefficients array<double>, sd double")
     named = spans.select("*", F.explode(F.array(*[F.lit(json.dumps(c, sort_keys=True)) for c in settings])).alias("params"))
     rescaled = F.transform("coefficients", lambda c: c * F.col("scale"))
     return named.join(models, [*keys, "params"], "left").select(
