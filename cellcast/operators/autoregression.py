@@ -127,7 +127,8 @@ def fit_autoregression(
                 break
         return [found]
 
-    sums = apply_to_groups(rows, [*keys, "block"], lambda groups: map(add_up, groups), "counts array<bigint>, sums array<array<double>>")
+    numbers = rows.select(*keys, "block", "place", "y", "mean", "spread")
+    sums = apply_to_groups(numbers, [*keys, "block"], lambda groups: map(add_up, groups), "counts array<bigint>, sums array<array<double>>")
     solved = "status string, error string, p int, d int, seasonal int, weights array<double>, sd double"
     models = apply_to_groups(sums, keys, lambda groups: map(solve, groups), solved)
     last = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(step_us))

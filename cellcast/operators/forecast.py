@@ -85,6 +85,7 @@ def _fit_with_rest(panel: DataFrame, fit_rest: Callable[[DataFrame], DataFrame],
     shapes = materialize(_fit_trend(panel, **settings), "series-shapes")
     value = F.when(F.col("logarithms"), F.ln(F.when(F.col("y") > 0, F.col("y")))).otherwise(F.col("y"))
     left = _trend_at(panel.join(shapes.where("status = 'ok'"), KEYS)).select(*KEYS, "ts", (value - F.col("yhat")).alias("y"))
+    left = materialize(left, "series-rests")  # read several times by the second model
     rest = fit_rest(left).where("status = 'ok'").select(*KEYS, F.struct(*_fields(state)).alias("rest"))
     shape = F.when(F.col("status") == "ok", F.struct(*_fields(TREND_STATE)))
     return shapes.select(*KEYS, "status", "error", "n_obs", "last_ts", "logarithms", shape.alias("shape")).join(rest, KEYS, "left")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellcast.operators.autoregression import SEASON, STRETCH, stretches
 from cellcast.operators.groups import apply_to_groups
+from cellcast.session import materialize
 
 LEVEL_RATES = (0.05, 0.1, 0.2, 0.4, 0.6, 0.8, 0.95)
 SLOPE_RATES = (0.01, 0.1)
@@ -68,11 +69,14 @@ def advance_many(values: np.ndarray, steps: np.ndarray, forms: np.ndarray, setti
         level[on] += slope[on]
         error = level[on] * -known[on, step, None, None].astype(float)
         error[:, 2] += now[on][:, forms]
-        errors[on] += error[:, :, None] * error[:, None]
+        for i in range(3):  # the form is symmetric
+            errors[on, i, i:] += error[:, i, None] * error[:, i:]
         error *= level_rate
         level[on] += error
         error *= slope_rate
         slope[on] += error
+    for i, j in ((1, 0), (2, 0), (2, 1)):
+        errors[:, i, j] = errors[:, j, i]
     back = np.argsort(order)
     return np.stack([level, slope], axis=1)[back].transpose(0, 3, 1, 2), errors[back].transpose(0, 3, 1, 2)
 
@@ -80,12 +84,13 @@ def advance_many(values: np.ndarray, steps: np.ndarray, forms: np.ndarray, setti
 def chain(parts: list[tuple[int, np.ndarray, np.ndarray]], settings: list[Setting], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The function and errors of a whole series from those of its stretches (number, function, errors), in order."""
     whole = np.tile(np.eye(3), (len(settings), 1, 1))
-    fading = np.array([setting[4] for setting in settings])[:, None] ** np.arange(1, length + 1)
-    gap = np.tile([[1.0, 0.0, 0.0], [0.0, 0.0, 0.0]], (len(settings), 1, 1))  # a stretch without any value
-    gap[:, 0, 1], gap[:, 1, 1] = fading.sum(axis=1), fading[:, -1]
     errors, reached = np.zeros((len(settings), 3, 3)), 0
     bottom = np.tile([[[0.0, 0.0, 1.0]]], (len(settings), 1, 1))
     for number, function, squares in parts:
+        if number > reached:
+            fading = np.array([setting[4] for setting in settings])[:, None] ** np.arange(1, length + 1)
+            gap = np.tile([[1.0, 0.0, 0.0], [0.0, 0.0, 0.0]], (len(settings), 1, 1))  # a stretch without any value
+            gap[:, 0, 1], gap[:, 1, 1] = fading.sum(axis=1), fading[:, -1]
         for _ in range(number - reached):
             whole = np.concatenate([gap, bottom], axis=1) @ whole
         errors += whole.transpose(0, 2, 1) @ squares @ whole
@@ -134,62 +139,71 @@ def fit_smoothing(
     seasons = seasons.select(
         *keys, "positive", "log_sum", distances("col1", "y_mean").alias("y_season"), distances("col2", "log_mean").alias("log_season")
     )
+    seasons = materialize(seasons, "series-seasons")  # one row for each series, joined twice
     last = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(step_us))
     rows = rows.withColumn("last", last).join(seasons, keys)
-    rows = rows.withColumns({f"{c}_adjusted": F.col(c) - F.col(f"{c}_season")[F.col("phase")] for c in ("y", "log")})
-    forms = np.array([2 * seasonal + log for log, seasonal, *_ in settings])
-
-    trends = np.array([setting[4] > 0 for setting in settings])
+    log_values = {"log": F.col("log"), "log_adjusted": F.col("log") - F.col("log_season")[F.col("phase")]}
+    # Python gets numbers only: the seasons' arrays would be most of what is shuffled
+    rows = rows.select(
+        *keys, "block", "place", "last", "n_obs", F.when(F.col("positive"), F.col("log_sum")).alias("log_sum"),
+        "y", (F.col("y") - F.col("y_season")[F.col("phase")]).alias("y_adjusted"),
+        *(F.when(F.col("positive"), value).otherwise(0.0).alias(name) for name, value in log_values.items()),
+    )
+    logs, seasonals, _, _, damping = (np.array(column) for column in zip(*settings))
+    forms = 2 * seasonals + logs
+    trends = damping > 0
+    free = 3 + 2 * trends + (trends & (damping < 1)) + (season - 1) * seasonals
 
     def add_up(groups: list[pd.DataFrame]) -> Iterator[list[list]]:
         for at in range(0, len(groups), size := max(1, AT_ONCE // len(settings))):
-            some = groups[at : at + size]
-            starts = [int(same["block"].iat[0]) * length for same in some]
-            steps = np.array([min(length, int(same["last"].iat[0]) - start + 1) for same, start in zip(some, starts)])
+            some = [
+                same[["block", "place", "last", "n_obs", "log_sum", "y", "log", "y_adjusted", "log_adjusted"]].to_numpy(float)
+                for same in groups[at : at + size]
+            ]
+            starts = [int(found[0, 0]) * length for found in some]
+            steps = np.array([min(length, int(found[0, 2]) - start + 1) for found, start in zip(some, starts)])
             values = np.full((len(some), 4, steps.max()), np.nan)
-            for own, same, start in zip(values, some, starts):
-                found = same[["y", "log", "y_adjusted", "log_adjusted"]].to_numpy(float).T
-                found = np.where(same["positive"].iat[0] | np.array([[True], [False]] * 2), found, 0.0)
-                own[:, same["place"].to_numpy() - start] = np.nan_to_num(found)
-            for function, errors in zip(*advance_many(values, steps, forms, settings)):
-                yield [[function.ravel(), errors.ravel()]]
+            for own, found, start in zip(values, some, starts):
+                own[:, found[:, 1].astype(int) - start] = np.nan_to_num(found[:, 5:].T)
+            for found, function, errors in zip(some, *advance_many(values, steps, forms, settings)):
+                yield [[function.ravel(), errors.ravel(), int(found[0, 3]), float(found[0, 4])]]
 
     def solve(known: pd.DataFrame) -> list[list]:
-        n, positive = int(known["n_obs"].iloc[0]), bool(known["positive"].iloc[0])
+        n, log_sum = int(known["n_obs"].iat[0]), float(known["log_sum"].iat[0])  # the latter is only known for positive values
         parts = [
-            (int(r.block), np.reshape(r.function, (-1, 2, 3)), np.reshape(r.errors, (-1, 3, 3))) for r in known.sort_values("block").itertuples()
+            (int(block), np.reshape(function, (-1, 2, 3)), np.reshape(errors, (-1, 3, 3)))
+            for block, function, errors in sorted(zip(known["block"], known["function"], known["errors"]), key=lambda part: part[0])
         ]
         whole, errors = chain(parts, settings, length)
         start, squares = np.zeros((len(settings), 3)), np.zeros(len(settings))
         for trend in (False, True):
             start[trends == trend], squares[trends == trend] = best_start(errors[trends == trend], trend)
+        usable = np.flatnonzero((n > free + 1) & ~(logs & np.isnan(log_sum)))
+        k = free[usable]
+        criterion = n * np.log(squares[usable] / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1) + np.where(logs[usable], 2 * log_sum, 0.0)
         best = None
-        for i, (log, seasonal, _, slope_rate, damping) in enumerate(settings):
-            k = 3 + 2 * (damping > 0) + (0 < damping < 1) + (season - 1) * seasonal
-            if n <= k + 1 or log and not positive:
-                continue
-            criterion = n * np.log(squares[i] / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1) + (2 * known["log_sum"].iloc[0] if log else 0)
-            if best is None or criterion < best[0] - 1e-9:
-                best = criterion, i, *(whole[i] @ start[i])[:2], squares[i]
-        found = best[1:] if best else (None, None, None, None)
-        return [found]
-
-    parts = apply_to_groups(rows, [*keys, "block"], add_up, "function array<double>, errors array<double>")
-    about = series.join(seasons, keys)
-    parts = parts.join(about.select(*keys, "n_obs", "positive", "log_sum"), keys)
-    models = apply_to_groups(parts, keys, lambda groups: map(solve, groups), "choice int, level double, slope double, squares double")
+        for i, value in zip(usable.tolist(), criterion.tolist()):
+            if best is None or value < best[0] - 1e-9:
+                best = value, i
+        if best is None:
+            return [[None] * 8]
+        return [[*settings[best[1]], *(whole[best[1]] @ start[best[1]])[:2], squares[best[1]]]]
+
+    sums = "function array<double>, errors array<double>, n_obs bigint, log_sum double"
+    parts = apply_to_groups(rows, [*keys, "block"], add_up, sums)
     names = ("logarithms", "seasonal", "level_rate", "slope_rate", "damping")
-    table = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, setting))) for setting in settings))
-    chosen, ok = F.get(table, F.col("choice")), F.col("choice").isNotNull()
-    log, unit = chosen["logarithms"], F.when(chosen["logarithms"], 1.0).otherwise(F.col("spread"))
+    form = "logarithms boolean, seasonal boolean, level_rate double, slope_rate double, damping double"
+    models = apply_to_groups(parts, keys, lambda groups: map(solve, groups), f"{form}, level double, slope double, squares double")
+    ok = F.col("level_rate").isNotNull()
+    log, unit = F.col("logarithms"), F.when(F.col("logarithms"), 1.0).otherwise(F.col("spread"))
     shift = F.when(log, F.ln("spread")).otherwise(0.0)
-    return about.join(models, keys).select(
+    return series.join(seasons, keys).join(models, keys).select(
         *keys, F.when(ok, "ok").otherwise("failed").alias("status"), F.when(~ok, "too few values").alias("error"), "n_obs", "last_ts",
-        *(chosen[n].alias(n) for n in names),
+        *names,
         (F.col("level") * unit + shift).alias("level"), (F.col("slope") * unit).alias("slope"),
         (F.sqrt(F.col("squares") / F.col("n_obs")) * unit).alias("sd"),
         F.when(
-            chosen["seasonal"], F.transform(F.when(log, F.col("log_season")).otherwise(F.col("y_season")), lambda s: s * unit)
+            F.col("seasonal"), F.transform(F.when(log, F.col("log_season")).otherwise(F.col("y_season")), lambda s: s * unit)
         ).otherwise(F.array_repeat(F.lit(0.0), season)).alias("seasons"),
         F.pmod(F.floor(F.unix_micros("last_ts") / F.lit(step_us)) + 1, F.lit(season)).cast("int").alias("next_phase"),
     )

@@ -84,7 +84,7 @@ def fit_trend_seasonal(
     first = F.unix_micros("first_ts") / 1e6
     span = F.greatest(F.unix_micros("last_ts") / 1e6 - first, F.lit(1.0))
     known = spans.where("status = 'ok'").select(*keys, first.alias("__first"), span.alias("__span"), "scale")
-    placed = rows.join(known, keys).withColumn("__stretch", F.floor(F.col("__t") / STRETCH))
+    placed = rows.drop("ts").join(known, keys).withColumn("__stretch", F.floor(F.col("__t") / STRETCH))
 
     def add_up(pdf: pd.DataFrame) -> list[list]:
         x = _functions(*(pdf[c].to_numpy(float) for c in ("__t", "__first", "__span")))
@@ -152,7 +152,7 @@ def backtest(folds: DataFrame, grid: list[dict] = [DEFAULTS]) -> DataFrame:
     where the fit failed; MAPE leaves out values of zero.
     """
     keys = ["site_id", "feature", "fold"]
-    models = fit_trend_seasonal(folds.where("role = 'train'"), keys, grid)
+    models = materialize(fit_trend_seasonal(folds.where("role = 'train'"), keys, grid), "fold-models")
     tested = predict(folds.where("role = 'test' and y is not null").select(*keys, "ts", "y").join(models, keys))
     error = F.col("yhat") - F.col("y")
     scores = tested.groupBy(*keys, "params").agg(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.operators import autoregression, forecast, smoothing
+from cellcast.operators import autoregression, forecast, smoothing, trend
 
 T0 = datetime(2025, 3, 3)
 SCHEMA = "site_id string, feature string, ts timestamp, y double"
@@ -116,3 +116,19 @@ def test_every_forecaster_beats_the_last_value(spark):
         assert (ahead.yhat_lower <= ahead.yhat_upper).all()
         error = np.abs(ahead.yhat.to_numpy() - signal[cut:]).mean()
         assert error < (naive if name == "LASTDAY" else 1.0), (name, error)
+
+
+@pytest.mark.parametrize(
+    "module, fit", [(smoothing, smoothing.fit_smoothing), (autoregression, autoregression.fit_autoregression), (trend, trend.fit_trend_seasonal)]
+)
+def test_values_go_to_python_with_numbers_only(spark, monkeypatch, module, fit):
+    """Arrays and times beside every value would be most of what is shuffled."""
+    sent, apply_to_groups = [], module.apply_to_groups
+
+    def spy(rows, *rest):
+        sent.append({name: kind for name, kind in rows.dtypes if name not in forecast.KEYS})
+        return apply_to_groups(rows, *rest)
+
+    monkeypatch.setattr(module, "apply_to_groups", spy)
+    assert fit(spark.createDataFrame(rows_of("a", range(1, 60)), SCHEMA)).first()["status"] == "ok"
+    assert set(sent[0].values()) <= {"int", "bigint", "double"}
