@@ -165,14 +165,14 @@ def score_on_claims(
         wanted = materialize(wanted.join(types, "run_id", "left").select("site_id", "run_id", served_by.alias("model_type")), "scoring-orders")
         kinds = sorted(r[0] for r in wanted.select("model_type").distinct().collect())  # names of model types
         if kinds and name not in {commit.name for commit in journal.commits(spark, log_path)}:
-            panel = series_panel(readings.join(wanted.select("site_id").distinct(), "site_id", "left_semi"))
-            _, forecasts = holdout_forecasts(panel, kinds)
+            own = materialize(readings.join(wanted.select("site_id").distinct(), "site_id", "left_semi"), "claimed-readings")
+            _, forecasts = holdout_forecasts(series_panel(own), kinds)
             made = forecasts.join(wanted, ["site_id", "model_type"]).select(
                 F.xxhash64(F.lit(name), "site_id", "run_id").alias("batch_id"), "run_id", "site_id", "feature", "ts", "step", "yhat",
                 F.lit(None).cast("double").alias("yhat_lower"), F.lit(None).cast("double").alias("yhat_upper"),
                 F.current_timestamp().alias("issued_at"),
             )
-            sinks.log_predictions(evaluate.prediction_log(materialize(made, "scored-claims"), readings), log_path, name)
+            sinks.log_predictions(evaluate.prediction_log(materialize(made, "scored-claims"), own), log_path, name)
         sinks.deliver_inferences(spark, log_path, registry, bus)
 
     return run(orders, sink, checkpoint, output_mode="append", available_now=available_now)

@@ -74,6 +74,19 @@ def test_claims_are_scored_once_a_model_exists(spark, clean, tmp_path, monkeypat
     assert start() == [("a", "r1")]
 
 
+def test_scoring_stores_the_claimed_readings(spark, clean, tmp_path, monkeypatch):
+    """Else the readings of all stations would be cleaned again for each step that needs some."""
+    given, measure = [], claims.evaluate.prediction_log
+    monkeypatch.setattr(claims.evaluate, "prediction_log", lambda made, readings: given.append(readings) or measure(made, readings))
+    feed(spark, str(tmp_path), 1, message("inference-data", 1, identifier="a", bucket="b", object="o", config_hash="h"),
+         message("model-selected", 2, identifier="a", run_id="r1", config_hash="h"))
+    files = spark.createDataFrame([], "path string, content string, written_at timestamp")
+    stream, out = stream_table(spark, str(tmp_path), "bus_messages"), str(tmp_path / "out")
+    claims.score_on_claims(stream, clean.distinct(), files, spark.createDataFrame([], RUNS), out, str(tmp_path / "ckpt"))
+    assert [r["site_id"] for r in given[0].select("site_id").distinct().collect()] == ["a"]
+    assert "Aggregate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_claims_are_trained_once(spark, clean, tmp_path):
     folder, out, ckpt = str(tmp_path), str(tmp_path / "out"), str(tmp_path / "ckpt")
     runs = spark.createDataFrame([], RUNS)
