@@ -81,10 +81,12 @@ def serve_forecast_requests(requests: DataFrame, clean: DataFrame, current: Data
         F.when(F.col("run_id").isNotNull(), F.col("source")).when(F.col("g.run_id").isNotNull(), F.lit("global")).alias("source"),
         F.coalesce(F.col("model_type"), F.upper(F.trim(F.col("g.model_type"))), F.lit(FALLBACK_MODEL)).alias("model_type"),
     )
+    meta = materialize(meta, "served-requests")  # used before and after the forecast, like the scalers
 
     cells = rq.read_requests(requests).select("request_id", "position", "cells")
     times = rq.normalize_timestamps(requests).select("request_id", "position", "ts")
     scaler = fit_scaler(clean, "minmax").select("site_id", F.col("feature").alias("target"), "center", "scale")
+    scaler = materialize(scaler, "served-scalers")
     hist = (
         cells.join(times, ["request_id", "position"])
         .join(meta, "request_id")

@@ -128,8 +128,11 @@ def test_accepted_requests_are_answered(spark, clean):
     run = {"run_id": "r", "experiment": "e", "run_name": "n", "site_id": "a", "model_type": "GRU", "status": "FINISHED", "start_time": T0}
     run |= {"params": {}, "tags": {}, "artifacts": []}
     runs = spark.createDataFrame([run], RUNS)
-    found = {r["request_id"]: r for r in serve.serve_forecast_requests(frame, clean, current, runs).collect()}
+    answers = serve.serve_forecast_requests(frame, clean, current, runs)
+    found = {r["request_id"]: r for r in answers.collect()}
     assert {i: len(json.loads(r["response"])["forecast"]) for i, r in found.items()} == {1: 3, 2: 1, 3: 2}
     assert (found[1]["status"], found[1]["run_id"], found[3]["status"]) == ("fallback:AUTOETS", "r", "fallback:LASTDAY")
     first = json.loads(found[1]["response"])["forecast"][0]
     assert first["ts"].startswith("2025-03-03T05:00") and 50 < first["down"] < 62
+    # what was found out about the requests before the forecast is kept; only their horizons are read after it
+    assert answers._jdf.queryExecution().optimizedPlan().toString().count("parse_body(") == 1
