read_series_csv: look up where columns stand once per file

Symptom: Reading CSV capture files took far more CPU than parsing them, nearly all of it after the parser.
Evidence: On 783,675 readings in 16 files, the stage that types the records took 143 task seconds, the one that only parses them for header and encoding 14. For every record and column it searched the header again, and it worked out each number twice.
Fix: Find each column's place once per file and join the places to the records. Numbers are converted once, and the test for empty text is gone, since the reader already gives empty cells as null.
Effect: at 1 GB of input CPU 3119 -> 713 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 147 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16444 -> 3806 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.99 -> 36.99 GB, longest task 233 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2380 -> 811 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 99 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.schema import FEATURES
+from cellcast.sources.readings import null_if_nan
 
 TEXTS = {"site_id": "site_id", "District": "district"}  # name in the files: name in the result
 
@@ -39,20 +40,22 @@ def read_series_csv(spark: SparkSession, folder: str, time_col: str = "time", ma
     _refuse(listed.join(files, "path", "left_anti"), "empty capture files")
     _refuse(files.where("names is null"), f"capture files without a column {time_col!r}")
 
+    # Where a file has each column is looked up here, once for all its records.
+    at = {name: f"at{i}" for i, name in enumerate([*TEXTS, time_col, *FEATURES])}
+    found = [F.array_position("names", name).cast("int").alias(place) for name, place in at.items()]
+    places = files.select("path", "utf8", *found)
+
     def cell(name: str) -> Column:
-        place = F.array_position("names", name).cast("int")
-        value = F.when(place > 0, F.get("cells", place - 1))
-        return F.when(value != "", value)
+        return F.get("cells", F.col(at[name]) - 1)  # an absent column has place 0, which gives null
 
     def text(name: str) -> Column:
         return F.when(F.col("utf8"), F.encode(cell(name), "ISO-8859-1").cast("string")).otherwise(cell(name))
 
     def number(name: str) -> Column:
-        value = cell(name).try_cast("double")
-        return F.when(~F.isnan(value), value)
+        return null_if_nan(cell(name).try_cast("double"))
 
     # One row per file meets the records. Spark takes an array for one text and would send the records instead.
-    rows = cells.where(~F.coalesce(is_header, F.lit(False))).join(F.broadcast(files), "path")
+    rows = cells.where(~F.coalesce(is_header, F.lit(False))).join(F.broadcast(places), "path")
     (site, site_as), (district, district_as) = TEXTS.items()
     return rows.select(
         text(site).alias(site_as), F.try_to_timestamp(cell(time_col)).alias("ts"), text(district).alias(district_as),
