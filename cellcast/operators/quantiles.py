@@ -20,23 +20,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.session import materialize
+from cellcast.sources.readings import null_if_nan
 
 ACCURACY = 10_000
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float], every_group: bool = False) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per group: rows (keys, q, quantile, n).
 
-    Nulls and NaN are ignored; groups without values give no rows. ``values`` is read three times, so
-    callers write it first when it is costly to compute.
+    Nulls and NaN are ignored. Groups without values give no rows, or one row of nulls with ``every_group``.
+    ``values`` is read three times, so callers write it first when it is costly to compute.
     """
-    x = F.col(value).cast("double")
-    vals = values.select(*keys, x.alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
+    vals = values.select(*keys, null_if_nan(F.col(value).cast("double")).alias("__x"))
+    if not every_group:
+        vals = vals.where("__x is not null")
     near = sorted({min(1.0, max(0.0, p + side * 2.0 / ACCURACY)) for p in probs for side in (-1, 1)})
     splits = vals.groupBy(*keys).agg(F.percentile_approx("__x", near, ACCURACY).alias("__splits"))
     splits = materialize(splits, "quantile-splits")
     passed = [(F.col("__x") > F.col("__splits")[i]).cast("int") for i in range(len(near))]
-    placed = vals.join(splits, keys).select(*keys, "__x", reduce(add, passed).alias("__part"))
+    placed = vals.where("__x is not null").join(splits, keys).select(*keys, "__x", reduce(add, passed).alias("__part"))
 
     upto = Window.partitionBy(*keys).orderBy("__part")
     parts = placed.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__c"))
@@ -60,7 +62,8 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[
     )
     low, high = F.min("__x"), F.max("__x")
     share = F.first(position - F.floor(position))
-    return found.groupBy(*keys, "q").agg((low + share * (high - low)).alias("quantile"), F.first("n").alias("n"))
+    quantiles = found.groupBy(*keys, "q").agg((low + share * (high - low)).alias("quantile"), F.first("n").alias("n"))
+    return splits.select(*keys).join(quantiles, keys, "left") if every_group else quantiles
 
 
 def exact_quantiles_wide(df: DataFrame, keys: list[str], features: list[str], probs: list[float]) -> DataFrame:
@@ -70,11 +73,10 @@ def exact_quantiles_wide(df: DataFrame, keys: list[str], features: list[str], pr
     """
     entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
     long = df.select(*keys, F.inline(entries))
-    q = exact_quantiles(long, [*keys, "feature"], "x", probs)
+    q = exact_quantiles(long, [*keys, "feature"], "x", probs, every_group=True)
 
     def of(feature: str, p: float):
         return F.max(F.when((F.col("feature") == feature) & (F.col("q") == float(p)), F.col("quantile")))
 
     pivoted = q.groupBy(*keys).agg(*[F.array(*[of(f, p) for p in probs]).alias(f"__q_{f}") for f in features])
-    out = df.select(*keys).distinct().join(pivoted, keys, "left")
-    return out.select(*keys, *[F.when(F.col(f"__q_{f}")[0].isNotNull(), F.col(f"__q_{f}")).alias(f"__q_{f}") for f in features])
+    return pivoted.select(*keys, *[F.when(F.col(f"__q_{f}")[0].isNotNull(), F.col(f"__q_{f}")).alias(f"__q_{f}") for f in features])

@@ -71,6 +71,22 @@ def test_values_without_a_fitted_scaler_pass_through(spark):
     assert {(r["site_id"], r["feature"]): r["yhat"] for r in found} == {("a", "down"): 4.0, ("a", "up"): 0.5, ("z", "down"): 0.5}
 
 
+def test_clipping_rows_without_a_station_or_values(spark):
+    rows = [("a", m, v) for m, v in enumerate([1, 2, 3, 4, 100, None, "nan"])] + [("b", 0, None), (None, 0, 1), (None, 1, 900), (None, 1, 900)]
+    table = readings(spark, rows)
+    quartiles = {r["site_id"]: (r["__q_down"], r["__q_up"]) for r in cleaning.fit_quantiles(table, [0.25, 0.75]).collect()}
+    assert quartiles == {"a": ([2.0, 4.0], None), "b": (None, None), None: (None, None)}
+    found = cleaning.clip_iqr(table).select("site_id", F.col("down").cast("string"), "up").collect()
+    clipped = [("a", v, None) for v in ("1.0", "2.0", "3.0", "4.0", "7.0", None, "7.0")]
+    assert sorted(map(tuple, found), key=str) == sorted([*clipped, ("b", None, None), (None, "1.0", None), *[(None, "900.0", None)] * 2], key=str)
+
+
+def test_clipping_does_not_shuffle_the_readings(spark):
+    repeated = readings(spark, [("a", m, m) for m in range(9)]).distinct()
+    plan = cleaning.clip_iqr(repeated)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def recipe_table(spark, **preprocessing):
     recipe = preprocess.Recipe.from_json(json.dumps({"data": {}, "preprocessing": preprocessing}))
     return spark.createDataFrame([(recipe.config_hash(), recipe.canonical(), START)], "config_hash string, recipe string, created_at timestamp")
