@@ -87,6 +87,21 @@ def test_clipping_does_not_shuffle_the_readings(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_components_of_odd_stations(spark):
+    rows = [("a", m, m) for m in range(9)] + [("a", 9, None), ("one row", 0, 1), ("empty", 0, None), (None, 0, 1), (None, 1, 2)]
+    table = readings(spark, rows + [("constant", m, 5) for m in range(3)])
+    found = profile.feature_component_dependence(table.union(table)).collect()
+    assert {(r["site_id"], r["feature"], r["component"]): r["dcor"] for r in found} == {
+        ("a", "down", 1): pytest.approx(1), ("constant", "down", 1): 0, ("one row", "down", 1): 0
+    }
+    assert len(found) == 3
+
+
+def test_component_scores_do_not_shuffle_or_sum_the_readings_again(spark):
+    plan = profile.pca_scores(readings(spark, [("a", m, m) for m in range(9)]))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Aggregate" not in plan
+
+
 def recipe_table(spark, **preprocessing):
     recipe = preprocess.Recipe.from_json(json.dumps({"data": {}, "preprocessing": preprocessing}))
     return spark.createDataFrame([(recipe.config_hash(), recipe.canonical(), START)], "config_hash string, recipe string, created_at timestamp")
